@@ -5,54 +5,69 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import Column
-from pyspark.sql import functions as F
 
+from kerbside.functions.sqltext import col
 
-def _col(c: Column | str) -> Column:
-    return F.col(c) if isinstance(c, str) else c
 
+def week_start_sql(day: str) -> str:
+    """SQL: Monday of the Monday-to-Sunday week holding a date or timestamp."""
+    return f"CAST(date_trunc('week', {day}) AS DATE)"
 
-def week_start(day: Column | str) -> Column:
-    """Monday of the Monday-to-Sunday week holding a date or timestamp."""
-    return F.date_trunc("week", _col(day)).cast("date")
 
+def iso_weekday_sql(day: str) -> str:
+    """SQL: ISO day of week, Monday 1 to Sunday 7."""
+    return f"CAST(weekday({day}) + 1 AS INT)"
 
-def iso_weekday(day: Column | str) -> Column:
-    """ISO day of week: Monday 1 to Sunday 7."""
-    return (F.weekday(_col(day)) + 1).cast("int")
 
+def day_type_sql(day: str) -> str:
+    """SQL: ``Weekend`` for ISO days 6 and 7, else ``Weekday``."""
+    return f"CASE WHEN weekday({day}) >= 5 THEN 'Weekend' ELSE 'Weekday' END"
 
-def day_type(day: Column | str) -> Column:
-    """``Weekend`` for ISO days 6 and 7, else ``Weekday``."""
-    return F.when(iso_weekday(day).isin(6, 7), F.lit("Weekend")).otherwise(F.lit("Weekday"))
 
+def previous_week_start_sql(as_of: str) -> str:
+    """SQL: Monday of the week before the week holding ``as_of``."""
+    return f"date_sub({week_start_sql(as_of)}, 7)"
 
-def calendar_parts(day: Column | str) -> dict[str, Column]:
+
+def week_label_sql(monday: str) -> str:
+    """SQL: report folder name ``week_DDMMYYYY_DDMMYYYY/`` for a week's Monday."""
+    return (f"concat('week_', date_format({monday}, 'ddMMyyyy'), '_', "
+            f"date_format(date_add({monday}, 6), 'ddMMyyyy'), '/')")
+
+
+def calendar_parts(day: str) -> dict[str, Column]:
     """Year, month, day of month and quarter of a date, as int columns."""
-    d = _col(day)
     return {
-        "year": F.year(d).cast("int"),
-        "month": F.month(d).cast("int"),
-        "day": F.dayofmonth(d).cast("int"),
-        "quarter": F.quarter(d).cast("int"),
+        "year": col(f"CAST(year({day}) AS INT)"),
+        "month": col(f"CAST(month({day}) AS INT)"),
+        "day": col(f"CAST(dayofmonth({day}) AS INT)"),
+        "quarter": col(f"CAST(quarter({day}) AS INT)"),
     }
 
 
-def previous_week_start(as_of: Column | str) -> Column:
-    """Monday of the week before the Monday-to-Sunday week holding ``as_of``."""
-    return F.date_sub(week_start(as_of), 7)
+def week_start(day: str) -> Column:
+    """Column of week Mondays; see ``week_start_sql``."""
+    return col(week_start_sql(day))
+
+
+def iso_weekday(day: str) -> Column:
+    """Column of ISO weekdays; see ``iso_weekday_sql``."""
+    return col(iso_weekday_sql(day))
+
+
+def day_type(day: str) -> Column:
+    """Column of Weekday/Weekend; see ``day_type_sql``."""
+    return col(day_type_sql(day))
+
+
+def previous_week_start(as_of: str) -> Column:
+    """Column of reported-week Mondays; see ``previous_week_start_sql``."""
+    return col(previous_week_start_sql(as_of))
 
 
-def week_label(monday: Column | str) -> Column:
-    """Report folder name ``week_DDMMYYYY_DDMMYYYY/`` for a week's Monday."""
-    m = _col(monday)
-    return F.concat(
-        F.lit("week_"),
-        F.date_format(m, "ddMMyyyy"),
-        F.lit("_"),
-        F.date_format(F.date_add(m, 6), "ddMMyyyy"),
-        F.lit("/"),
-    )
+def week_label(monday: str) -> Column:
+    """Column of folder names; see ``week_label_sql``."""
+    return col(week_label_sql(monday))
 
 
 def report_week(as_of: dt.date | str) -> tuple[dt.date, dt.date]:

@@ -1,28 +1,35 @@
-"""Stable numeric park codes derived from town names."""
+"""Stable numeric park codes derived from town names (SQL text in)."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column
-from pyspark.sql import functions as F
+
+from kerbside.functions.sqltext import col, literal
 
 # Park names are written as this prefix followed by the town.
 PARK_NAME_PREFIX = "IRL_"
 
 
-def town_of(park_name: Column | str) -> Column:
-    """Town part of a park name: a leading ``IRL_`` removed, the rest kept as is."""
-    c = F.col(park_name) if isinstance(park_name, str) else park_name
-    return F.when(
-        c.startswith(PARK_NAME_PREFIX), F.substring(c, len(PARK_NAME_PREFIX) + 1, 1 << 30)
-    ).otherwise(c)
+def town_of_sql(park_name: str) -> str:
+    """SQL: the town part of a park name, a leading ``IRL_`` removed, else as is."""
+    n = len(PARK_NAME_PREFIX)
+    return (f"CASE WHEN startswith({park_name}, {literal(PARK_NAME_PREFIX)}) "
+            f"THEN substring({park_name}, {n + 1}) ELSE {park_name} END")
 
 
-def stable_code(town: Column | str) -> Column:
-    """Park code of a town: first two MD5 bytes big-endian, mod 9000, plus 1000.
+def stable_code_sql(town: str) -> str:
+    """SQL: first two MD5 bytes of the UTF-8 text, big-endian, mod 9000, plus 1000.
 
-    The digest is over the UTF-8 bytes of the text; codes are 1000-9999 and
-    different towns may share one.
+    Codes are 1000-9999 and different towns may share one.
     """
-    c = F.col(town) if isinstance(town, str) else town
-    first_two_bytes = F.conv(F.substring(F.md5(c), 1, 4), 16, 10).cast("int")
-    return (first_two_bytes % 9000 + 1000).cast("int")
+    return f"CAST(CAST(conv(substring(md5({town}), 1, 4), 16, 10) AS INT) % 9000 + 1000 AS INT)"
+
+
+def town_of(park_name: str) -> Column:
+    """Column of towns; see ``town_of_sql``."""
+    return col(town_of_sql(park_name))
+
+
+def stable_code(town: str) -> Column:
+    """Column of stable codes; see ``stable_code_sql``."""
+    return col(stable_code_sql(town))

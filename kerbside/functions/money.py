@@ -1,4 +1,4 @@
-"""Exact money arithmetic.
+"""Exact money arithmetic (SQL text in).
 
 Amounts arrive as doubles. They are summed as decimals of their shortest
 decimal text, so totals do not depend on row order, and means are rounded
@@ -9,44 +9,51 @@ a rounded intermediate quotient.
 from __future__ import annotations
 
 from pyspark.sql import Column
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
+
+from kerbside.functions.sqltext import col
 
 # Scale that holds every amount exactly: amounts carry at most a few decimals.
 AMOUNT_SCALE = 6
-AMOUNT_TYPE = T.DecimalType(18, AMOUNT_SCALE)
+AMOUNT_TYPE = f"DECIMAL(18,{AMOUNT_SCALE})"
+WIDE = f"DECIMAL(38,{AMOUNT_SCALE})"
+
 
+def exact_amount_sql(amount: str) -> str:
+    """SQL: a double amount as a decimal of its shortest decimal text."""
+    return f"CAST({amount} AS {AMOUNT_TYPE})"
 
-def _col(c: Column | str) -> Column:
-    return F.col(c) if isinstance(c, str) else c
 
+def cents_sql(amount: str, precision: int = 10) -> str:
+    """SQL: a double amount rounded half up to cents, as ``decimal(precision, 2)``."""
+    return f"CAST({amount} AS DECIMAL({precision},2))"
 
-def exact_amount(amount: Column | str) -> Column:
-    """A double amount as a decimal of its shortest decimal text."""
-    return _col(amount).cast(AMOUNT_TYPE)
 
+def ratio_half_up_sql(total: str, divisor: str, places: int) -> str:
+    """SQL: total / divisor rounded half up to ``places`` decimals, exactly.
 
-def to_cents_decimal(amount: Column | str, precision: int = 10) -> Column:
-    """A double amount rounded half up to cents, as ``decimal(precision, 2)``."""
-    return _col(amount).cast(T.DecimalType(precision, 2))
+    ``total`` is an exact decimal or integer sum; ``divisor`` a count or an
+    exact decimal. Gives ``decimal(38, places)``; NULL when either is NULL or
+    the divisor is 0. |x| / |d| rounded half up is floor((2|x| + |d|) / 2|d|),
+    and ``div`` is exact on decimals.
+    """
+    t = f"CAST({total} AS {WIDE})"
+    d = f"CAST({divisor} AS {WIDE})"
+    q = f"((abs({t}) * {10 ** places} * 2 + abs({d})) div (abs({d}) * 2))"
+    signed = f"CAST(CASE WHEN ({t} < 0) <> ({d} < 0) THEN -{q} ELSE {q} END AS DECIMAL(38,0))"
+    return (f"CASE WHEN {d} <> 0 AND {t} IS NOT NULL "
+            f"THEN CAST({signed} / {10 ** places} AS DECIMAL(38,{places})) END")
 
 
-def ratio_half_up(total: Column | str, count: Column | str, places: int) -> Column:
-    """total / count rounded half up to ``places`` decimals, computed exactly.
+def exact_amount(amount: str) -> Column:
+    """Column of exact amounts; see ``exact_amount_sql``."""
+    return col(exact_amount_sql(amount))
 
-    ``total`` is an exact decimal or integer sum and ``count`` a row count.
-    Returns ``decimal(38, places)``; NULL when either is NULL or the count is 0.
-    """
-    t = _col(total).cast(T.DecimalType(38, AMOUNT_SCALE))
-    n = _col(count).cast("long")
-    scaled = F.abs(t) * F.lit(10**places)
-    # |x| / n rounded half up is floor((2|x| + n) / 2n); `div` is exact on decimals.
-    quotient = F.call_function("div", scaled * 2 + n, n * 2)
-    signed = F.when(t < 0, -quotient).otherwise(quotient).cast(T.DecimalType(38, 0))
-    value = (signed / F.lit(10**places)).cast(T.DecimalType(38, places))
-    return F.when((n > 0) & t.isNotNull(), value)
-
-
-def round_half_up(value: Column | str, places: int) -> Column:
-    """An exact decimal rounded half up to ``places`` decimals."""
-    return F.round(_col(value), places)
+
+def to_cents_decimal(amount: str, precision: int = 10) -> Column:
+    """Column of amounts in cents; see ``cents_sql``."""
+    return col(cents_sql(amount, precision))
+
+
+def ratio_half_up(total: str, divisor: str, places: int) -> Column:
+    """Column of exact rounded ratios; see ``ratio_half_up_sql``."""
+    return col(ratio_half_up_sql(total, divisor, places))

@@ -1,36 +1,45 @@
-"""Parsing of the meters' day-first wall-clock time texts."""
+"""Parsing of the meters' day-first wall-clock time texts.
+
+Functions take SQL expression text (a column name is the simplest case);
+``*_sql`` variants return SQL text for composition, the others a Column.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import Column
-from pyspark.sql import functions as F
+
+from kerbside.functions.sqltext import col
 
 # day/month/year hour:minute; one- or two-digit day, month, hour and minute,
 # four-digit year, a single space, nothing before or after.
-DAY_FIRST_PATTERN = r"^\d{1,2}/\d{1,2}/\d{4} \d{1,2}:\d{1,2}$"
+DAY_FIRST_PATTERN = "^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4} [0-9]{1,2}:[0-9]{1,2}$"
 
 
-def parse_day_first(text: Column | str) -> Column:
-    """Parse ``dd/MM/yyyy HH:mm`` text (padding optional) to ``timestamp_ntz``.
+def parse_day_first_sql(text: str) -> str:
+    """SQL for parsing ``dd/MM/yyyy HH:mm`` text (padding optional) to ``timestamp_ntz``.
 
     Text of any other shape, an impossible calendar date (31/02) or an
     out-of-range hour or minute gives NULL; dates are never rolled over.
     The result carries no time zone, so the session zone does not matter.
     """
-    t = F.col(text) if isinstance(text, str) else text
-    parts = F.split(t, "[/ :]")
-    built = F.try_make_timestamp_ntz(
-        parts.getItem(2).cast("int"),
-        parts.getItem(1).cast("int"),
-        parts.getItem(0).cast("int"),
-        parts.getItem(3).cast("int"),
-        parts.getItem(4).cast("int"),
-        F.lit(0),
+    parts = f"split({text}, '[/ :]')"
+    return (
+        f"CASE WHEN {text} RLIKE '{DAY_FIRST_PATTERN}' THEN try_make_timestamp_ntz("
+        f"CAST({parts}[2] AS INT), CAST({parts}[1] AS INT), CAST({parts}[0] AS INT), "
+        f"CAST({parts}[3] AS INT), CAST({parts}[4] AS INT), 0) END"
     )
-    return F.when(t.rlike(DAY_FIRST_PATTERN), built)
 
 
-def to_day(ts: Column | str) -> Column:
-    """Calendar date of a timestamp."""
-    c = F.col(ts) if isinstance(ts, str) else ts
-    return F.to_date(c)
+def parse_day_first(text: str) -> Column:
+    """Column parsing day-first time text; see ``parse_day_first_sql``."""
+    return col(parse_day_first_sql(text))
+
+
+def day_of_sql(text: str) -> str:
+    """SQL for the calendar date of day-first time text (NULL when invalid)."""
+    return f"CAST({parse_day_first_sql(text)} AS DATE)"
+
+
+def to_day(ts: str) -> Column:
+    """Calendar date of a timestamp expression."""
+    return col(f"CAST({ts} AS DATE)")

@@ -9,20 +9,19 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from kerbside.functions import (
-    calendar_parts,
-    day_type,
-    exact_amount,
-    iso_weekday,
-    parse_day_first,
-    ratio_half_up,
+    aliased,
+    day_of_sql,
+    day_type_sql,
+    exact_amount_sql,
+    iso_weekday_sql,
+    ratio_half_up_sql,
     report_week,
-    week_label,
-    week_start,
+    week_label_sql,
+    week_start_sql,
 )
 
 WEEKLY_OUTPUT = [
@@ -30,30 +29,33 @@ WEEKLY_OUTPUT = [
     "avg_paid_duration_mins", "card_transactions", "coin_transactions",
 ]
 
+# Partial sums of the weekly report, finished by ``_finish_weekly``.
+WEEKLY_AGGREGATES = [
+    f"sum({exact_amount_sql('amount')}) AS _revenue",
+    "count(amount) AS _amounts",
+    "count(terminal_code) AS total_transactions",
+    "sum(paid_duration_in_mins) AS _paid_sum",
+    "count(paid_duration_in_mins) AS _paid_n",
+    "count_if(payment_mean = 'Card') AS card_transactions",
+    "count_if(payment_mean = 'Coins') AS coin_transactions",
+]
+
 
-def _weekly_measures() -> list[Column]:
-    """Partial sums of the weekly report, finished by ``_finish_weekly``."""
-    amount = exact_amount("amount")
-    return [
-        F.sum(amount).alias("_revenue"),
-        F.count("amount").alias("_amounts"),
-        F.count("terminal_code").alias("total_transactions"),
-        F.sum("paid_duration_in_mins").alias("_paid_sum"),
-        F.count("paid_duration_in_mins").alias("_paid_n"),
-        F.count_if(F.col("payment_mean") == "Card").alias("card_transactions"),
-        F.count_if(F.col("payment_mean") == "Coins").alias("coin_transactions"),
-    ]
+def _aggs(exprs: list[str]):
+    return [F.expr(e) for e in exprs]
 
 
 def _finish_weekly(df: DataFrame, keys: list[str]) -> DataFrame:
-    return df.select(
+    return df.selectExpr(
         *keys,
-        F.round(F.col("_revenue"), 2).cast("double").alias("total_revenue_eur"),
-        F.col("total_transactions").cast("long"),
-        ratio_half_up("_revenue", "_amounts", 2).cast("double").alias("avg_transaction_value_eur"),
-        ratio_half_up("_paid_sum", "_paid_n", 0).cast("double").alias("avg_paid_duration_mins"),
-        F.col("card_transactions").cast("long"),
-        F.col("coin_transactions").cast("long"),
+        "CAST(round(_revenue, 2) AS DOUBLE) AS total_revenue_eur",
+        "CAST(total_transactions AS BIGINT) AS total_transactions",
+        aliased(f"CAST({ratio_half_up_sql('_revenue', '_amounts', 2)} AS DOUBLE)",
+                "avg_transaction_value_eur"),
+        aliased(f"CAST({ratio_half_up_sql('_paid_sum', '_paid_n', 0)} AS DOUBLE)",
+                "avg_paid_duration_mins"),
+        "CAST(card_transactions AS BIGINT) AS card_transactions",
+        "CAST(coin_transactions AS BIGINT) AS coin_transactions",
     )
 
 
@@ -64,9 +66,9 @@ def weekly_order(df: DataFrame) -> DataFrame:
 
 def summarize_period(silver: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
     """Per exact park text: the weekly measures over rows dated start <= d < end."""
-    day = F.to_date(parse_day_first("terminal_date"))
-    rows = silver.filter((day >= F.lit(start)) & (day < F.lit(end)))
-    return weekly_order(_finish_weekly(rows.groupBy("park").agg(*_weekly_measures()), ["park"]))
+    day = day_of_sql("terminal_date")
+    rows = silver.filter(f"{day} >= DATE'{start.isoformat()}' AND {day} < DATE'{end.isoformat()}'")
+    return weekly_order(_finish_weekly(rows.groupBy("park").agg(*_aggs(WEEKLY_AGGREGATES)), ["park"]))
 
 
 def weekly_summary(silver: DataFrame, as_of: dt.date | str) -> DataFrame:
@@ -94,110 +96,106 @@ def shifted_week_summary(silver: DataFrame, as_of: dt.date | str) -> DataFrame:
 
 def weekly_backfill(silver: DataFrame) -> DataFrame:
     """The weekly summary for every week of history, per (week_start, park)."""
-    day = F.to_date(parse_day_first("terminal_date"))
-    dated = silver.select("*", week_start(day).alias("week_start")).filter(F.col("week_start").isNotNull())
-    agg = dated.groupBy("week_start", "park").agg(*_weekly_measures())
+    dated = silver.selectExpr("*", aliased(week_start_sql(day_of_sql("terminal_date")), "week_start"))
+    agg = dated.filter("week_start IS NOT NULL").groupBy("week_start", "park").agg(*_aggs(WEEKLY_AGGREGATES))
     out = _finish_weekly(agg, ["week_start", "park"])
-    return out.select("week_start", week_label("week_start").alias("folder_name"), *WEEKLY_OUTPUT)
+    return out.selectExpr("week_start", aliased(week_label_sql("week_start"), "folder_name"), *WEEKLY_OUTPUT)
 
 
 # Star schema.
 
 def date_spine(staged: DataFrame) -> DataFrame:
     """Every day from the first to the last transaction day, gaps included."""
-    bounds = staged.agg(F.min(F.to_date("terminal_timestamp")).alias("first"),
-                        F.max(F.to_date("terminal_timestamp")).alias("last"))
-    return bounds.filter(F.col("first").isNotNull()).select(
-        F.explode(F.sequence("first", "last", F.expr("INTERVAL 1 DAY"))).alias("date_day"))
+    bounds = staged.agg(F.expr("min(CAST(terminal_timestamp AS DATE)) AS first"),
+                        F.expr("max(CAST(terminal_timestamp AS DATE)) AS last"))
+    return bounds.filter("first IS NOT NULL").selectExpr(
+        "explode(sequence(first, last, INTERVAL 1 DAY)) AS date_day")
 
 
 def dim_dates(spine: DataFrame) -> DataFrame:
     """Calendar attributes of each spine day; ISO weekday, Weekend for 6 and 7."""
-    parts = calendar_parts("date_day")
-    return spine.select(
-        F.col("date_day").alias("date_id"),
-        parts["year"].alias("year"),
-        parts["month"].alias("month"),
-        parts["day"].alias("day"),
-        iso_weekday("date_day").alias("day_of_week"),
-        parts["quarter"].alias("quarter"),
-        day_type("date_day").alias("day_type"),
+    return spine.selectExpr(
+        "date_day AS date_id",
+        "CAST(year(date_day) AS INT) AS year",
+        "CAST(month(date_day) AS INT) AS month",
+        "CAST(dayofmonth(date_day) AS INT) AS day",
+        aliased(iso_weekday_sql("date_day"), "day_of_week"),
+        "CAST(quarter(date_day) AS INT) AS quarter",
+        aliased(day_type_sql("date_day"), "day_type"),
     )
 
 
-def _stamp(load_time: dt.datetime) -> Column:
-    return F.lit(load_time).cast(T.TimestampNTZType())
+def stamp_sql(load_time: dt.datetime) -> str:
+    """SQL literal of a load time as ``timestamp_ntz``."""
+    return f"TIMESTAMP_NTZ'{load_time.isoformat(sep=' ')}'"
 
 
 def dim_parks(staged: DataFrame, load_time: dt.datetime) -> DataFrame:
     """Distinct (park_id, park_name) pairs, spellings kept apart, with the load time."""
-    return staged.select("park_id", "park_name").distinct().select(
-        "park_id", "park_name", _stamp(load_time).alias("load_timestamp"))
+    return staged.select("park_id", "park_name").distinct().selectExpr(
+        "park_id", "park_name", aliased(stamp_sql(load_time), "load_timestamp"))
+
 
+def terminal_key_sql(terminal_id: str, park_id: str) -> str:
+    """SQL: ``<terminal>-<park>``; NULL when either part is NULL."""
+    return f"concat(CAST({terminal_id} AS STRING), '-', CAST({park_id} AS STRING))"
 
-def terminal_key(terminal_id: str, park_id: str) -> Column:
-    """``<terminal>-<park>``; NULL when either part is NULL."""
-    return F.concat(F.col(terminal_id).cast("string"), F.lit("-"), F.col(park_id).cast("string"))
+
+TERMINAL_ATTRIBUTES = ["terminal_id", "park_id", "terminal_description", "address",
+                       "zone_name", "circuit_type"]
 
 
 def dim_terminals(staged: DataFrame, load_time: dt.datetime) -> DataFrame:
     """Distinct terminal attribute combinations per (terminal, park) key."""
-    cols = ["terminal_id", "park_id", "terminal_description", "address", "zone_name", "circuit_type"]
-    return staged.select(*cols).distinct().select(
-        terminal_key("terminal_id", "park_id").alias("terminal_pk"), *cols,
-        _stamp(load_time).alias("load_timestamp"))
+    return staged.select(*TERMINAL_ATTRIBUTES).distinct().selectExpr(
+        aliased(terminal_key_sql("terminal_id", "park_id"), "terminal_pk"), *TERMINAL_ATTRIBUTES,
+        aliased(stamp_sql(load_time), "load_timestamp"))
 
 
 def daily_payment_facts(staged: DataFrame) -> DataFrame:
     """Per day and exact payment method: count, total and mean amount, mean stay."""
-    rows = staged.filter(F.col("payment_method").isNotNull())
-    agg = rows.groupBy(F.to_date("terminal_timestamp").alias("transaction_date"), "payment_method").agg(
-        F.count("system_id").alias("transaction_count"),
-        F.sum("amount").alias("total_amount"),
-        F.count("amount").alias("_amounts"),
-        F.avg("total_duration_minutes").alias("avg_duration_minutes"),
-    )
-    return agg.select(
+    rows = staged.filter("payment_method IS NOT NULL")
+    agg = rows.groupBy(F.expr("CAST(terminal_timestamp AS DATE) AS transaction_date"), "payment_method").agg(
+        *_aggs(["count(system_id) AS transaction_count", "sum(amount) AS total_amount",
+                "count(amount) AS _amounts", "avg(total_duration_minutes) AS avg_duration_minutes"]))
+    return agg.selectExpr(
         "transaction_date", "payment_method",
-        F.col("transaction_count").cast("long"),
-        F.col("total_amount").cast(T.DecimalType(20, 2)),
-        ratio_half_up("total_amount", "_amounts", 2).cast(T.DecimalType(14, 2)).alias("avg_amount"),
-        F.col("avg_duration_minutes").cast("double"),
+        "CAST(transaction_count AS BIGINT) AS transaction_count",
+        "CAST(total_amount AS DECIMAL(20,2)) AS total_amount",
+        aliased(f"CAST({ratio_half_up_sql('total_amount', '_amounts', 2)} AS DECIMAL(14,2))", "avg_amount"),
+        "CAST(avg_duration_minutes AS DOUBLE) AS avg_duration_minutes",
     )
 
 
+# Aggregates shared by the park and terminal facts.
+FACT_AGGREGATES = [
+    "sum(amount) AS total_revenue",
+    "count(system_id) AS total_transactions",
+    "avg(total_duration_minutes) AS avg_duration_minutes",
+    "avg(paid_duration_minutes) AS avg_paid_duration_minutes",
+    "count_if(payment_method = 'Coins') AS coins_transactions",
+    "count_if(payment_method = 'Card') AS card_transactions",
+]
+
 FACT_MEASURES = [
     "total_revenue", "total_transactions", "avg_transaction_value", "avg_duration_minutes",
     "avg_paid_duration_minutes", "coins_transactions", "card_transactions",
 ]
 
 
-def fact_aggregates() -> list[Column]:
-    """Aggregates shared by the park and terminal facts."""
-    return [
-        F.sum("amount").alias("total_revenue"),
-        F.count("system_id").alias("total_transactions"),
-        F.avg("total_duration_minutes").alias("avg_duration_minutes"),
-        F.avg("paid_duration_minutes").alias("avg_paid_duration_minutes"),
-        F.count_if(F.col("payment_method") == "Coins").alias("coins_transactions"),
-        F.count_if(F.col("payment_method") == "Card").alias("card_transactions"),
-    ]
-
-
-def finish_fact(agg: DataFrame, keys: list[str], load_time: dt.datetime | Column | None) -> DataFrame:
+def finish_fact(agg: DataFrame, keys: list[str], loaded_at_sql: str) -> DataFrame:
     """Typed fact measures; the value per transaction divides by the id count."""
-    stamp = load_time if isinstance(load_time, Column) else _stamp(load_time)
-    return agg.select(
+    return agg.selectExpr(
         *keys,
-        F.col("total_revenue").cast(T.DecimalType(20, 2)),
-        F.col("total_transactions").cast("long"),
-        ratio_half_up("total_revenue", "total_transactions", 2)
-        .cast(T.DecimalType(14, 2)).alias("avg_transaction_value"),
-        F.col("avg_duration_minutes").cast("double"),
-        F.col("avg_paid_duration_minutes").cast("double"),
-        F.col("coins_transactions").cast("long"),
-        F.col("card_transactions").cast("long"),
-        stamp.alias("loaded_at"),
+        "CAST(total_revenue AS DECIMAL(20,2)) AS total_revenue",
+        "CAST(total_transactions AS BIGINT) AS total_transactions",
+        aliased(f"CAST({ratio_half_up_sql('total_revenue', 'total_transactions', 2)} AS DECIMAL(14,2))",
+                "avg_transaction_value"),
+        "CAST(avg_duration_minutes AS DOUBLE) AS avg_duration_minutes",
+        "CAST(avg_paid_duration_minutes AS DOUBLE) AS avg_paid_duration_minutes",
+        "CAST(coins_transactions AS BIGINT) AS coins_transactions",
+        "CAST(card_transactions AS BIGINT) AS card_transactions",
+        aliased(loaded_at_sql, "loaded_at"),
     )
 
 
@@ -206,18 +204,23 @@ TERMINAL_FACT_KEYS = ["transaction_date", "terminal_id", "park_id", "park_name",
                       "zone_name", "circuit_type", "address"]
 
 
-def _dated(staged: DataFrame) -> DataFrame:
-    return staged.filter(F.col("terminal_timestamp").isNotNull()).withColumn(
-        "transaction_date", F.to_date("terminal_timestamp"))
+def dated_staging(staged: DataFrame) -> DataFrame:
+    """Staged rows with a valid time, with their transaction date."""
+    return staged.filter("terminal_timestamp IS NOT NULL").selectExpr(
+        "*", "CAST(terminal_timestamp AS DATE) AS transaction_date")
+
+
+def fact_table(staged: DataFrame, keys: list[str], loaded_at_sql: str) -> DataFrame:
+    """Daily fact over ``keys`` from staged rows with a valid time."""
+    agg = dated_staging(staged).groupBy(*keys).agg(*_aggs(FACT_AGGREGATES))
+    return finish_fact(agg, keys, loaded_at_sql)
 
 
 def daily_park_facts(staged: DataFrame, load_time: dt.datetime) -> DataFrame:
     """Per day, park id and exact park name: revenue, counts and means."""
-    agg = _dated(staged).groupBy(*PARK_FACT_KEYS).agg(*fact_aggregates())
-    return finish_fact(agg, PARK_FACT_KEYS, load_time)
+    return fact_table(staged, PARK_FACT_KEYS, stamp_sql(load_time))
 
 
 def daily_terminal_facts(staged: DataFrame, load_time: dt.datetime) -> DataFrame:
     """The park-fact measures per day and terminal attribute combination."""
-    agg = _dated(staged).groupBy(*TERMINAL_FACT_KEYS).agg(*fact_aggregates())
-    return finish_fact(agg, TERMINAL_FACT_KEYS, load_time)
+    return fact_table(staged, TERMINAL_FACT_KEYS, stamp_sql(load_time))

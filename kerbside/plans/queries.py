@@ -16,13 +16,14 @@ from pyspark.sql import functions as F
 from kerbside.functions import (
     duration_label,
     normalize_category,
-    previous_week_start,
-    stable_code,
-    town_of,
-    week_label,
+    previous_week_start_sql,
+    stable_code_sql,
+    town_of_sql,
+    week_label_sql,
     whole_minutes,
 )
-from kerbside.operators import cleaning, marts, quality
+from kerbside.functions import report_week
+from kerbside.operators import analytics, cleaning, deliveries, marts, quality
 from kerbside.schemas import PAYMENT_MAPPING
 from kerbside.sources import tables
 
@@ -63,8 +64,8 @@ def stable_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stable code of the town in every distinct park name."""
     names = tables.meter_txns(spark, data_dir).select("park_name").filter(
         F.col("park_name").isNotNull()).distinct()
-    town = town_of("park_name")
-    return names.select("park_name", town.alias("town"), stable_code(town).alias("code"))
+    town = town_of_sql("park_name")
+    return names.selectExpr("park_name", f"{town} AS town", f"{stable_code_sql(town)} AS code")
 
 
 def week_bounds(spark: SparkSession, data_dir: str, as_of: dt.date | str | None = None) -> DataFrame:
@@ -77,13 +78,13 @@ def week_bounds(spark: SparkSession, data_dir: str, as_of: dt.date | str | None
         F.col("meter_day").alias("as_of")).filter(F.col("as_of").isNotNull())
     run = spark.range(1).select(F.lit(day).alias("as_of"))
     dates = days.unionByName(run).distinct()
-    start = previous_week_start("as_of")
-    return dates.select(
+    start = previous_week_start_sql("as_of")
+    return dates.selectExpr(
         "as_of",
-        start.alias("week_start"),
-        F.date_add(start, 6).alias("week_end"),
-        F.date_add(start, 7).alias("next_start"),
-        week_label(start).alias("folder_name"),
+        f"{start} AS week_start",
+        f"date_add({start}, 6) AS week_end",
+        f"date_add({start}, 7) AS next_start",
+        f"{week_label_sql(start)} AS folder_name",
     )
 
 
@@ -246,3 +247,143 @@ def row_rule_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 def exact_duplicate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bronze rows delivered more than once with identical content."""
     return quality.exact_duplicate_rows(tables.meter_txns(spark, data_dir))
+
+
+# Reconciliation and reporting.
+
+def fact_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily park facts against the sum of their terminal facts."""
+    m = star_models(spark, data_dir)
+    return analytics.fact_reconciliation(m["daily_park_facts"], m["daily_terminal_facts"])
+
+
+def weekly_daily_reconciliation(spark: SparkSession, data_dir: str,
+                                as_of: dt.date | str | None = None) -> DataFrame:
+    """The weekly report against the daily park facts of the same week."""
+    day = as_of_date(spark, as_of)
+    silver = silver_transactions(spark, data_dir)
+    weekly = marts.weekly_summary(silver, day)
+    facts = marts.daily_park_facts(cleaning.stage_transactions(silver), load_time(spark))
+    start, end = report_week(day)
+    return analytics.weekly_daily_reconciliation(weekly, facts, start, end)
+
+
+def idle_park_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spine days on which a park recorded no transaction."""
+    staged = staged_transactions(spark, data_dir)
+    parks = marts.dim_parks(staged, load_time(spark))
+    return analytics.idle_park_days(staged, parks, marts.date_spine(staged))
+
+
+def terminal_attribute_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Terminal keys with more than one dimension row."""
+    return analytics.terminal_attribute_conflicts(dim_terminals(spark, data_dir))
+
+
+def park_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Park codes seen under several exact name texts."""
+    return analytics.park_name_variants(tables.meter_txns(spark, data_dir))
+
+
+def park_code_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Code and name pairs whose code is not the town's stable code."""
+    return analytics.park_code_mismatches(tables.meter_txns(spark, data_dir))
+
+
+def zone_circuit_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily revenue and activity per zone colour and circuit."""
+    return analytics.zone_circuit_daily_revenue(daily_terminal_facts(spark, data_dir))
+
+
+def revenue_by_day_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekday versus weekend revenue per park."""
+    m = star_models(spark, data_dir)
+    return analytics.revenue_by_day_type(m["daily_park_facts"], m["dim_dates"])
+
+
+def monthly_park_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly revenue, transactions and payment mix per park."""
+    return analytics.monthly_park_revenue(daily_park_facts(spark, data_dir))
+
+
+def hourly_transaction_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Demand per park, ISO weekday and hour."""
+    return analytics.hourly_transaction_profile(staged_transactions(spark, data_dir))
+
+
+def top_terminals_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five highest-earning terminals of each park in each week."""
+    return analytics.top_terminals_weekly(daily_terminal_facts(spark, data_dir))
+
+
+def park_revenue_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly revenue per park with the previous week's and the change."""
+    return analytics.park_revenue_trend(daily_park_facts(spark, data_dir))
+
+
+def approx_active_terminals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct terminals per park and week."""
+    return analytics.approx_active_terminals(silver_transactions(spark, data_dir))
+
+
+def approx_paid_minutes_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile of paid minutes per park and week."""
+    return analytics.approx_paid_minutes_quantiles(silver_transactions(spark, data_dir))
+
+
+# Deliveries and pointers.
+
+def file_header_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each delivered file's header against the 21 required names."""
+    return deliveries.header_validation(tables.meter_files(spark, data_dir))
+
+
+def pointer_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every write of the latest-report pointer, validated."""
+    return deliveries.pointer_audit(tables.report_pointers(spark, data_dir))
+
+
+def read_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The week the pointer in force names; raises on a bad pointer."""
+    return deliveries.pointer_in_force(tables.report_pointers(spark, data_dir))
+
+
+def latest_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The park summary of the week the pointer in force names."""
+    pointer = deliveries.pointer_in_force(tables.report_pointers(spark, data_dir), check_sunday=False)
+    monday = pointer.first()["week_start"]
+    return marts.summarize_period(silver_transactions(spark, data_dir), monday, monday + dt.timedelta(days=7))
+
+
+def unreported_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weeks with transactions that no readable pointer named."""
+    audit = deliveries.pointer_audit(tables.report_pointers(spark, data_dir))
+    return deliveries.unreported_weeks(tables.meter_txns(spark, data_dir), audit)
+
+
+def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows landing after their week's Monday 08:00 run, per week and park."""
+    return deliveries.late_arrivals(tables.meter_txns(spark, data_dir), tables.meter_files(spark, data_dir))
+
+
+def file_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per delivered file: rows, meter-time range and bad rows."""
+    return deliveries.file_load_report(tables.meter_txns(spark, data_dir), tables.meter_files(spark, data_dir))
+
+
+def merged_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bronze rows with re-sent transactions resolved to their latest delivery."""
+    rows = deliveries.with_delivery(tables.meter_txns(spark, data_dir), tables.meter_files(spark, data_dir))
+    return deliveries.latest_versions(rows)
+
+
+def silver_merge_resent(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver keeping only the latest delivered version of each transaction id."""
+    return cleaning.to_silver(merged_bronze(spark, data_dir))
+
+
+def correction_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly park revenue changes caused by re-sent corrections."""
+    everything = silver_transactions(spark, data_dir)
+    merged = cleaning.to_silver(merged_bronze(spark, data_dir))
+    return deliveries.correction_impact(everything, merged)
