@@ -127,19 +127,20 @@ def unreported_weeks(bronze: DataFrame, audit: DataFrame) -> DataFrame:
 
 # Rows and their files.
 
-def with_delivery(bronze: DataFrame, files: DataFrame) -> DataFrame:
-    """Bronze rows with their file's landing time (inner join on the file name).
+def with_delivery(bronze: DataFrame, files: DataFrame, how: str = "left") -> DataFrame:
+    """Bronze rows with their file's landing time, joined on the file name.
 
-    The manifest has one row per file; Spark broadcasts it when small and
-    falls back to a sort-merge join when it is not.
+    A row whose file is missing from the manifest keeps a NULL landing time
+    (``how="left"``). The manifest has one row per file; Spark broadcasts it
+    when small and falls back to a sort-merge join when it is not.
     """
     f = files.select(F.col("file_name").alias("source_file"), "delivered_at")
-    return bronze.join(f, "source_file")
+    return bronze.join(f, "source_file", how)
 
 
 def late_arrivals(bronze: DataFrame, files: DataFrame) -> DataFrame:
     """Rows landing at or after the Monday 08:00 run after their week, per week and park."""
-    rows = with_delivery(bronze, files)
+    rows = with_delivery(bronze, files, "inner")
     rows = rows.selectExpr("*", f"{week_start_sql(day_of_sql('meter_date'))} AS week_start").filter(
         "week_start IS NOT NULL")
     deadline = F.to_timestamp_ntz(F.date_add("week_start", 7)) + F.expr("INTERVAL 8 HOURS")
@@ -183,10 +184,11 @@ def latest_versions(rows: DataFrame, key: str = "system_id",
                     order: Sequence[str] = ("delivered_at", "source_file")) -> DataFrame:
     """One row per non-NULL key: the greatest by ``order``; NULL keys all kept.
 
-    Uses ``max`` over a struct led by the ordering columns (the rest of the
-    row breaks any remaining tie), which Spark pre-aggregates per task, so a
-    key repeated across a large share of the rows never lands whole in one
-    task. Applying it again changes nothing.
+    Uses ``max`` over a struct led by the ordering columns; the rest of the
+    row, in column order with NULL lowest, breaks any remaining tie, so the
+    pick is deterministic. Spark pre-aggregates ``max`` per task, so a key
+    repeated across a large share of the rows never lands whole in one task.
+    Applying it again changes nothing.
     """
     rest = [c for c in rows.columns if c not in (key, *order)]
     keyed = rows.filter(F.col(key).isNotNull())
