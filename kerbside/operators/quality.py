@@ -153,25 +153,57 @@ def silver_output_checks(silver: DataFrame) -> DataFrame:
     return rule_table(silver, "silver", rules)
 
 
-def evaluate_gate(*checks: DataFrame) -> list[tuple[str, str, int]]:
-    """Run check suites; return every rule row as (rule, table, failures)."""
-    rows: list[tuple[str, str, int]] = []
-    for check in checks:
-        rows.extend((r["rule"], r["table_name"], int(r["failures"])) for r in check.collect())
-    return rows
+def rule_rows(df: DataFrame, rules: Sequence[tuple[str, str, Column]],
+              extra: Sequence[Column] = ()) -> tuple[list[tuple[str, str, int]], dict]:
+    """Evaluate (rule, table, aggregate) triples in one scan and fetch the result.
+
+    ``extra`` aggregates (aliased) come back in the returned dict. The
+    result is one row, so fetching it to the driver is bounded.
+    """
+    row = df.agg(*[expr.alias(f"_r{i}") for i, (_, _, expr) in enumerate(rules)], *extra).first()
+    found = [(rule, table, int(row[f"_r{i}"])) for i, (rule, table, _) in enumerate(rules)]
+    extras = {k: v for k, v in row.asDict().items() if not k.startswith("_r")}
+    return found, extras
+
+
+def gate_rules(bronze: DataFrame, files: DataFrame) -> tuple[list[tuple[str, str, int]], int]:
+    """All input and Silver output rules, with the Bronze row count.
+
+    Silver is a row-for-row projection of Bronze, so its rules are evaluated
+    in the same single scan of Bronze: its row count is Bronze's, its ids are
+    Bronze's system_id, park_code and meter_code, and its column list is
+    checked on the Silver schema. A second scan covers the file manifest.
+    """
+    from kerbside.operators.cleaning import to_silver
+
+    columns_ok = 0 if list(to_silver(bronze.limit(0)).columns) == SILVER_COLUMNS else 1
+    rules = [(r, "meter_txns", e) for r, e in bronze_rules()]
+    rules += [
+        ("columns_equal", "silver", F.lit(columns_ok)),
+        ("not_empty", "silver", not_empty()),
+        ("all_ids", "silver", any_row_has_all(BRONZE_ID_COLUMNS)),
+    ]
+    found, extras = rule_rows(bronze, rules, [F.count(F.lit(1)).alias("rows")])
+    hdr, _ = rule_rows(files, [("has_columns", "meter_files",
+                                F.count_if(lacks_names("header", BRONZE_HEADER)))])
+    order = ["not_empty", "has_columns", "any_ids", "non_negative", "paid_not_over_total",
+             "no_raw_methods"]
+    ingest = sorted([r for r in found if r[1] != "silver"] + hdr, key=lambda r: order.index(r[0]))
+    return ingest + [r for r in found if r[1] == "silver"], int(extras["rows"])
 
 
-def quality_gate(bronze: DataFrame, files: DataFrame, silver: DataFrame) -> list[tuple[str, str, int]]:
+def quality_gate(bronze: DataFrame, files: DataFrame) -> tuple[list[tuple[str, str, int]], int]:
     """Evaluate the input and output checks; raise naming every failed rule.
 
-    Returns the (rule, table, failures) rows when all pass. The checks are
-    aggregates, so the outcome does not depend on row order or partitioning.
+    Returns the (rule, table, failures) rows and the input row count when all
+    pass. The checks are aggregates, so the outcome does not depend on row
+    order or partitioning.
     """
-    rows = evaluate_gate(ingest_checks(bronze, files), silver_output_checks(silver))
+    rows, count = gate_rules(bronze, files)
     failed = [r for r in rows if r[2] != 0]
     if failed:
         raise QualityGateError(failed)
-    return rows
+    return rows, count
 
 
 # Declared model tests.

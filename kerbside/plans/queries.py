@@ -25,7 +25,11 @@ from kerbside.functions import (
 from kerbside.functions import report_week
 from kerbside.operators import analytics, cleaning, deliveries, marts, quality
 from kerbside.schemas import PAYMENT_MAPPING
+from kerbside.plans import jobs
+from kerbside.sources import silver as silver_io
 from kerbside.sources import tables
+from kerbside.sources.bronze import csv_writer_options
+from kerbside.sources.storage import run_folder
 
 # Run date the weekly queries report on when the session does not set
 # ``kerbside.as_of``: its previous week is 10 to 16 June 2024.
@@ -203,7 +207,7 @@ def silver_output_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """All input and output checks; raises naming every failed rule."""
     txns = tables.meter_txns(spark, data_dir)
-    rows = quality.quality_gate(txns, tables.meter_files(spark, data_dir), cleaning.to_silver(txns))
+    rows, _ = quality.quality_gate(txns, tables.meter_files(spark, data_dir))
     return spark.createDataFrame(
         [(r, t, n, n == 0) for r, t, n in rows],
         "rule string, table_name string, failures bigint, passed boolean")
@@ -387,3 +391,89 @@ def correction_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     everything = silver_transactions(spark, data_dir)
     merged = cleaning.to_silver(merged_bronze(spark, data_dir))
     return deliveries.correction_impact(everything, merged)
+
+
+# Jobs that publish files; each run writes under a fresh folder of its own.
+
+def silver_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver written as CSV with a header, read back under the declared schema."""
+    path = run_folder(spark, "silver_roundtrip") + "/silver"
+    silver_io.write_silver(silver_transactions(spark, data_dir), path, "csv")
+    return silver_io.read_silver(spark, path, "csv")
+
+
+def display_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver under the display labels, written for spreadsheet users.
+
+    Writes the export with its display-label header and returns its rows
+    under the Silver names.
+    """
+    rows = display_export_rows(spark, data_dir)
+    path = run_folder(spark, "display_export")
+    cleaning.with_display_labels(rows).write.mode("overwrite").options(**csv_writer_options()).csv(path)
+    return rows
+
+
+def bronze_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole Bronze-to-Silver job: gate, then replace Silver; raises on a failed rule."""
+    path = run_folder(spark, "bronze_to_silver") + "/silver"
+    return jobs.bronze_to_silver(spark, tables.meter_txns(spark, data_dir),
+                                 tables.meter_files(spark, data_dir), path)
+
+
+def silver_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bronze-to-Silver that sets bad rows aside with their reasons; returns Silver."""
+    base = run_folder(spark, "silver_with_quarantine")
+    result = jobs.silver_with_quarantine(spark, tables.meter_txns(spark, data_dir),
+                                         tables.meter_files(spark, data_dir),
+                                         f"{base}/silver", f"{base}/quarantine")
+    return result.silver
+
+
+def silver_to_weekly_report(spark: SparkSession, data_dir: str,
+                            as_of: dt.date | str | None = None) -> DataFrame:
+    """The weekly Gold job: summary written to its week folder, then the pointer."""
+    root = run_folder(spark, "weekly_report")
+    return jobs.silver_to_weekly_report(spark, silver_transactions(spark, data_dir), root,
+                                        as_of_date(spark, as_of))
+
+
+def weekly_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every week's park summary, written one folder per week."""
+    root = run_folder(spark, "weekly_backfill")
+    return jobs.weekly_backfill(spark, silver_transactions(spark, data_dir), root)
+
+
+def silver_to_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The star-schema job: Silver registered, marts replaced, the 22 tests reported."""
+    base = run_folder(spark, "star_schema")
+    silver_io.write_silver(silver_transactions(spark, data_dir), f"{base}/silver")
+    return jobs.silver_to_star_schema(spark, f"{base}/silver", f"{base}/star", load_time(spark))
+
+
+def weekly_scheduled_run(spark: SparkSession, data_dir: str,
+                         as_of: dt.date | str | None = None) -> DataFrame:
+    """The Monday run end to end; raises when the Silver gate fails."""
+    root = run_folder(spark, "scheduled_run")
+    return jobs.weekly_scheduled_run(spark, tables.meter_txns(spark, data_dir),
+                                     tables.meter_files(spark, data_dir), root,
+                                     as_of_date(spark, as_of), load_time(spark))
+
+
+# Deliveries before this time form the initial build of the refreshed fact table.
+DEFAULT_CUTOFF = dt.datetime(2024, 7, 1)
+
+
+def incremental_fact_refresh(spark: SparkSession, data_dir: str,
+                             cutoff: dt.datetime | None = None) -> DataFrame:
+    """Terminal facts built from files before ``cutoff``, then refreshed with the rest."""
+    cut = cutoff or DEFAULT_CUTOFF
+    base = run_folder(spark, "incremental_fact_refresh")
+    txns = tables.meter_txns(spark, data_dir)
+    files = tables.meter_files(spark, data_dir)
+    early = files.filter(F.col("delivered_at") < F.lit(cut))
+    early_rows = txns.join(early.select(F.col("file_name").alias("source_file")), "source_file", "left_semi")
+    table, applied = f"{base}/daily_terminal_facts", f"{base}/applied_files"
+    jobs.build_terminal_fact_table(spark, early_rows, early, table, applied,
+                                   load_time(spark) - dt.timedelta(days=1))
+    return jobs.refresh_terminal_fact_table(spark, txns, files, table, applied, load_time(spark))

@@ -40,3 +40,15 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise a DataFrame reliably in the shared folder and cut its lineage."""
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, through the cluster's Hadoop file system."""
+    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark._jsc.hadoopConfiguration())
+    return bool(fs.exists(jpath))
+
+
+def completed(spark: SparkSession, folder: str) -> bool:
+    """Whether a Spark write into ``folder`` committed (its ``_SUCCESS`` marker exists)."""
+    return path_exists(spark, f"{folder.rstrip('/')}/_SUCCESS")
