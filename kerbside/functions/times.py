@@ -21,12 +21,18 @@ def parse_day_first_sql(text: str) -> str:
     Text of any other shape, an impossible calendar date (31/02) or an
     out-of-range hour or minute gives NULL; dates are never rolled over.
     The result carries no time zone, so the session zone does not matter.
+    One precompiled shape check guards plain substring cuts, so no regex is
+    evaluated per field.
     """
-    parts = f"split({text}, '[/ :]')"
+    day = f"substring_index({text}, '/', 1)"
+    month = f"substring_index(substring_index({text}, '/', 2), '/', -1)"
+    year = f"substring_index(substring_index({text}, ' ', 1), '/', -1)"
+    hour = f"substring_index(substring_index({text}, ' ', -1), ':', 1)"
+    minute = f"substring_index({text}, ':', -1)"
     return (
         f"CASE WHEN {text} RLIKE '{DAY_FIRST_PATTERN}' THEN try_make_timestamp_ntz("
-        f"CAST({parts}[2] AS INT), CAST({parts}[1] AS INT), CAST({parts}[0] AS INT), "
-        f"CAST({parts}[3] AS INT), CAST({parts}[4] AS INT), 0) END"
+        f"CAST({year} AS INT), CAST({month} AS INT), CAST({day} AS INT), "
+        f"CAST({hour} AS INT), CAST({minute} AS INT), 0) END"
     )
 
 

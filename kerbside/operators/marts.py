@@ -64,10 +64,16 @@ def weekly_order(df: DataFrame) -> DataFrame:
     return df.orderBy(F.col("total_revenue_eur").desc_nulls_last(), F.col("park").asc_nulls_last())
 
 
-def summarize_period(silver: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
-    """Per exact park text: the weekly measures over rows dated start <= d < end."""
+def summarize_week(silver: DataFrame, monday: dt.date, shift_days: int = 0) -> DataFrame:
+    """Per exact park text: the weekly measures over the week from ``monday``.
+
+    Rows count when their parsed terminal_date falls on ``monday`` + shift to
+    ``monday`` + shift + 6. The test is one comparison of week starts, so the
+    time text is parsed once per row.
+    """
     day = day_of_sql("terminal_date")
-    rows = silver.filter(f"{day} >= DATE'{start.isoformat()}' AND {day} < DATE'{end.isoformat()}'")
+    shifted = f"date_sub({day}, {shift_days})" if shift_days else day
+    rows = silver.filter(f"{week_start_sql(shifted)} = DATE'{monday.isoformat()}'")
     return weekly_order(_finish_weekly(rows.groupBy("park").agg(*_aggs(WEEKLY_AGGREGATES)), ["park"]))
 
 
@@ -78,8 +84,8 @@ def weekly_summary(silver: DataFrame, as_of: dt.date | str) -> DataFrame:
     counts present terminal codes; means skip NULLs; card and coin counts take
     the exact normalised texts. Ordered by revenue descending, then park.
     """
-    monday, next_monday = report_week(as_of)
-    return summarize_period(silver, monday, next_monday)
+    monday, _ = report_week(as_of)
+    return summarize_week(silver, monday)
 
 
 def shifted_week_summary(silver: DataFrame, as_of: dt.date | str) -> DataFrame:
@@ -89,9 +95,8 @@ def shifted_week_summary(silver: DataFrame, as_of: dt.date | str) -> DataFrame:
     against week bounds that still carry the clock time; kept to reproduce
     reports made that way.
     """
-    monday, next_monday = report_week(as_of)
-    one = dt.timedelta(days=1)
-    return summarize_period(silver, monday + one, next_monday + one)
+    monday, _ = report_week(as_of)
+    return summarize_week(silver, monday, shift_days=1)
 
 
 def weekly_backfill(silver: DataFrame) -> DataFrame:

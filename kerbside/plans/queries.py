@@ -356,7 +356,7 @@ def latest_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The park summary of the week the pointer in force names."""
     pointer = deliveries.pointer_in_force(tables.report_pointers(spark, data_dir), check_sunday=False)
     monday = pointer.first()["week_start"]
-    return marts.summarize_period(silver_transactions(spark, data_dir), monday, monday + dt.timedelta(days=7))
+    return marts.summarize_week(silver_transactions(spark, data_dir), monday)
 
 
 def unreported_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
