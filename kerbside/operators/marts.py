@@ -135,12 +135,6 @@ def stamp_sql(load_time: dt.datetime) -> str:
     return f"TIMESTAMP_NTZ'{load_time.isoformat(sep=' ')}'"
 
 
-def dim_parks(staged: DataFrame, load_time: dt.datetime) -> DataFrame:
-    """Distinct (park_id, park_name) pairs, spellings kept apart, with the load time."""
-    return staged.select("park_id", "park_name").distinct().selectExpr(
-        "park_id", "park_name", aliased(stamp_sql(load_time), "load_timestamp"))
-
-
 def terminal_key_sql(terminal_id: str, park_id: str) -> str:
     """SQL: ``<terminal>-<park>``; NULL when either part is NULL."""
     return f"concat(CAST({terminal_id} AS STRING), '-', CAST({park_id} AS STRING))"
@@ -149,44 +143,85 @@ def terminal_key_sql(terminal_id: str, park_id: str) -> str:
 TERMINAL_ATTRIBUTES = ["terminal_id", "park_id", "terminal_description", "address",
                        "zone_name", "circuit_type"]
 
+# Grain of the daily partial aggregate every mart rolls up from.
+PARTIAL_KEYS = ["transaction_date", "terminal_id", "park_id", "park_name", "zone_name", "circuit_type",
+                "address", "terminal_description", "payment_method"]
+
+# Additive measures of the daily partial aggregate.
+PARTIAL_MEASURES = [
+    "count(1) AS rows",
+    "count(system_id) AS ids",
+    "sum(amount) AS revenue",
+    "count(amount) AS amounts",
+    "sum(total_duration_minutes) AS total_min_sum",
+    "count(total_duration_minutes) AS total_min_n",
+    "sum(paid_duration_minutes) AS paid_min_sum",
+    "count(paid_duration_minutes) AS paid_min_n",
+]
 
-def dim_terminals(staged: DataFrame, load_time: dt.datetime) -> DataFrame:
+
+def daily_partials(staged: DataFrame) -> DataFrame:
+    """Sums and counts of staged rows per day, terminal attributes and payment method.
+
+    The transaction date is NULL for rows without a valid time. Every fact
+    and dimension of the star schema rolls up from this table, so a run that
+    builds them all scans staging once; it is far smaller than staging.
+    """
+    keyed = staged.selectExpr("*", "CAST(terminal_timestamp AS DATE) AS transaction_date")
+    return keyed.groupBy(*PARTIAL_KEYS).agg(*_aggs(PARTIAL_MEASURES))
+
+
+def dim_parks_from(partials: DataFrame, load_time: dt.datetime) -> DataFrame:
+    """Distinct (park_id, park_name) pairs, spellings kept apart, with the load time."""
+    return partials.select("park_id", "park_name").distinct().selectExpr(
+        "park_id", "park_name", aliased(stamp_sql(load_time), "load_timestamp"))
+
+
+def dim_terminals_from(partials: DataFrame, load_time: dt.datetime) -> DataFrame:
     """Distinct terminal attribute combinations per (terminal, park) key."""
-    return staged.select(*TERMINAL_ATTRIBUTES).distinct().selectExpr(
+    return partials.select(*TERMINAL_ATTRIBUTES).distinct().selectExpr(
         aliased(terminal_key_sql("terminal_id", "park_id"), "terminal_pk"), *TERMINAL_ATTRIBUTES,
         aliased(stamp_sql(load_time), "load_timestamp"))
 
 
-def daily_payment_facts(staged: DataFrame) -> DataFrame:
+def date_spine_from(partials: DataFrame) -> DataFrame:
+    """Every day from the first to the last transaction day, gaps included."""
+    bounds = partials.agg(F.expr("min(transaction_date) AS first"), F.expr("max(transaction_date) AS last"))
+    return bounds.filter("first IS NOT NULL").selectExpr(
+        "explode(sequence(first, last, INTERVAL 1 DAY)) AS date_day")
+
+
+def payment_facts_from(partials: DataFrame) -> DataFrame:
     """Per day and exact payment method: count, total and mean amount, mean stay."""
-    rows = staged.filter("payment_method IS NOT NULL")
-    agg = rows.groupBy(F.expr("CAST(terminal_timestamp AS DATE) AS transaction_date"), "payment_method").agg(
-        *_aggs(["count(system_id) AS transaction_count", "sum(amount) AS total_amount",
-                "count(amount) AS _amounts", "avg(total_duration_minutes) AS avg_duration_minutes"]))
+    agg = partials.filter("payment_method IS NOT NULL").groupBy("transaction_date", "payment_method").agg(
+        *_aggs(["sum(ids) AS transaction_count", "sum(revenue) AS total_amount", "sum(amounts) AS _amounts",
+                "sum(total_min_sum) AS _min_sum", "sum(total_min_n) AS _min_n"]))
     return agg.selectExpr(
         "transaction_date", "payment_method",
         "CAST(transaction_count AS BIGINT) AS transaction_count",
         "CAST(total_amount AS DECIMAL(20,2)) AS total_amount",
         aliased(f"CAST({ratio_half_up_sql('total_amount', '_amounts', 2)} AS DECIMAL(14,2))", "avg_amount"),
-        "CAST(avg_duration_minutes AS DOUBLE) AS avg_duration_minutes",
+        "CASE WHEN _min_n > 0 THEN CAST(_min_sum AS DOUBLE) / _min_n END AS avg_duration_minutes",
     )
 
 
-# Aggregates shared by the park and terminal facts.
-FACT_AGGREGATES = [
-    "sum(amount) AS total_revenue",
-    "count(system_id) AS total_transactions",
-    "avg(total_duration_minutes) AS avg_duration_minutes",
-    "avg(paid_duration_minutes) AS avg_paid_duration_minutes",
-    "count_if(payment_method = 'Coins') AS coins_transactions",
-    "count_if(payment_method = 'Card') AS card_transactions",
-]
-
 FACT_MEASURES = [
     "total_revenue", "total_transactions", "avg_transaction_value", "avg_duration_minutes",
     "avg_paid_duration_minutes", "coins_transactions", "card_transactions",
 ]
 
+# Roll-up of partials into the park and terminal fact measures.
+FACT_ROLLUP = [
+    "sum(revenue) AS total_revenue",
+    "sum(ids) AS total_transactions",
+    "sum(total_min_sum) AS _min_sum",
+    "sum(total_min_n) AS _min_n",
+    "sum(paid_min_sum) AS _paid_sum",
+    "sum(paid_min_n) AS _paid_n",
+    "sum(CASE WHEN payment_method = 'Coins' THEN rows ELSE 0 END) AS coins_transactions",
+    "sum(CASE WHEN payment_method = 'Card' THEN rows ELSE 0 END) AS card_transactions",
+]
+
 
 def finish_fact(agg: DataFrame, keys: list[str], loaded_at_sql: str) -> DataFrame:
     """Typed fact measures; the value per transaction divides by the id count."""
@@ -196,8 +231,8 @@ def finish_fact(agg: DataFrame, keys: list[str], loaded_at_sql: str) -> DataFram
         "CAST(total_transactions AS BIGINT) AS total_transactions",
         aliased(f"CAST({ratio_half_up_sql('total_revenue', 'total_transactions', 2)} AS DECIMAL(14,2))",
                 "avg_transaction_value"),
-        "CAST(avg_duration_minutes AS DOUBLE) AS avg_duration_minutes",
-        "CAST(avg_paid_duration_minutes AS DOUBLE) AS avg_paid_duration_minutes",
+        "CASE WHEN _min_n > 0 THEN CAST(_min_sum AS DOUBLE) / _min_n END AS avg_duration_minutes",
+        "CASE WHEN _paid_n > 0 THEN CAST(_paid_sum AS DOUBLE) / _paid_n END AS avg_paid_duration_minutes",
         "CAST(coins_transactions AS BIGINT) AS coins_transactions",
         "CAST(card_transactions AS BIGINT) AS card_transactions",
         aliased(loaded_at_sql, "loaded_at"),
@@ -215,17 +250,51 @@ def dated_staging(staged: DataFrame) -> DataFrame:
         "*", "CAST(terminal_timestamp AS DATE) AS transaction_date")
 
 
-def fact_table(staged: DataFrame, keys: list[str], loaded_at_sql: str) -> DataFrame:
-    """Daily fact over ``keys`` from staged rows with a valid time."""
-    agg = dated_staging(staged).groupBy(*keys).agg(*_aggs(FACT_AGGREGATES))
-    return finish_fact(agg, keys, loaded_at_sql)
+def facts_from(partials: DataFrame, keys: list[str], load_time: dt.datetime) -> DataFrame:
+    """A daily fact over ``keys`` rolled up from partials with a valid date."""
+    agg = partials.filter("transaction_date IS NOT NULL").groupBy(*keys).agg(*_aggs(FACT_ROLLUP))
+    return finish_fact(agg, keys, stamp_sql(load_time))
+
+
+def dim_parks(staged: DataFrame, load_time: dt.datetime) -> DataFrame:
+    """Park dimension over staging."""
+    return dim_parks_from(daily_partials(staged), load_time)
+
+
+def dim_terminals(staged: DataFrame, load_time: dt.datetime) -> DataFrame:
+    """Terminal dimension over staging."""
+    return dim_terminals_from(daily_partials(staged), load_time)
+
+
+def daily_payment_facts(staged: DataFrame) -> DataFrame:
+    """Daily payment fact over staging."""
+    return payment_facts_from(daily_partials(staged))
 
 
 def daily_park_facts(staged: DataFrame, load_time: dt.datetime) -> DataFrame:
     """Per day, park id and exact park name: revenue, counts and means."""
-    return fact_table(staged, PARK_FACT_KEYS, stamp_sql(load_time))
+    return facts_from(daily_partials(staged), PARK_FACT_KEYS, load_time)
 
 
 def daily_terminal_facts(staged: DataFrame, load_time: dt.datetime) -> DataFrame:
     """The park-fact measures per day and terminal attribute combination."""
-    return fact_table(staged, TERMINAL_FACT_KEYS, stamp_sql(load_time))
+    return facts_from(daily_partials(staged), TERMINAL_FACT_KEYS, load_time)
+
+
+def star_schema(staged: DataFrame, partials: DataFrame, load_time: dt.datetime) -> dict[str, DataFrame]:
+    """Staging, spine, dimensions and facts, all rolled up from one partial aggregate.
+
+    Pass ``partials`` already materialised (see ``kerbside.sources.storage.cut_lineage``)
+    so that building every model scans staging once.
+    """
+    spine = date_spine_from(partials)
+    return {
+        "staged_transactions": staged,
+        "date_spine": spine,
+        "dim_dates": dim_dates(spine),
+        "dim_parks": dim_parks_from(partials, load_time),
+        "dim_terminals": dim_terminals_from(partials, load_time),
+        "daily_payment_facts": payment_facts_from(partials),
+        "daily_park_facts": facts_from(partials, PARK_FACT_KEYS, load_time),
+        "daily_terminal_facts": facts_from(partials, TERMINAL_FACT_KEYS, load_time),
+    }

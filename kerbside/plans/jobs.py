@@ -19,7 +19,7 @@ from kerbside.operators import cleaning, deliveries, marts, quality
 from kerbside.schemas import BRONZE_COLUMNS
 from kerbside.sources import catalog, reports, silver as silver_io
 from kerbside.sources.bronze import csv_writer_options
-from kerbside.sources.storage import completed
+from kerbside.sources.storage import completed, cut_lineage
 
 
 class RowCountMismatch(RuntimeError):
@@ -139,19 +139,14 @@ STAR_TABLES = ["dim_dates", "dim_parks", "dim_terminals", "daily_payment_facts",
 
 
 def build_star_schema(spark: SparkSession, silver: DataFrame, load_time: dt.datetime) -> dict[str, DataFrame]:
-    """Staging, spine, dimensions and facts as DataFrames over one Silver."""
+    """Staging, spine, dimensions and facts over one Silver.
+
+    The daily partial aggregate is materialised once in the shared
+    checkpoint folder; every mart rolls up from it.
+    """
     staged = cleaning.stage_transactions(silver)
-    spine = marts.date_spine(staged)
-    return {
-        "staged_transactions": staged,
-        "date_spine": spine,
-        "dim_dates": marts.dim_dates(spine),
-        "dim_parks": marts.dim_parks(staged, load_time),
-        "dim_terminals": marts.dim_terminals(staged, load_time),
-        "daily_payment_facts": marts.daily_payment_facts(staged),
-        "daily_park_facts": marts.daily_park_facts(staged, load_time),
-        "daily_terminal_facts": marts.daily_terminal_facts(staged, load_time),
-    }
+    partials = cut_lineage(marts.daily_partials(staged))
+    return marts.star_schema(staged, partials, load_time)
 
 
 def silver_to_star_schema(spark: SparkSession, silver_path: str, root: str, load_time: dt.datetime,

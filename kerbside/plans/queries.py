@@ -29,7 +29,7 @@ from kerbside.plans import jobs
 from kerbside.sources import silver as silver_io
 from kerbside.sources import tables
 from kerbside.sources.bronze import csv_writer_options
-from kerbside.sources.storage import run_folder
+from kerbside.sources.storage import cut_lineage, run_folder
 
 # Run date the weekly queries report on when the session does not set
 # ``kerbside.as_of``: its previous week is 10 to 16 June 2024.
@@ -176,20 +176,10 @@ def daily_terminal_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def star_models(spark: SparkSession, data_dir: str, at: dt.datetime | None = None) -> dict[str, DataFrame]:
-    """Staging, spine, dimensions and facts built from one staging plan."""
+    """Staging, spine, dimensions and facts from one materialised partial aggregate."""
     staged = staged_transactions(spark, data_dir)
-    stamp = load_time(spark, at)
-    spine = marts.date_spine(staged)
-    return {
-        "staged_transactions": staged,
-        "date_spine": spine,
-        "dim_dates": marts.dim_dates(spine),
-        "dim_parks": marts.dim_parks(staged, stamp),
-        "dim_terminals": marts.dim_terminals(staged, stamp),
-        "daily_payment_facts": marts.daily_payment_facts(staged),
-        "daily_park_facts": marts.daily_park_facts(staged, stamp),
-        "daily_terminal_facts": marts.daily_terminal_facts(staged, stamp),
-    }
+    partials = cut_lineage(marts.daily_partials(staged))
+    return marts.star_schema(staged, partials, load_time(spark, at))
 
 
 # Quality.
@@ -274,9 +264,8 @@ def weekly_daily_reconciliation(spark: SparkSession, data_dir: str,
 
 def idle_park_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spine days on which a park recorded no transaction."""
-    staged = staged_transactions(spark, data_dir)
-    parks = marts.dim_parks(staged, load_time(spark))
-    return analytics.idle_park_days(staged, parks, marts.date_spine(staged))
+    m = star_models(spark, data_dir)
+    return analytics.idle_park_days(m["staged_transactions"], m["dim_parks"], m["date_spine"])
 
 
 def terminal_attribute_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
