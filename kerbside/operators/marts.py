@@ -256,35 +256,68 @@ def facts_from(partials: DataFrame, keys: list[str], load_time: dt.datetime) ->
     return finish_fact(agg, keys, stamp_sql(load_time))
 
 
+# Aggregates of the park and terminal facts taken directly over staged rows.
+FACT_AGGREGATES = [
+    "sum(amount) AS total_revenue",
+    "count(system_id) AS total_transactions",
+    "sum(total_duration_minutes) AS _min_sum",
+    "count(total_duration_minutes) AS _min_n",
+    "sum(paid_duration_minutes) AS _paid_sum",
+    "count(paid_duration_minutes) AS _paid_n",
+    "count_if(payment_method = 'Coins') AS coins_transactions",
+    "count_if(payment_method = 'Card') AS card_transactions",
+]
+
+
+def fact_table(staged: DataFrame, keys: list[str], load_time: dt.datetime) -> DataFrame:
+    """A daily fact over ``keys`` aggregated directly from staged rows with a valid time."""
+    agg = dated_staging(staged).groupBy(*keys).agg(*_aggs(FACT_AGGREGATES))
+    return finish_fact(agg, keys, stamp_sql(load_time))
+
+
 def dim_parks(staged: DataFrame, load_time: dt.datetime) -> DataFrame:
-    """Park dimension over staging."""
-    return dim_parks_from(daily_partials(staged), load_time)
+    """Distinct (park_id, park_name) pairs of staging, with the load time."""
+    return staged.select("park_id", "park_name").distinct().selectExpr(
+        "park_id", "park_name", aliased(stamp_sql(load_time), "load_timestamp"))
 
 
 def dim_terminals(staged: DataFrame, load_time: dt.datetime) -> DataFrame:
-    """Terminal dimension over staging."""
-    return dim_terminals_from(daily_partials(staged), load_time)
+    """Distinct terminal attribute combinations of staging, with the load time."""
+    return staged.select(*TERMINAL_ATTRIBUTES).distinct().selectExpr(
+        aliased(terminal_key_sql("terminal_id", "park_id"), "terminal_pk"), *TERMINAL_ATTRIBUTES,
+        aliased(stamp_sql(load_time), "load_timestamp"))
 
 
 def daily_payment_facts(staged: DataFrame) -> DataFrame:
-    """Daily payment fact over staging."""
-    return payment_facts_from(daily_partials(staged))
+    """Per day and exact payment method: count, total and mean amount, mean stay."""
+    rows = staged.filter("payment_method IS NOT NULL")
+    agg = rows.groupBy(F.expr("CAST(terminal_timestamp AS DATE) AS transaction_date"), "payment_method").agg(
+        *_aggs(["count(system_id) AS transaction_count", "sum(amount) AS total_amount",
+                "count(amount) AS _amounts", "sum(total_duration_minutes) AS _min_sum",
+                "count(total_duration_minutes) AS _min_n"]))
+    return agg.selectExpr(
+        "transaction_date", "payment_method",
+        "CAST(transaction_count AS BIGINT) AS transaction_count",
+        "CAST(total_amount AS DECIMAL(20,2)) AS total_amount",
+        aliased(f"CAST({ratio_half_up_sql('total_amount', '_amounts', 2)} AS DECIMAL(14,2))", "avg_amount"),
+        "CASE WHEN _min_n > 0 THEN CAST(_min_sum AS DOUBLE) / _min_n END AS avg_duration_minutes",
+    )
 
 
 def daily_park_facts(staged: DataFrame, load_time: dt.datetime) -> DataFrame:
     """Per day, park id and exact park name: revenue, counts and means."""
-    return facts_from(daily_partials(staged), PARK_FACT_KEYS, load_time)
+    return fact_table(staged, PARK_FACT_KEYS, load_time)
 
 
 def daily_terminal_facts(staged: DataFrame, load_time: dt.datetime) -> DataFrame:
     """The park-fact measures per day and terminal attribute combination."""
-    return facts_from(daily_partials(staged), TERMINAL_FACT_KEYS, load_time)
+    return fact_table(staged, TERMINAL_FACT_KEYS, load_time)
 
 
 def star_schema(staged: DataFrame, partials: DataFrame, load_time: dt.datetime) -> dict[str, DataFrame]:
     """Staging, spine, dimensions and facts, all rolled up from one partial aggregate.
 
-    Pass ``partials`` already materialised (see ``kerbside.sources.storage.cut_lineage``)
+    Pass ``partials`` already materialised (see ``kerbside.sources.storage.materialize``)
     so that building every model scans staging once.
     """
     spine = date_spine_from(partials)

@@ -208,58 +208,73 @@ def quality_gate(bronze: DataFrame, files: DataFrame) -> tuple[list[tuple[str, s
 
 # Declared model tests.
 
+def _test_row(model: str, column: str, test: str, failures_sql: str) -> str:
+    return f"struct('{model}' AS model, '{column}' AS column_name, '{test}' AS test, " \
+           f"CAST({failures_sql} AS BIGINT) AS failures)"
+
+
 def not_null_counts(df: DataFrame, model: str, cols: Sequence[str]) -> DataFrame:
     """not_null tests: NULL rows per column, all columns in one pass."""
-    agg = df.agg(*[F.count_if(F.col(c).isNull()).alias(f"_n{i}") for i, c in enumerate(cols)])
-    rows = F.array(*[
-        F.struct(F.lit(model).alias("model"), F.lit(c).alias("column_name"),
-                 F.lit("not_null").alias("test"), F.col(f"_n{i}").cast("long").alias("failures"))
-        for i, c in enumerate(cols)
-    ])
-    return agg.select(F.inline(rows))
+    rows = ", ".join(_test_row(model, c, "not_null", f"count_if({c} IS NULL)") for c in cols)
+    return df.agg(F.expr(f"array({rows}) AS _t")).selectExpr("inline(_t)")
 
 
 def unique_failures(df: DataFrame, model: str, col: str) -> DataFrame:
     """unique test: distinct non-NULL values occurring more than once."""
-    dup = (df.filter(F.col(col).isNotNull()).groupBy(col).count().filter(F.col("count") > 1))
-    return dup.agg(F.count(F.lit(1)).alias("failures")).select(
-        F.lit(model).alias("model"), F.lit(col).alias("column_name"),
-        F.lit("unique").alias("test"), F.col("failures").cast("long"))
+    dup = df.filter(f"{col} IS NOT NULL").groupBy(col).count().filter("count > 1")
+    return dup.agg(F.expr(f"{_test_row(model, col, 'unique', 'count(1)')} AS _t")).selectExpr("_t.*")
 
 
 def accepted_values_failures(df: DataFrame, model: str, col: str, values: Sequence[str]) -> DataFrame:
     """accepted_values test: distinct non-NULL values outside ``values``."""
-    bad = df.filter(F.col(col).isNotNull() & ~F.col(col).isin(*values)).select(col).distinct()
-    return bad.agg(F.count(F.lit(1)).alias("failures")).select(
-        F.lit(model).alias("model"), F.lit(col).alias("column_name"),
-        F.lit("accepted_values").alias("test"), F.col("failures").cast("long"))
+    allowed = ", ".join(f"'{v}'" for v in values)
+    bad = df.filter(f"{col} IS NOT NULL AND {col} NOT IN ({allowed})").select(col).distinct()
+    return bad.agg(F.expr(f"{_test_row(model, col, 'accepted_values', 'count(1)')} AS _t")).selectExpr("_t.*")
 
 
 def orphans(child: DataFrame, fk: str, parent: DataFrame, pk: str) -> DataFrame:
     """Child rows whose non-NULL key has no parent row."""
-    keys = parent.select(F.col(pk).alias("_pk")).filter(F.col("_pk").isNotNull()).distinct()
-    return child.filter(F.col(fk).isNotNull()).join(keys, F.col(fk) == F.col("_pk"), "left_anti")
+    keys = parent.selectExpr(f"{pk} AS _pk").filter("_pk IS NOT NULL").distinct()
+    return child.filter(f"{fk} IS NOT NULL").join(keys, F.col(fk) == F.col("_pk"), "left_anti")
 
 
 def relationships_failures(child: DataFrame, model: str, fk: str, parent: DataFrame, pk: str) -> DataFrame:
     """relationships test: child rows whose non-NULL key is absent from the parent."""
-    return orphans(child, fk, parent, pk).agg(F.count(F.lit(1)).alias("failures")).select(
-        F.lit(model).alias("model"), F.lit(fk).alias("column_name"),
-        F.lit("relationships").alias("test"), F.col("failures").cast("long"))
+    return orphans(child, fk, parent, pk).agg(
+        F.expr(f"{_test_row(model, fk, 'relationships', 'count(1)')} AS _t")).selectExpr("_t.*")
+
+
+def staged_not_null_from_partials(partials: DataFrame) -> DataFrame:
+    """The staging not_null tests from the daily partial aggregate, exactly.
+
+    Staging rows missing an id, a valid time or an amount are counted in the
+    partials as rows minus ids, rows without a date, and rows minus amounts.
+    """
+    model = "staged_transactions"
+    rows = ", ".join([
+        _test_row(model, "system_id", "not_null", "coalesce(sum(rows - ids), 0)"),
+        _test_row(model, "terminal_timestamp", "not_null",
+                  "coalesce(sum(CASE WHEN transaction_date IS NULL THEN rows ELSE 0 END), 0)"),
+        _test_row(model, "amount", "not_null", "coalesce(sum(rows - amounts), 0)"),
+    ])
+    return partials.agg(F.expr(f"array({rows}) AS _t")).selectExpr("inline(_t)")
 
 
-def model_checks(models: dict[str, DataFrame]) -> DataFrame:
+def model_checks(models: dict[str, DataFrame], partials: DataFrame | None = None) -> DataFrame:
     """The 22 declared tests over staging, the dimensions and the facts.
 
     ``models`` maps model names (staged_transactions, dim_parks, dim_terminals,
     dim_dates, daily_payment_facts, daily_park_facts, daily_terminal_facts) to
-    their DataFrames. Failures are reported, never raised.
+    their DataFrames. With the daily ``partials`` the staging not_null tests
+    read them instead of scanning staging. Failures are reported, never raised.
     """
     m = models
+    staged = m["staged_transactions"]
+    staged_nulls = (staged_not_null_from_partials(partials) if partials is not None else
+                    not_null_counts(staged, "staged_transactions", ["system_id", "terminal_timestamp", "amount"]))
     parts = [
-        not_null_counts(m["staged_transactions"], "staged_transactions",
-                        ["system_id", "terminal_timestamp", "amount"]),
-        unique_failures(m["staged_transactions"], "staged_transactions", "system_id"),
+        staged_nulls,
+        unique_failures(staged.select("system_id"), "staged_transactions", "system_id"),
         not_null_counts(m["dim_parks"], "dim_parks", ["park_id", "park_name"]),
         unique_failures(m["dim_parks"], "dim_parks", "park_id"),
         not_null_counts(m["dim_terminals"], "dim_terminals",
@@ -279,8 +294,7 @@ def model_checks(models: dict[str, DataFrame]) -> DataFrame:
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out.select("model", "column_name", "test", "failures",
-                      (F.col("failures") == 0).alias("passed"))
+    return out.selectExpr("model", "column_name", "test", "failures", "failures = 0 AS passed")
 
 
 # Profiles of Bronze defects.

@@ -19,7 +19,7 @@ from kerbside.operators import cleaning, deliveries, marts, quality
 from kerbside.schemas import BRONZE_COLUMNS
 from kerbside.sources import catalog, reports, silver as silver_io
 from kerbside.sources.bronze import csv_writer_options
-from kerbside.sources.storage import completed, cut_lineage
+from kerbside.sources.storage import completed, materialize
 
 
 class RowCountMismatch(RuntimeError):
@@ -145,8 +145,8 @@ def build_star_schema(spark: SparkSession, silver: DataFrame, load_time: dt.date
     checkpoint folder; every mart rolls up from it.
     """
     staged = cleaning.stage_transactions(silver)
-    partials = cut_lineage(marts.daily_partials(staged))
-    return marts.star_schema(staged, partials, load_time)
+    partials = materialize(marts.daily_partials(staged), "daily_partials")
+    return {**marts.star_schema(staged, partials, load_time), "daily_partials": partials}
 
 
 def silver_to_star_schema(spark: SparkSession, silver_path: str, root: str, load_time: dt.datetime,
@@ -162,7 +162,7 @@ def silver_to_star_schema(spark: SparkSession, silver_path: str, root: str, load
     catalog.publish_view(models["date_spine"], "date_spine")
     written = {name: catalog.publish_table(models[name], name, f"{root.rstrip('/')}/{name}")
                for name in STAR_TABLES}
-    return quality.model_checks({"staged_transactions": staged, **written})
+    return quality.model_checks({"staged_transactions": staged, **written}, partials=models["daily_partials"])
 
 
 def weekly_scheduled_run(spark: SparkSession, bronze: DataFrame, files: DataFrame, root: str,

@@ -29,7 +29,7 @@ from kerbside.plans import jobs
 from kerbside.sources import silver as silver_io
 from kerbside.sources import tables
 from kerbside.sources.bronze import csv_writer_options
-from kerbside.sources.storage import cut_lineage, run_folder
+from kerbside.sources.storage import materialize, run_folder
 
 # Run date the weekly queries report on when the session does not set
 # ``kerbside.as_of``: its previous week is 10 to 16 June 2024.
@@ -176,10 +176,13 @@ def daily_terminal_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def star_models(spark: SparkSession, data_dir: str, at: dt.datetime | None = None) -> dict[str, DataFrame]:
-    """Staging, spine, dimensions and facts from one materialised partial aggregate."""
+    """Staging, spine, dimensions and facts from one materialised partial aggregate.
+
+    The partial aggregate is returned too, under ``daily_partials``.
+    """
     staged = staged_transactions(spark, data_dir)
-    partials = cut_lineage(marts.daily_partials(staged))
-    return marts.star_schema(staged, partials, load_time(spark, at))
+    partials = materialize(marts.daily_partials(staged), "daily_partials")
+    return {**marts.star_schema(staged, partials, load_time(spark, at)), "daily_partials": partials}
 
 
 # Quality.
@@ -205,7 +208,8 @@ def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 22 declared tests over staging, dimensions and facts."""
-    return quality.model_checks(star_models(spark, data_dir))
+    m = star_models(spark, data_dir)
+    return quality.model_checks(m, partials=m["daily_partials"])
 
 
 def null_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -52,3 +52,15 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 def completed(spark: SparkSession, folder: str) -> bool:
     """Whether a Spark write into ``folder`` committed (its ``_SUCCESS`` marker exists)."""
     return path_exists(spark, f"{folder.rstrip('/')}/_SUCCESS")
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as a Parquet table in a fresh shared folder and read it back.
+
+    Cuts the lineage: later plans read the written files instead of
+    recomputing ``df``, and survive the loss of any executor.
+    """
+    spark = df.sparkSession
+    folder = run_folder(spark, name)
+    df.write.mode("overwrite").parquet(folder)
+    return spark.read.parquet(folder)
