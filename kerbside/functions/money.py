@@ -32,8 +32,8 @@ def ratio_half_up_sql(total: str, divisor: str, places: int) -> str:
     """SQL: total / divisor rounded half up to ``places`` decimals, exactly.
 
     ``total`` is an exact decimal or integer sum; ``divisor`` a count or an
-    exact decimal. Gives ``decimal(38, places)``; NULL when either is NULL or
-    the divisor is 0. |x| / |d| rounded half up is floor((2|x| + |d|) / 2|d|),
+    exact decimal; both with at most six decimals (the amount scale). Gives
+    ``decimal(38, places)``; NULL when either is NULL or the divisor is 0. |x| / |d| rounded half up is floor((2|x| + |d|) / 2|d|),
     and ``div`` is exact on decimals.
     """
     t = f"CAST({total} AS {WIDE})"
