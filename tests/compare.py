@@ -65,3 +65,8 @@ def assert_same(df, data_dir: str, sql: str, ordered: bool = False, drop=()):
     assert len(got) == len(want), f"{len(got)} rows, expected {len(want)}"
     for g, w in zip(got, want):
         assert g == w, f"\n got  {g}\n want {w}"
+
+
+def sort_rows(rows):
+    """Rows as tuples in a stable order, NULLs allowed."""
+    return sorted((tuple(r) for r in rows), key=_key)
