@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from kerbside.functions import day_of_sql, exact_amount, parse_day_first, week_start_sql
 from kerbside.operators.quality import row_rule_names
 from kerbside.schemas import BRONZE_HEADER
+from kerbside.sources.storage import broadcast_if_small
 
 # Folder label of a reported week: Monday and Sunday as DDMMYYYY.
 FOLDER_PATTERN = "^week_([0-9]{8})_([0-9]{8})/$"
@@ -131,10 +132,10 @@ def with_delivery(bronze: DataFrame, files: DataFrame, how: str = "left") -> Dat
     """Bronze rows with their file's landing time, joined on the file name.
 
     A row whose file is missing from the manifest keeps a NULL landing time
-    (``how="left"``). The manifest has one row per file; Spark broadcasts it
-    when small and falls back to a sort-merge join when it is not.
+    (``how="left"``). The manifest has one row per file: it is broadcast while
+    its counted size allows, so a file holding many rows causes no skew.
     """
-    f = files.select(F.col("file_name").alias("source_file"), "delivered_at")
+    f = broadcast_if_small(files.select(F.col("file_name").alias("source_file"), "delivered_at"))
     return bronze.join(f, "source_file", how)
 
 

@@ -19,7 +19,7 @@ from kerbside.operators import cleaning, deliveries, marts, quality
 from kerbside.schemas import BRONZE_COLUMNS
 from kerbside.sources import catalog, reports, silver as silver_io
 from kerbside.sources.bronze import csv_writer_options
-from kerbside.sources.storage import completed, materialize
+from kerbside.sources.storage import broadcast_if_small, completed, materialize
 
 
 class RowCountMismatch(RuntimeError):
@@ -57,7 +57,7 @@ def tag_row_rules(bronze: DataFrame, files: DataFrame) -> DataFrame:
     """
     checked = deliveries.header_validation(files).select(
         F.col("file_name").alias("source_file"), F.col("accepted").alias("_accepted"))
-    rows = bronze.join(checked, "source_file", "left")
+    rows = bronze.join(broadcast_if_small(checked), "source_file", "left")
     flags = F.array(
         F.when(~F.coalesce(F.col("_accepted"), F.lit(False)), F.lit("bad_header")),
         F.when(quality.negative_condition(quality.NON_NEGATIVE_COLUMNS), F.lit("negative_value")),
@@ -232,7 +232,8 @@ def refresh_terminal_fact_table(spark: SparkSession, bronze: DataFrame, files: D
     """
     applied = spark.read.parquet(applied_path)
     new_files = files.select("file_name").distinct().join(applied, "file_name", "left_anti")
-    new_rows = bronze.join(new_files.withColumnRenamed("file_name", "source_file"), "source_file", "left_semi")
+    new_rows = bronze.join(broadcast_if_small(new_files.withColumnRenamed("file_name", "source_file")),
+                           "source_file", "left_semi")
     touched = (marts.dated_staging(cleaning.stage_transactions(cleaning.to_silver(new_rows)))
                .select("transaction_date").distinct())
     # One row per calendar day: bounded by the time span, safe to broadcast.

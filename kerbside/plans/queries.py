@@ -29,7 +29,7 @@ from kerbside.plans import jobs
 from kerbside.sources import silver as silver_io
 from kerbside.sources import tables
 from kerbside.sources.bronze import csv_writer_options
-from kerbside.sources.storage import materialize, run_folder
+from kerbside.sources.storage import broadcast_if_small, materialize, run_folder
 
 # Run date the weekly queries report on when the session does not set
 # ``kerbside.as_of``: its previous week is 10 to 16 June 2024.
@@ -465,7 +465,8 @@ def incremental_fact_refresh(spark: SparkSession, data_dir: str,
     txns = tables.meter_txns(spark, data_dir)
     files = tables.meter_files(spark, data_dir)
     early = files.filter(F.col("delivered_at") < F.lit(cut))
-    early_rows = txns.join(early.select(F.col("file_name").alias("source_file")), "source_file", "left_semi")
+    early_rows = txns.join(broadcast_if_small(early.select(F.col("file_name").alias("source_file"))),
+                           "source_file", "left_semi")
     table, applied = f"{base}/daily_terminal_facts", f"{base}/applied_files"
     jobs.build_terminal_fact_table(spark, early_rows, early, table, applied,
                                    load_time(spark) - dt.timedelta(days=1))

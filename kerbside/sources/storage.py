@@ -64,3 +64,23 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     folder = run_folder(spark, name)
     df.write.mode("overwrite").parquet(folder)
     return spark.read.parquet(folder)
+
+
+# Most rows a side may hold to be broadcast; the session may set kerbside.broadcast.maxRows.
+BROADCAST_MAX_ROWS = 2_000_000
+BROADCAST_CONF = "kerbside.broadcast.maxRows"
+
+
+def broadcast_if_small(df: DataFrame) -> DataFrame:
+    """``df`` marked for broadcast when its row count is within the bound.
+
+    The count is taken, not guessed, so a join against a table that grows
+    with the data (such as the file manifest) broadcasts only while that is
+    safe; beyond the bound the join stays a shuffle join, where adaptive
+    execution splits skewed partitions (a file holding a large share of the
+    rows, for instance).
+    """
+    from pyspark.sql import functions as F
+
+    limit = int(df.sparkSession.conf.get(BROADCAST_CONF, None) or BROADCAST_MAX_ROWS)
+    return F.broadcast(df) if df.count() <= limit else df
