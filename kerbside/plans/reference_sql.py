@@ -468,6 +468,36 @@ MODEL_CHECKS_SQL = _with(
   UNION ALL SELECT 'daily_terminal_facts', 'transaction_date', 'not_null', count(CASE WHEN transaction_date IS NULL THEN 1 END) FROM terminal_facts
   UNION ALL SELECT 'daily_terminal_facts', 'terminal_id', 'not_null', count(CASE WHEN terminal_id IS NULL THEN 1 END) FROM terminal_facts)"""
 
+_SILVER_TEXT = ["payment_mean", "origin", "server_time", "terminal_date", "total_duration", "paid_duration",
+                "zone_desc", "circuit_desc", "park", "terminal_description", "address", "type", "end_date",
+                "currency", "banking_id", "product_name", "user_name"]
+_SILVER_ORDER = ["payment_mean", "origin", "server_time", "terminal_date", "terminal_code", "amount",
+                 "total_duration", "paid_duration", "total_duration_in_mins", "paid_duration_in_mins", "system_id",
+                 "printed_id", "zone_desc", "circuit_desc", "park_code", "park", "terminal_description", "address",
+                 "type", "user_type", "end_date", "free_duration", "currency", "banking_id", "product_name",
+                 "user_name"]
+
+SILVER_ROUNDTRIP_SQL = _with(SILVER_CTE) + "SELECT " + ", ".join(
+    f"nullif({c}, '') AS {c}" if c in _SILVER_TEXT else c for c in _SILVER_ORDER) + " FROM silver"
+
+DISPLAY_EXPORT_SQL = _with(SILVER_CTE) + "SELECT " + ", ".join(
+    f"CAST(NULL AS VARCHAR) AS {c}" if c in ("type", "product_name", "user_name") else c
+    for c in _SILVER_ORDER) + " FROM silver"
+
+_ACCEPTED_FILES = f"""accepted AS (
+  SELECT file_name FROM meter_files
+  WHERE len(list_filter({_STD_HEADER}, lambda x: NOT list_contains(header, x))) = 0)"""
+
+SILVER_WITH_QUARANTINE_SQL = _with(
+    _ACCEPTED_FILES,
+    SILVER_CTE.replace("FROM meter_txns)", f"""FROM meter_txns
+  WHERE source_file IN (SELECT file_name FROM accepted) AND NOT {_NEGATIVE} AND NOT {_PAID_OVER})""")
+) + "SELECT * FROM silver"
+
+SILVER_TO_WEEKLY_REPORT_SQL = WEEKLY_SUMMARY_SQL
+
+SILVER_TO_STAR_SCHEMA_SQL = MODEL_CHECKS_SQL
+
 # Query name -> reference SQL. Queries stamped with a load time are compared
 # without that column (see ``STAMP_COLUMNS``).
 REFERENCE_SQL = {
@@ -518,6 +548,11 @@ REFERENCE_SQL = {
     "file_load_report": FILE_LOAD_REPORT_SQL,
     "silver_merge_resent": SILVER_MERGE_RESENT_SQL,
     "correction_impact": CORRECTION_IMPACT_SQL,
+    "silver_roundtrip": SILVER_ROUNDTRIP_SQL,
+    "display_export": DISPLAY_EXPORT_SQL,
+    "silver_with_quarantine": SILVER_WITH_QUARANTINE_SQL,
+    "silver_to_weekly_report": SILVER_TO_WEEKLY_REPORT_SQL,
+    "silver_to_star_schema": SILVER_TO_STAR_SCHEMA_SQL,
 }
 
 # Columns that carry the run's load time and so differ between runs.

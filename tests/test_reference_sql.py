@@ -8,10 +8,10 @@ from kerbside.plans import queries as q
 from kerbside.plans.reference_sql import REFERENCE_SQL, STAMP_COLUMNS
 from tests.compare import assert_same
 
-ORDERED = {"weekly_summary", "shifted_week_summary", "latest_report"}
+ORDERED = {"weekly_summary", "shifted_week_summary", "latest_report", "silver_to_weekly_report"}
 
 QUERIES = {
-    "weekly_backfill": q.weekly_backfill_rows,
+    "weekly_backfill": q.weekly_backfill,
 }
 
 
