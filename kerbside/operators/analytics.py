@@ -15,6 +15,7 @@ from kerbside.functions import (
     day_of_sql,
     day_type,
     iso_weekday,
+    parse_day_first_sql,
     ratio_half_up_sql,
     stable_code_sql,
     town_of_sql,
@@ -236,3 +237,38 @@ def approx_paid_minutes_quantiles(silver: DataFrame, accuracy: int = 10000) -> D
         F.percentile_approx("paid_duration_in_mins", 0.5, accuracy).cast("long").alias("p50"),
         F.percentile_approx("paid_duration_in_mins", 0.9, accuracy).cast("long").alias("p90"),
     )
+
+
+def park_code_collisions(bronze: DataFrame) -> DataFrame:
+    """Towns whose stable park code is shared with another town.
+
+    Two towns with one code would merge in every report keyed by code; this
+    lists each such town with how many towns share its code and its rows.
+    """
+    town = town_of_sql("park_name")
+    towns = (bronze.filter("park_name IS NOT NULL")
+             .selectExpr(f"{town} AS town")
+             .groupBy("town").agg(F.count(F.lit(1)).cast("long").alias("rows"))
+             .selectExpr(f"{stable_code_sql('town')} AS code", "town", "rows"))
+    per_code = towns.groupBy("code").agg(F.count(F.lit(1)).cast("long").alias("towns_sharing"))
+    return towns.join(per_code.filter("towns_sharing > 1"), "code").select(
+        "code", "town", "towns_sharing", "rows")
+
+
+def card_id_reuse(bronze: DataFrame) -> DataFrame:
+    """Card-network ids seen on more than one transaction id.
+
+    A card id identifies one card payment; seeing it under several
+    transaction ids points at export or card-network faults. Empty and NULL
+    ids are ignored. The distinct count is pre-aggregated per task, so a hot
+    id does not gather its rows in one task.
+    """
+    meter_ts = parse_day_first_sql("meter_date")
+    rows = bronze.filter("card_trans_id IS NOT NULL AND card_trans_id <> '' AND system_id IS NOT NULL")
+    g = rows.groupBy("card_trans_id").agg(
+        F.count_distinct("system_id").cast("long").alias("transactions"),
+        F.count(F.lit(1)).cast("long").alias("rows"),
+        F.expr(f"min({meter_ts}) AS first_meter_ts"),
+        F.expr(f"max({meter_ts}) AS last_meter_ts"),
+    )
+    return g.filter("transactions > 1")

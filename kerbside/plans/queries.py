@@ -287,6 +287,16 @@ def park_code_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.park_code_mismatches(tables.meter_txns(spark, data_dir))
 
 
+def park_code_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Towns sharing their stable park code with another town."""
+    return analytics.park_code_collisions(tables.meter_txns(spark, data_dir))
+
+
+def card_id_reuse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Card-network ids seen on more than one transaction id."""
+    return analytics.card_id_reuse(tables.meter_txns(spark, data_dir))
+
+
 def zone_circuit_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily revenue and activity per zone colour and circuit."""
     return analytics.zone_circuit_daily_revenue(daily_terminal_facts(spark, data_dir))

@@ -498,6 +498,20 @@ SILVER_TO_WEEKLY_REPORT_SQL = WEEKLY_SUMMARY_SQL
 
 SILVER_TO_STAR_SCHEMA_SQL = MODEL_CHECKS_SQL
 
+PARK_CODE_COLLISIONS_SQL = """WITH towns AS (
+  SELECT town, count(*) AS rows,
+    CAST(CAST(('0x' || substr(md5(town), 1, 4)) AS INTEGER) % 9000 + 1000 AS INTEGER) AS code
+  FROM (SELECT CASE WHEN starts_with(park_name, 'IRL_') THEN substr(park_name, 5) ELSE park_name END AS town
+        FROM meter_txns WHERE park_name IS NOT NULL)
+  GROUP BY town)
+SELECT code, town, count(*) OVER (PARTITION BY code) AS towns_sharing, rows FROM towns
+QUALIFY count(*) OVER (PARTITION BY code) > 1"""
+
+CARD_ID_REUSE_SQL = f"""SELECT card_trans_id, count(DISTINCT system_id) AS transactions, count(*) AS rows,
+  min({_ts('meter_date')}) AS first_meter_ts, max({_ts('meter_date')}) AS last_meter_ts
+FROM meter_txns WHERE card_trans_id IS NOT NULL AND card_trans_id <> '' AND system_id IS NOT NULL
+GROUP BY card_trans_id HAVING count(DISTINCT system_id) > 1"""
+
 # Query name -> reference SQL. Queries stamped with a load time are compared
 # without that column (see ``STAMP_COLUMNS``).
 REFERENCE_SQL = {
@@ -548,6 +562,8 @@ REFERENCE_SQL = {
     "file_load_report": FILE_LOAD_REPORT_SQL,
     "silver_merge_resent": SILVER_MERGE_RESENT_SQL,
     "correction_impact": CORRECTION_IMPACT_SQL,
+    "park_code_collisions": PARK_CODE_COLLISIONS_SQL,
+    "card_id_reuse": CARD_ID_REUSE_SQL,
     "silver_roundtrip": SILVER_ROUNDTRIP_SQL,
     "display_export": DISPLAY_EXPORT_SQL,
     "silver_with_quarantine": SILVER_WITH_QUARANTINE_SQL,
