@@ -86,22 +86,28 @@ def weekly_daily_reconciliation(weekly: DataFrame, park_facts: DataFrame,
                     "daily_transactions", gap.alias("revenue_gap"))
 
 
-def idle_park_days(staged: DataFrame, parks: DataFrame, spine: DataFrame) -> DataFrame:
+def idle_park_days(active: DataFrame, parks: DataFrame, spine: DataFrame) -> DataFrame:
     """(park, day) pairs of the spine on which the park recorded no transaction.
 
-    Each park expands over the spine's range through scalar subqueries, so no
-    cross join is planned and nothing passes through the driver.
+    ``active`` holds (park_id, date_day) pairs with transactions, such as the
+    park-days of the daily partial aggregate. Each park expands over the
+    spine's range through scalar subqueries, so no cross join is planned and
+    nothing passes through the driver.
     """
     first = spine.agg(F.min("date_day")).scalar()
     last = spine.agg(F.max("date_day")).scalar()
     ids = parks.select("park_id").filter(F.col("park_id").isNotNull()).distinct()
     grid = ids.select("park_id", F.explode(F.sequence(first, last)).alias("date_day"))
-    active = (staged.filter(F.col("terminal_timestamp").isNotNull())
-              .select("park_id", F.to_date("terminal_timestamp").alias("date_day")).distinct())
-    idle = grid.join(active, ["park_id", "date_day"], "left_anti")
+    idle = grid.join(active.select("park_id", "date_day").distinct(), ["park_id", "date_day"], "left_anti")
     return idle.select("park_id", "date_day", day_type("date_day").alias("day_type"))
 
 
+def active_park_days(staged: DataFrame) -> DataFrame:
+    """(park_id, date_day) pairs with at least one staged transaction."""
+    return staged.filter("terminal_timestamp IS NOT NULL").selectExpr(
+        "park_id", "CAST(terminal_timestamp AS DATE) AS date_day").distinct()
+
+
 def terminal_attribute_conflicts(terminals: DataFrame) -> DataFrame:
     """Terminal keys with more than one dimension row, and what varies."""
     g = terminals.groupBy("terminal_pk").agg(

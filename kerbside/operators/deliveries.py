@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kerbside.functions import day_of_sql, exact_amount, parse_day_first, week_start_sql
+from kerbside.functions import day_of_sql, exact_amount, exact_amount_sql, parse_day_first, week_start_sql
 from kerbside.operators.quality import row_rule_names
 from kerbside.schemas import BRONZE_HEADER
 from kerbside.sources.storage import broadcast_if_small
@@ -140,22 +140,31 @@ def with_delivery(bronze: DataFrame, files: DataFrame, how: str = "left") -> Dat
 
 
 def late_arrivals(bronze: DataFrame, files: DataFrame) -> DataFrame:
-    """Rows landing at or after the Monday 08:00 run after their week, per week and park."""
-    rows = with_delivery(bronze, files, "inner")
-    rows = rows.selectExpr("*", f"{week_start_sql(day_of_sql('meter_date'))} AS week_start").filter(
-        "week_start IS NOT NULL")
-    deadline = F.to_timestamp_ntz(F.date_add("week_start", 7)) + F.expr("INTERVAL 8 HOURS")
-    late = rows.select("*", deadline.alias("_deadline")).filter(F.col("delivered_at") >= F.col("_deadline"))
-    delay = F.floor(
-        (F.unix_micros(F.col("delivered_at").cast("timestamp"))
-         - F.unix_micros(F.col("_deadline").cast("timestamp"))) / F.lit(86_400_000_000))
+    """Rows landing at or after the Monday 08:00 run after their week, per week and park.
+
+    Rows are first reduced to one partial row per (file, week, park), so only
+    those partials meet the file manifest; lateness depends only on the
+    file's landing time and the week.
+    """
+    week = week_start_sql(day_of_sql("meter_date"))
+    partial = (bronze.selectExpr("source_file", "park_code", "amount", f"{week} AS week_start")
+               .groupBy("source_file", "week_start", "park_code")
+               .agg(F.expr("count(1) AS rows"), F.expr(f"sum({exact_amount_sql('amount')}) AS amount")))
+    f = broadcast_if_small(files.select(F.col("file_name").alias("source_file"), "delivered_at"))
+    deadline = "to_timestamp_ntz(date_add(week_start, 7)) + INTERVAL 8 HOURS"
+    late = (partial.join(f, "source_file")
+            .selectExpr("*", f"{deadline} AS _deadline")
+            .filter("week_start IS NOT NULL AND delivered_at >= _deadline"))
+    delay = ("floor((unix_micros(CAST(delivered_at AS TIMESTAMP)) - unix_micros(CAST(_deadline AS TIMESTAMP)))"
+             " / 86400000000)")
     agg = late.groupBy("week_start", "park_code").agg(
-        F.count(F.lit(1)).cast("long").alias("late_rows"),
-        F.sum(exact_amount("amount")).alias("_amount"),
-        F.max(delay).cast("int").alias("max_delay_days"),
+        F.expr("sum(rows) AS late_rows"),
+        F.expr("sum(amount) AS _amount"),
+        F.expr(f"max({delay}) AS max_delay_days"),
     )
-    return agg.select("week_start", "park_code", "late_rows",
-                      F.round("_amount", 2).cast("double").alias("late_amount"), "max_delay_days")
+    return agg.selectExpr("week_start", "park_code", "CAST(late_rows AS BIGINT) AS late_rows",
+                          "CAST(round(_amount, 2) AS DOUBLE) AS late_amount",
+                          "CAST(max_delay_days AS INT) AS max_delay_days")
 
 
 def file_load_report(bronze: DataFrame, files: DataFrame) -> DataFrame:

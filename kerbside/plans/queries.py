@@ -269,7 +269,9 @@ def weekly_daily_reconciliation(spark: SparkSession, data_dir: str,
 def idle_park_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spine days on which a park recorded no transaction."""
     m = star_models(spark, data_dir)
-    return analytics.idle_park_days(m["staged_transactions"], m["dim_parks"], m["date_spine"])
+    active = m["daily_partials"].filter("transaction_date IS NOT NULL").selectExpr(
+        "park_id", "transaction_date AS date_day")
+    return analytics.idle_park_days(active, m["dim_parks"], m["date_spine"])
 
 
 def terminal_attribute_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:

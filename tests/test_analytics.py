@@ -54,7 +54,7 @@ def test_fact_reconciliation_matches(spark):
 def test_idle_days_and_top_terminals(spark):
     staged, park, terminal = _facts(spark)
     parks = marts.dim_parks(staged, LOAD)
-    idle = analytics.idle_park_days(staged, parks, marts.date_spine(staged)).collect()
+    idle = analytics.idle_park_days(analytics.active_park_days(staged), parks, marts.date_spine(staged)).collect()
     assert len(idle) == 8 * 2 - 3
     top = analytics.top_terminals_weekly(terminal).orderBy("week_start", "park_id", "rank").collect()
     assert [(r["park_id"], r["rank"], r["terminal_id"], r["revenue"]) for r in top] == [
