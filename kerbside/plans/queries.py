@@ -381,9 +381,15 @@ def file_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merged_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bronze rows with re-sent transactions resolved to their latest delivery."""
-    rows = deliveries.with_delivery(tables.meter_txns(spark, data_dir), tables.meter_files(spark, data_dir))
-    return deliveries.latest_versions(rows)
+    """Bronze rows with re-sent transactions resolved to their latest delivery.
+
+    Only rows with a transaction id meet the file manifest; rows without one
+    are all kept as they are.
+    """
+    txns = tables.meter_txns(spark, data_dir)
+    keyed = deliveries.with_delivery(txns.filter("system_id IS NOT NULL"), tables.meter_files(spark, data_dir))
+    latest = deliveries.latest_versions(keyed).drop("delivered_at")
+    return latest.unionByName(txns.filter("system_id IS NULL"))
 
 
 def silver_merge_resent(spark: SparkSession, data_dir: str) -> DataFrame:
