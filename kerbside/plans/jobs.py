@@ -29,7 +29,7 @@ class RowCountMismatch(RuntimeError):
 # Bronze to Silver.
 
 def bronze_to_silver(spark: SparkSession, bronze: DataFrame, files: DataFrame, silver_path: str,
-                     fmt: str = "parquet") -> DataFrame:
+                     fmt: str = "parquet", by_week: bool = False) -> DataFrame:
     """Gate, then replace Silver at ``silver_path``; returns Silver read back.
 
     Every gate rule is evaluated before the write; when one fails the job
@@ -37,7 +37,7 @@ def bronze_to_silver(spark: SparkSession, bronze: DataFrame, files: DataFrame, s
     row per input row, which is verified after the write.
     """
     _, rows = quality.quality_gate(bronze, files)
-    silver_io.write_silver(cleaning.to_silver(bronze), silver_path, fmt)
+    silver_io.write_silver(cleaning.to_silver(bronze), silver_path, fmt, by_week=by_week)
     out = silver_io.read_silver(spark, silver_path, fmt)
     written = out.count()
     if written != rows:
@@ -169,17 +169,18 @@ def weekly_scheduled_run(spark: SparkSession, bronze: DataFrame, files: DataFram
                          as_of: dt.date, load_time: dt.datetime) -> DataFrame:
     """The Monday run: Silver with its gate, weekly report and pointer, star schema, read-back.
 
-    Outputs live under ``root``. A stage whose output already committed is
+    Silver is written partitioned by meter week, so the report reads only
+    the reported week. Outputs live under ``root``. A stage whose output already committed is
     not redone, so a rerun after a stop resumes where it stopped and leaves
     the same outputs.
     """
     base = root.rstrip("/")
     silver_path = f"{base}/silver"
     if not completed(spark, silver_path):
-        bronze_to_silver(spark, bronze, files, silver_path)
-    silver = silver_io.read_silver(spark, silver_path)
-    reports_root = f"{base}/reports"
+        bronze_to_silver(spark, bronze, files, silver_path, by_week=True)
     monday, _ = report_week(as_of)
+    silver = silver_io.read_silver_weeks(spark, silver_path, [monday])
+    reports_root = f"{base}/reports"
     folder = reports.week_folder(reports_root, reports.folder_name_for(monday))
     pointer = f"{reports_root}/{reports.POINTER_NAME}"
     if not (completed(spark, folder) and completed(spark, pointer)

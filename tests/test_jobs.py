@@ -156,3 +156,17 @@ def test_incremental_refresh_equals_full_build(spark, scratch):
     assert stamps[dt.date(2024, 1, 8)] == later and stamps[dt.date(2024, 1, 14)] == LOAD
     again = jobs.refresh_terminal_fact_table(spark, everything, files, table, applied, later + dt.timedelta(days=1))
     assert sort_rows(again.collect()) == sort_rows(out.collect())
+
+
+def test_week_partitioned_silver_prunes(spark, scratch):
+    from kerbside.sources import silver as silver_io
+
+    path = os.path.join(scratch, "silver")
+    jobs.bronze_to_silver(spark, fixtures.bronze(spark), fixtures.manifest(spark), path, by_week=True)
+    assert silver_io.read_silver(spark, path).count() == 6
+    week = silver_io.read_silver_weeks(spark, path, [dt.date(2024, 1, 8)])
+    assert sorted(r["system_id"] for r in week.collect() if r["system_id"]) == [1, 2, 3, 6]
+    plan = week._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(meter_week" in plan
+    assert sort_rows(marts.weekly_summary(week, "2024-01-15").collect()) == sort_rows(
+        marts.weekly_summary(cleaning.to_silver(fixtures.bronze(spark)), "2024-01-15").collect())
