@@ -7,6 +7,7 @@ plain form returns a Column.
 
 from kerbside.functions.calendar import (
     calendar_parts,
+    day_sequence_sql,
     day_type,
     day_type_sql,
     folder_name_for,
@@ -40,7 +41,7 @@ from kerbside.functions.sqltext import aliased, literal, quote
 from kerbside.functions.times import day_of_sql, parse_day_first, parse_day_first_sql, to_day
 
 __all__ = [
-    "aliased", "calendar_parts", "cents_sql", "day_of_sql", "day_type", "day_type_sql",
+    "aliased", "calendar_parts", "cents_sql", "day_of_sql", "day_sequence_sql", "day_type", "day_type_sql",
     "duration_label", "duration_label_sql", "exact_amount", "exact_amount_sql",
     "folder_name_for", "iso_weekday", "iso_weekday_sql", "literal", "normalize_category",
     "normalize_category_sql", "parse_day_first", "parse_day_first_sql", "previous_week_start",

@@ -35,6 +35,11 @@ def week_label_sql(monday: str) -> str:
             f"date_format(date_add({monday}, 6), 'ddMMyyyy'), '/')")
 
 
+def day_sequence_sql(start: str, end: str) -> str:
+    """SQL: every date from ``start`` to ``end`` inclusive, as an array."""
+    return f"sequence({start}, {end}, INTERVAL 1 DAY)"
+
+
 def calendar_parts(day: str) -> dict[str, Column]:
     """Year, month, day of month and quarter of a date, as int columns."""
     return {

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from kerbside.functions import (
     aliased,
     day_of_sql,
+    day_sequence_sql,
     day_type_sql,
     exact_amount_sql,
     iso_weekday_sql,
@@ -114,7 +115,7 @@ def date_spine(staged: DataFrame) -> DataFrame:
     bounds = staged.agg(F.expr("min(CAST(terminal_timestamp AS DATE)) AS first"),
                         F.expr("max(CAST(terminal_timestamp AS DATE)) AS last"))
     return bounds.filter("first IS NOT NULL").selectExpr(
-        "explode(sequence(first, last, INTERVAL 1 DAY)) AS date_day")
+        f"explode({day_sequence_sql('first', 'last')}) AS date_day")
 
 
 def dim_dates(spine: DataFrame) -> DataFrame:
@@ -188,7 +189,7 @@ def date_spine_from(partials: DataFrame) -> DataFrame:
     """Every day from the first to the last transaction day, gaps included."""
     bounds = partials.agg(F.expr("min(transaction_date) AS first"), F.expr("max(transaction_date) AS last"))
     return bounds.filter("first IS NOT NULL").selectExpr(
-        "explode(sequence(first, last, INTERVAL 1 DAY)) AS date_day")
+        f"explode({day_sequence_sql('first', 'last')}) AS date_day")
 
 
 def payment_facts_from(partials: DataFrame) -> DataFrame:

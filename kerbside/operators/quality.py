@@ -91,6 +91,11 @@ def lacks_names(header: Column | str, required: Sequence[str]) -> Column:
     return F.size(F.array_except(F.array(*[F.lit(n) for n in required]), h)) > 0
 
 
+def exists(df: DataFrame, condition: str | Column) -> bool:
+    """Whether any row meets ``condition``; stops at the first match."""
+    return not df.filter(condition).isEmpty()
+
+
 def rule_table(df: DataFrame, table_name: str, rules: Sequence[tuple[str, Column]]) -> DataFrame:
     """Evaluate aggregate rules in one pass; one result row per rule, in order."""
     agg = df.agg(*[expr.alias(f"_r{i}") for i, (_, expr) in enumerate(rules)])

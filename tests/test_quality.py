@@ -153,3 +153,19 @@ def test_null_counts_cover_every_column(spark):
     got = {r["column_name"]: (r["null_rows"], r["total_rows"]) for r in quality.null_counts(fixtures.bronze(spark)).collect()}
     assert len(got) == 22
     assert got["system_id"] == (1, 6) and got["meter_code"] == (1, 6) and got["card_trans_id"] == (0, 6)
+
+
+def test_exists_probe(spark):
+    b = fixtures.bronze(spark)
+    assert quality.exists(b, "payment_mean = 'App'")
+    assert not quality.exists(b, "amount < 0")
+
+
+def test_spine_has_no_gaps_and_covers_every_transaction_day(spark, odd_dir):
+    from kerbside.plans import queries as q
+
+    days = [r["date_day"] for r in q.date_spine(spark, odd_dir).orderBy("date_day").collect()]
+    assert all((b - a).days == 1 for a, b in zip(days, days[1:]))
+    staged = q.staged_transactions(spark, odd_dir)
+    tx_days = {r[0] for r in staged.selectExpr("CAST(terminal_timestamp AS DATE)").distinct().collect() if r[0]}
+    assert min(tx_days) == days[0] and max(tx_days) == days[-1] and tx_days <= set(days)
