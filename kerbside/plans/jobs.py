@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from kerbside.functions import report_week
 from kerbside.operators import cleaning, deliveries, marts, quality
-from kerbside.schemas import BRONZE_COLUMNS
 from kerbside.sources import catalog, reports, silver as silver_io
 from kerbside.sources.bronze import csv_writer_options
 from kerbside.sources.storage import broadcast_if_small, completed, materialize
@@ -243,8 +242,3 @@ def refresh_terminal_fact_table(spark: SparkSession, bronze: DataFrame, files: D
     _write_days(recomputed, table_path)
     new_files.write.mode("append").parquet(applied_path)
     return read_terminal_fact_table(spark, table_path)
-
-
-def silver_columns_with_source(bronze: DataFrame) -> DataFrame:
-    """Silver plus the ``source_file`` each row came from."""
-    return cleaning.to_silver(bronze.select(*BRONZE_COLUMNS, "source_file"), keep=["source_file"])

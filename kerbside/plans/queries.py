@@ -128,11 +128,6 @@ def shifted_week_summary(spark: SparkSession, data_dir: str,
     return marts.shifted_week_summary(silver_transactions(spark, data_dir), as_of_date(spark, as_of))
 
 
-def weekly_backfill_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The weekly summary of every week of history, per week and park name."""
-    return marts.weekly_backfill(silver_transactions(spark, data_dir))
-
-
 # Star schema.
 
 def staged_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
