@@ -25,7 +25,8 @@ from kerbside.sources.bronze import csv_writer_options
 def _query_names() -> list[str]:
     return sorted(name for name, fn in inspect.getmembers(queries, inspect.isfunction)
                   if fn.__module__ == queries.__name__ and not name.startswith("_")
-                  and list(inspect.signature(fn).parameters)[:2] == ["spark", "data_dir"])
+                  and list(inspect.signature(fn).parameters)[:2] == ["spark", "data_dir"]
+                  and inspect.signature(fn).return_annotation in ("DataFrame", "pyspark.sql.DataFrame"))
 
 
 def _parser() -> argparse.ArgumentParser:
