@@ -112,3 +112,14 @@ def test_report_week_and_labels(spark):
     r = df.select(week_start("d").alias("w"), iso_weekday("d").alias("i")).first()
     assert (r["w"], r["i"]) == (dt.date(2024, 1, 8), 7)
     assert df.select(week_label("d")).first()[0] == "week_14012024_20012024/"
+
+
+def test_report_week_every_day_of_2024(spark):
+    days = [dt.date(2024, 1, 1) + dt.timedelta(days=i) for i in range(366)]
+    df = spark.createDataFrame([(d,) for d in days], "d date")
+    from kerbside.functions import previous_week_start
+
+    got = [r[0] for r in df.select(previous_week_start("d")).collect()]
+    for d, monday in zip(days, got):
+        assert report_week(d)[0] == monday
+        assert monday.weekday() == 0 and 7 <= (d - monday).days <= 13

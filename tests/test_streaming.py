@@ -82,3 +82,33 @@ def test_streaming_park_facts_equal_batch(spark, scratch):
     assert sort_rows(got.drop("loaded_at").collect()) == sort_rows(batch.drop("loaded_at").collect())
     assert got.columns == batch.columns
     assert set(BRONZE_COLUMNS) <= set(txns.columns)
+
+
+def _forget_last_commit(checkpoint):
+    """Simulate a crash after a batch's writes but before its commit was recorded."""
+    commits = os.path.join(checkpoint, "commits")
+    last = max((f for f in os.listdir(commits) if f.isdigit()), key=int)
+    os.remove(os.path.join(commits, last))
+    checksum = os.path.join(commits, f".{last}.crc")
+    if os.path.exists(checksum):
+        os.remove(checksum)
+    return int(last)
+
+
+def test_replayed_batches_apply_once(spark, scratch):
+    root, landing = os.path.join(scratch, "files"), os.path.join(scratch, "landing")
+    manifest, txns = deliveries(spark, root)
+    silver, held, cp = (os.path.join(scratch, p) for p in ("silver", "quarantine", "cp_silver"))
+    fact_root, cp_facts = os.path.join(scratch, "facts"), os.path.join(scratch, "cp_facts")
+    land(manifest, landing, "2024-01-15")
+    land(manifest, landing, "2024-01-22")
+    ingest.start_silver_ingest(spark, landing, root, silver, held, cp).awaitTermination()
+    facts.start_park_fact_stream(spark, landing, root, fact_root, cp_facts).awaitTermination()
+    before_silver = sort_rows(ingest.read_ingested_silver(spark, silver).collect())
+    before_facts = sort_rows(facts.read_park_facts(spark, fact_root).drop("loaded_at").collect())
+    _forget_last_commit(cp)
+    _forget_last_commit(cp_facts)
+    ingest.start_silver_ingest(spark, landing, root, silver, held, cp).awaitTermination()
+    facts.start_park_fact_stream(spark, landing, root, fact_root, cp_facts).awaitTermination()
+    assert sort_rows(ingest.read_ingested_silver(spark, silver).collect()) == before_silver
+    assert sort_rows(facts.read_park_facts(spark, fact_root).drop("loaded_at").collect()) == before_facts
