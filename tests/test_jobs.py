@@ -170,3 +170,12 @@ def test_week_partitioned_silver_prunes(spark, scratch):
     assert "PartitionFilters: [isnotnull(meter_week" in plan
     assert sort_rows(marts.weekly_summary(week, "2024-01-15").collect()) == sort_rows(
         marts.weekly_summary(cleaning.to_silver(fixtures.bronze(spark)), "2024-01-15").collect())
+
+
+def test_scheduled_run_resumes_after_a_stop_between_stages(spark, scratch):
+    b, m = fixtures.bronze(spark), fixtures.manifest(spark)
+    jobs.bronze_to_silver(spark, b, m, os.path.join(scratch, "silver"), by_week=True)
+    out = [tuple(r) for r in jobs.weekly_scheduled_run(spark, b, m, scratch, dt.date(2024, 1, 15), LOAD).collect()]
+    assert [r[0] for r in out] == ["IRL_B", "IRL_A"]
+    assert reports.read_latest(spark, os.path.join(scratch, "reports"))[0] == "week_08012024_14012024/"
+    assert spark.table("dim_terminals").count() == 3
