@@ -19,7 +19,7 @@ from pyspark.sql import SparkSession
 from kerbside.plans import jobs, queries
 from kerbside.sources import silver as silver_io
 from kerbside.sources import tables
-from kerbside.sources.bronze import csv_writer_options
+from kerbside.sources.bronze import csv_writer_options, read_delivered_csv
 
 
 def _query_names() -> list[str]:
@@ -37,6 +37,8 @@ def _parser() -> argparse.ArgumentParser:
     s.add_argument("--out", required=True, help="Silver folder to replace")
     s.add_argument("--format", default="parquet", choices=["parquet", "csv"])
     s.add_argument("--by-week", action="store_true", help="partition Silver by meter week")
+    s.add_argument("--delivered", default=None,
+                   help="read Bronze from the delivered CSV files under this folder (columns matched by header)")
     w = sub.add_parser("weekly-report", help="write last week's report and publish the pointer")
     w.add_argument("--silver", required=True)
     w.add_argument("--reports", required=True)
@@ -65,8 +67,10 @@ def main(argv: list[str] | None = None) -> int:
     now = dt.datetime.now().replace(microsecond=0)
     as_of = dt.date.fromisoformat(args.as_of) if getattr(args, "as_of", None) else dt.date.today()
     if args.command == "silver":
-        jobs.bronze_to_silver(spark, tables.meter_txns(spark, args.data), tables.meter_files(spark, args.data),
-                              args.out, args.format, by_week=args.by_week)
+        files = tables.meter_files(spark, args.data)
+        bronze = (read_delivered_csv(spark, args.delivered, files) if args.delivered
+                  else tables.meter_txns(spark, args.data))
+        jobs.bronze_to_silver(spark, bronze, files, args.out, args.format, by_week=args.by_week)
     elif args.command == "weekly-report":
         silver = silver_io.read_silver(spark, args.silver, args.format)
         jobs.silver_to_weekly_report(spark, silver, args.reports, as_of).show(truncate=False)

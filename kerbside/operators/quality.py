@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.functions import normalize_category, parse_day_first
+from kerbside.operators.cleaning import conform_bronze, to_silver
 from kerbside.schemas import (
     BRONZE_HEADER,
     PAYMENT_MAPPING,
@@ -136,7 +137,7 @@ def ingest_checks(bronze: DataFrame, files: DataFrame) -> DataFrame:
     ``has_columns`` counts delivered files whose header lacks a standard name.
     """
     rules = bronze_rules()
-    txn = rule_table(bronze, "meter_txns", rules)
+    txn = rule_table(conform_bronze(bronze), "meter_txns", rules)
     hdr = rule_table(files, "meter_files",
                      [("has_columns", F.count_if(lacks_names("header", BRONZE_HEADER)))])
     order = ["not_empty", "has_columns", "any_ids", "non_negative",
@@ -179,9 +180,8 @@ def gate_rules(bronze: DataFrame, files: DataFrame) -> tuple[list[tuple[str, str
     Bronze's system_id, park_code and meter_code, and its column list is
     checked on the Silver schema. A second scan covers the file manifest.
     """
-    from kerbside.operators.cleaning import to_silver
-
     columns_ok = 0 if list(to_silver(bronze.limit(0)).columns) == SILVER_COLUMNS else 1
+    bronze = conform_bronze(bronze)
     rules = [(r, "meter_txns", e) for r, e in bronze_rules()]
     rules += [
         ("columns_equal", "silver", F.lit(columns_ok)),
@@ -374,7 +374,8 @@ def row_rule_names(time_col: str = "meter_date") -> Column:
 
 def row_rule_violations(bronze: DataFrame) -> DataFrame:
     """One row per (Bronze row, broken rule), for tracing failures to files."""
-    broken = bronze.select("*", row_rule_names().alias("_rules")).filter(F.size("_rules") > 0)
+    typed = conform_bronze(bronze, keep=["source_file"])
+    broken = typed.select("*", row_rule_names().alias("_rules")).filter(F.size("_rules") > 0)
     return broken.select(
         F.explode("_rules").alias("rule"), "source_file", "system_id", "meter_date",
         "amount", "total_duration", "paid_duration")

@@ -56,13 +56,14 @@ def tag_row_rules(bronze: DataFrame, files: DataFrame) -> DataFrame:
     """
     checked = deliveries.header_validation(files).select(
         F.col("file_name").alias("source_file"), F.col("accepted").alias("_accepted"))
-    rows = bronze.join(broadcast_if_small(checked), "source_file", "left")
+    typed = cleaning.conform_bronze(bronze, keep=["source_file"])
+    rows = typed.join(broadcast_if_small(checked), "source_file", "left")
     flags = F.array(
         F.when(~F.coalesce(F.col("_accepted"), F.lit(False)), F.lit("bad_header")),
         F.when(quality.negative_condition(quality.NON_NEGATIVE_COLUMNS), F.lit("negative_value")),
         F.when(quality.greater_condition("paid_duration", "total_duration"), F.lit("paid_over_total")),
     )
-    return rows.select(*bronze.columns, F.filter(flags, lambda x: x.isNotNull()).alias("broken_rules"))
+    return rows.select(*typed.columns, F.filter(flags, lambda x: x.isNotNull()).alias("broken_rules"))
 
 
 @dataclass
@@ -80,7 +81,7 @@ def silver_with_quarantine(spark: SparkSession, bronze: DataFrame, files: DataFr
     before any write. Good plus quarantined rows equal the input, verified
     after the writes.
     """
-    rules, extras = quality.rule_rows(bronze, [
+    rules, extras = quality.rule_rows(cleaning.conform_bronze(bronze), [
         ("not_empty", "meter_txns", quality.not_empty()),
         ("any_ids", "meter_txns", quality.any_row_has_any(quality.BRONZE_ID_COLUMNS)),
     ], [F.count(F.lit(1)).alias("rows")])
