@@ -112,6 +112,11 @@ def require_ids(df: DataFrame, cols: list[str]) -> DataFrame:
     return df.filter(" AND ".join(f"{quote(c)} IS NOT NULL" for c in cols))
 
 
+def filter_period(df: DataFrame, col: str, start, end) -> DataFrame:
+    """Rows whose date ``col`` lies in the half-open period start <= d < end."""
+    return df.filter(f"{quote(col)} >= DATE'{start.isoformat()}' AND {quote(col)} < DATE'{end.isoformat()}'")
+
+
 def empty_to_null_sql(name: str) -> str:
     """SQL: empty text becomes NULL; any other text, blank included, is kept."""
     return f"nullif({quote(name)}, '')"

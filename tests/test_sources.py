@@ -88,3 +88,24 @@ def test_silver_csv_round_trip(spark, scratch):
     assert sort_rows(back.collect()) == sort_rows(expected.collect())
     silver.write_silver(s.limit(2), path, "csv")
     assert silver.read_silver(spark, path, "csv").count() == 2
+
+
+def test_read_bronze_requires_the_standard_header(spark, scratch):
+    import pytest
+
+    good = os.path.join(scratch, "good")
+    write_file(good, "a.csv", STANDARD, [_values(1)])
+    write_file(good, "b.csv", STANDARD, [_values(2), _values(3)])
+    df = bronze.read_bronze(spark, good)
+    assert df.columns == BRONZE_COLUMNS and df.count() == 3
+    bad = os.path.join(scratch, "bad")
+    write_file(bad, "a.csv", STANDARD, [_values(1)])
+    write_file(bad, "b.csv", REORDERED, [_values(2)])
+    with pytest.raises(Exception):
+        bronze.read_bronze(spark, bad).collect()
+
+
+def test_filter_period_is_half_open(spark):
+    df = spark.createDataFrame([(dt.date(2024, 1, d),) for d in (7, 8, 14, 15)], "d date")
+    got = [r[0].day for r in cleaning.filter_period(df, "d", dt.date(2024, 1, 8), dt.date(2024, 1, 15)).collect()]
+    assert got == [8, 14]
