@@ -30,18 +30,6 @@ def run_folder(spark: SparkSession, name: str) -> str:
     return f"{shared_root(spark)}/kerbside/{name}/run-{uuid.uuid4().hex[:12]}"
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Point Spark's RDD checkpoints at the shared folder when not yet set."""
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(f"{shared_root(spark)}/kerbside/lineage")
-
-
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise a DataFrame reliably in the shared folder and cut its lineage."""
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists, through the cluster's Hadoop file system."""
     jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
