@@ -18,7 +18,7 @@ from kerbside.functions import report_week
 from kerbside.operators import cleaning, deliveries, marts, quality
 from kerbside.sources import catalog, reports, silver as silver_io
 from kerbside.sources.bronze import csv_writer_options
-from kerbside.sources.storage import broadcast_if_small, completed, materialize
+from kerbside.sources.storage import broadcast_if_small, is_done, mark_done, materialize
 
 
 class RowCountMismatch(RuntimeError):
@@ -170,33 +170,30 @@ def weekly_scheduled_run(spark: SparkSession, bronze: DataFrame, files: DataFram
     """The Monday run: Silver with its gate, weekly report and pointer, star schema, read-back.
 
     Silver is written partitioned by meter week, so the report reads only
-    the reported week. Outputs live under ``root``. A stage whose output already committed is
-    not redone, so a rerun after a stop resumes where it stopped and leaves
-    the same outputs.
+    the reported week. Outputs live under ``root``; each stage records its
+    completion there after its outputs are written, and a stage already
+    recorded is not redone, so a rerun after a stop resumes where it stopped
+    and leaves the same outputs.
     """
     base = root.rstrip("/")
     silver_path = f"{base}/silver"
-    if not completed(spark, silver_path):
+    if not is_done(spark, base, "silver"):
         bronze_to_silver(spark, bronze, files, silver_path, by_week=True)
+        mark_done(spark, base, "silver")
     monday, _ = report_week(as_of)
-    silver = silver_io.read_silver_weeks(spark, silver_path, [monday])
     reports_root = f"{base}/reports"
-    folder = reports.week_folder(reports_root, reports.folder_name_for(monday))
-    pointer = f"{reports_root}/{reports.POINTER_NAME}"
-    if not (completed(spark, folder) and completed(spark, pointer)
-            and _pointer_names(spark, pointer, reports.folder_name_for(monday))):
-        silver_to_weekly_report(spark, silver, reports_root, as_of)
-    star_root = f"{base}/star"
-    silver_to_star_schema(spark, silver_path, star_root, load_time).collect()
+    weekly_stage = f"weekly_{monday:%Y%m%d}"
+    if not is_done(spark, base, weekly_stage):
+        silver_to_weekly_report(spark, silver_io.read_silver_weeks(spark, silver_path, [monday]),
+                                reports_root, as_of)
+        mark_done(spark, base, weekly_stage)
+    if not is_done(spark, base, "star_schema"):
+        silver_to_star_schema(spark, silver_path, f"{base}/star", load_time).collect()
+        mark_done(spark, base, "star_schema")
     _, report = reports.read_latest(spark, reports_root)
     return report
 
 
-def _pointer_names(spark: SparkSession, pointer_path: str, folder_name: str) -> bool:
-    rows = spark.read.json(pointer_path).collect()
-    return len(rows) == 1 and rows[0]["folder_name"] == folder_name
-
-
 # Incremental refresh of the terminal fact.
 
 def _terminal_facts_for(bronze: DataFrame, load_time: dt.datetime) -> DataFrame:

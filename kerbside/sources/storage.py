@@ -30,16 +30,28 @@ def run_folder(spark: SparkSession, name: str) -> str:
     return f"{shared_root(spark)}/kerbside/{name}/run-{uuid.uuid4().hex[:12]}"
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a file or folder exists, through the cluster's Hadoop file system."""
-    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
-    fs = jpath.getFileSystem(spark._jsc.hadoopConfiguration())
-    return bool(fs.exists(jpath))
+def readable_table(spark: SparkSession, path: str) -> bool:
+    """Whether a Parquet table can be read at ``path`` (missing or empty folders cannot)."""
+    from pyspark.errors import AnalysisException
 
+    try:
+        spark.read.parquet(path).schema
+        return True
+    except AnalysisException:
+        return False
 
-def completed(spark: SparkSession, folder: str) -> bool:
-    """Whether a Spark write into ``folder`` committed (its ``_SUCCESS`` marker exists)."""
-    return path_exists(spark, f"{folder.rstrip('/')}/_SUCCESS")
+
+def mark_done(spark: SparkSession, root: str, stage: str) -> None:
+    """Record that ``stage`` of a resumable job under ``root`` completed."""
+    import datetime as dt
+
+    spark.createDataFrame([(stage, dt.datetime.now())], "stage string, completed_at timestamp_ntz") \
+        .coalesce(1).write.mode("overwrite").parquet(f"{root.rstrip('/')}/stages/{stage}")
+
+
+def is_done(spark: SparkSession, root: str, stage: str) -> bool:
+    """Whether ``stage`` of a resumable job under ``root`` recorded its completion."""
+    return readable_table(spark, f"{root.rstrip('/')}/stages/{stage}")
 
 
 def materialize(df: DataFrame, name: str) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from kerbside.functions import ratio_half_up_sql
 from kerbside.operators import cleaning, marts
-from kerbside.sources.storage import path_exists
+from kerbside.sources.storage import readable_table
 from kerbside.streaming.ingest import batch_rows, manifest_stream
 
 KEYS = ["transaction_date", "park_id", "park_name"]
@@ -93,7 +93,7 @@ STATE_SCHEMA = ("transaction_date date, park_id bigint, park_name string, revenu
 
 def _versions(spark: SparkSession, root: str) -> DataFrame | None:
     log = f"{root}/versions"
-    return spark.read.parquet(log) if path_exists(spark, log) else None
+    return spark.read.parquet(log) if readable_table(spark, log) else None
 
 
 def latest_version(spark: SparkSession, root: str, before: int | None = None) -> int | None:
