@@ -109,3 +109,17 @@ def test_filter_period_is_half_open(spark):
     df = spark.createDataFrame([(dt.date(2024, 1, d),) for d in (7, 8, 14, 15)], "d date")
     got = [r[0].day for r in cleaning.filter_period(df, "d", dt.date(2024, 1, 8), dt.date(2024, 1, 15)).collect()]
     assert got == [8, 14]
+
+
+def test_display_export_header(spark, scratch):
+    from kerbside.schemas import DISPLAY_LABELS
+
+    rows = cleaning.to_display_export(cleaning.to_silver(fixtures.bronze(spark)))
+    assert rows.columns == SILVER_COLUMNS
+    assert {(r["type"], r["product_name"], r["user_name"]) for r in rows.collect()} == {(None, None, None)}
+    out = os.path.join(scratch, "export")
+    cleaning.with_display_labels(rows).coalesce(1).write.options(**bronze.csv_writer_options()).csv(out)
+    part = [f for f in os.listdir(out) if f.endswith(".csv")][0]
+    with open(os.path.join(out, part), encoding="utf-8") as f:
+        assert f.readline().rstrip("\n").split(",") == DISPLAY_LABELS
+    assert "User Type:" in DISPLAY_LABELS and "Free Duration:" in DISPLAY_LABELS
