@@ -154,8 +154,8 @@ def late_arrivals(bronze: DataFrame, files: DataFrame) -> DataFrame:
     late = (partial.join(f, "source_file")
             .selectExpr("*", f"{deadline} AS _deadline")
             .filter("week_start IS NOT NULL AND delivered_at >= _deadline"))
-    delay = ("floor((unix_micros(CAST(delivered_at AS TIMESTAMP)) - unix_micros(CAST(_deadline AS TIMESTAMP)))"
-             " / 86400000000)")
+    # Whole days between two zone-free times; late rows are never negative.
+    delay = "timestampdiff(DAY, _deadline, delivered_at)"
     agg = late.groupBy("week_start", "park_code").agg(
         F.expr("sum(rows) AS late_rows"),
         F.expr("sum(amount) AS _amount"),

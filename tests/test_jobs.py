@@ -179,3 +179,20 @@ def test_scheduled_run_resumes_after_a_stop_between_stages(spark, scratch):
     assert [r[0] for r in out] == ["IRL_B", "IRL_A"]
     assert reports.read_latest(spark, os.path.join(scratch, "reports"))[0] == "week_08012024_14012024/"
     assert spark.table("dim_terminals").count() == 3
+
+
+def test_late_arrival_delays_ignore_the_session_zone(spark):
+    rows = fixtures.six_rows()
+    files = spark.createDataFrame(
+        [(fixtures.FILE_A, "a", dt.date(2024, 3, 25), dt.datetime(2024, 4, 1, 8, 0), []),
+         (fixtures.FILE_B, "b", dt.date(2024, 1, 15), dt.datetime(2024, 1, 15, 7, 59), [])],
+        fixtures.manifest(spark).schema)
+    march = [fixtures.replace(rows, i, meter_date="20/03/2024 10:00")[i] for i in range(2)]
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Europe/Dublin")
+        got = deliveries.late_arrivals(fixtures.bronze(spark, march + rows[2:]), files).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert sorted((r["week_start"], r["late_rows"], r["max_delay_days"]) for r in got) == [
+        (dt.date(2024, 1, 15), 1, 70), (dt.date(2024, 3, 18), 2, 7)]
