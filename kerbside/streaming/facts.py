@@ -65,7 +65,7 @@ def add_partials(state: DataFrame, delta: DataFrame, changed_at: dt.datetime) ->
             measures.append((F.coalesce(F.col(m), F.lit(0)) + F.coalesce(F.col(f"_d_{m}"), F.lit(0)))
                             .cast("long").alias(m))
     touched = F.col("_d_transaction_date").isNotNull()
-    stamp = F.when(touched, F.lit(changed_at).cast("timestamp_ntz")).otherwise(F.col("loaded_at"))
+    stamp = F.when(touched, F.expr(f"TIMESTAMP_NTZ'{changed_at.isoformat(sep=' ')}'")).otherwise(F.col("loaded_at"))
     return j.select(*keys, *measures, stamp.alias("loaded_at"))
 
 
