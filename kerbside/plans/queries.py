@@ -477,7 +477,7 @@ def incremental_fact_refresh(spark: SparkSession, data_dir: str,
     base = run_folder(spark, "incremental_fact_refresh")
     txns = tables.meter_txns(spark, data_dir)
     files = tables.meter_files(spark, data_dir)
-    early = files.filter(F.col("delivered_at") < F.lit(cut))
+    early = files.filter(f"delivered_at < TIMESTAMP_NTZ'{cut.isoformat(sep=' ')}'")
     early_rows = txns.join(broadcast_if_small(early.select(F.col("file_name").alias("source_file"))),
                            "source_file", "left_semi")
     table, applied = f"{base}/daily_terminal_facts", f"{base}/applied_files"
