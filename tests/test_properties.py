@@ -82,3 +82,20 @@ def test_ratio_half_up_matches_decimal(spark, cases):
         for (t, n, _), g in zip(rows, got):
             want = None if n == 0 else (t / Decimal(n)).quantize(Decimal(1).scaleb(-places), rounding=ROUND_HALF_UP)
             assert g == want, (t, n, places, g, want)
+
+
+@settings(max_examples=3, deadline=None)
+@given(st.lists(st.dates(min_value=dt.date(1990, 1, 1), max_value=dt.date(2090, 12, 31)), min_size=1, max_size=200))
+def test_week_labels_round_trip_through_the_pointer_rules(spark, days):
+    from kerbside.functions import folder_name_for
+    from kerbside.operators.deliveries import parse_pointer_sql
+
+    mondays = [d - dt.timedelta(days=d.weekday()) for d in days]
+    bodies = [f'{{"folder_name": "{folder_name_for(m)}"}}' for m in mondays]
+    shifted = [f'{{"folder_name": "{folder_name_for(m + dt.timedelta(days=1))}"}}' for m in mondays]
+    p = parse_pointer_sql("body")
+    df = spark.createDataFrame([(b, s) for b, s in zip(bodies, shifted)], "body string, other string")
+    got = df.selectExpr(f"{p['week_start']} AS w", f"{p['valid']} AS ok",
+                        f"{parse_pointer_sql('other')['valid']} AS other_ok").collect()
+    assert [r["w"] for r in got] == mondays
+    assert all(r["ok"] for r in got) and not any(r["other_ok"] for r in got)
