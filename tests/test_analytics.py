@@ -120,3 +120,28 @@ def test_approx_quantiles_rank_error(spark, odd_dir):
             lo = values.index(v) + 1
             hi = n - values[::-1].index(v)
             assert lo - 0.01 * n - 1 <= target <= hi + 0.01 * n + 1, (key, p, v)
+
+
+def test_weekly_daily_gap_comes_from_rows_missing_an_id(spark):
+    silver = cleaning.to_silver(fixtures.bronze(spark))
+    weekly = marts.weekly_summary(silver, "2024-01-15")
+    daily = marts.daily_park_facts(cleaning.stage_transactions(silver), LOAD)
+    got = {r["park"]: (r["weekly_revenue"], r["daily_revenue"], r["revenue_gap"])
+           for r in analytics.weekly_daily_reconciliation(weekly, daily, dt.date(2024, 1, 8),
+                                                          dt.date(2024, 1, 15)).collect()}
+    assert got == {"IRL_A": (2.01, 2.01, 0.0), "IRL_B": (10.0, 5.0, 5.0)}
+
+
+def test_correction_impact_counts_superseded_versions(spark):
+    from kerbside.operators import deliveries
+
+    rows = fixtures.six_rows()
+    fixed = fixtures.replace(rows, 0, amount=1.5, source_file="incoming/a/2024-01-22/fix.csv")[0]
+    files = fixtures.manifest(spark).unionByName(spark.createDataFrame(
+        [("incoming/a/2024-01-22/fix.csv", "a", dt.date(2024, 1, 22), dt.datetime(2024, 1, 22, 6), [])],
+        fixtures.manifest(spark).schema))
+    bronze = fixtures.bronze(spark, rows + [fixed])
+    merged = deliveries.latest_versions(deliveries.with_delivery(bronze, files)).drop("delivered_at")
+    got = [tuple(r) for r in deliveries.correction_impact(cleaning.to_silver(bronze),
+                                                          cleaning.to_silver(merged)).collect()]
+    assert got == [(dt.date(2024, 1, 8), 1001, 3, 2, 3.51, 2.51, 1.0)]
