@@ -326,17 +326,27 @@ def duplicate_keys(bronze: DataFrame, key: str = "system_id",
                    ignore: Sequence[str] = ("source_file",)) -> DataFrame:
     """Keys in more than one row, with row count and distinct contents.
 
-    Contents compare every column except ``ignore``. Only the key and a
-    fingerprint of the row are shuffled, never the whole row.
+    Contents compare every column except ``ignore``. Repeated keys are found
+    first, shuffling only the key. While they fit the broadcast bound, their
+    rows are picked out map-side and their versions counted exactly; beyond
+    it, versions are counted over a 96-bit fingerprint of each row so that
+    only the key and the fingerprint are shuffled.
     """
+    from kerbside.sources.storage import within_broadcast_bound
+
     content = [c for c in bronze.columns if c not in ignore]
-    per_key = (bronze.filter(F.col(key).isNotNull())
-               .select(key, content_hash(content).alias("_h"))
-               .groupBy(key)
-               .agg(F.count(F.lit(1)).alias("occurrences"),
-                    F.count_distinct("_h").alias("versions")))
-    return per_key.filter(F.col("occurrences") > 1).select(
-        F.col(key), F.col("occurrences").cast("long"), F.col("versions").cast("long"))
+    keyed = bronze.filter(F.col(key).isNotNull())
+    repeated = (keyed.groupBy(key).agg(F.count(F.lit(1)).alias("occurrences"))
+                .filter(F.col("occurrences") > 1))
+    if within_broadcast_bound(repeated):
+        rows = keyed.join(F.broadcast(repeated.select(key)), key, "left_semi")
+        versions = rows.select(*content).distinct().groupBy(key).agg(F.count(F.lit(1)).alias("versions"))
+        out = repeated.join(versions, key)
+    else:
+        out = (keyed.select(key, content_hash(content).alias("_h")).groupBy(key)
+               .agg(F.count(F.lit(1)).alias("occurrences"), F.count_distinct("_h").alias("versions"))
+               .filter(F.col("occurrences") > 1))
+    return out.select(F.col(key), F.col("occurrences").cast("long"), F.col("versions").cast("long"))
 
 
 def unaccepted_values(silver: DataFrame, col: str = "payment_mean",

@@ -71,6 +71,12 @@ BROADCAST_MAX_ROWS = 2_000_000
 BROADCAST_CONF = "kerbside.broadcast.maxRows"
 
 
+def within_broadcast_bound(df: DataFrame) -> bool:
+    """Whether ``df`` has at most the configured number of rows to broadcast."""
+    limit = int(df.sparkSession.conf.get(BROADCAST_CONF, None) or BROADCAST_MAX_ROWS)
+    return df.count() <= limit
+
+
 def broadcast_if_small(df: DataFrame) -> DataFrame:
     """``df`` marked for broadcast when its row count is within the bound.
 
@@ -82,5 +88,4 @@ def broadcast_if_small(df: DataFrame) -> DataFrame:
     """
     from pyspark.sql import functions as F
 
-    limit = int(df.sparkSession.conf.get(BROADCAST_CONF, None) or BROADCAST_MAX_ROWS)
-    return F.broadcast(df) if df.count() <= limit else df
+    return F.broadcast(df) if within_broadcast_bound(df) else df

@@ -169,3 +169,15 @@ def test_spine_has_no_gaps_and_covers_every_transaction_day(spark, odd_dir):
     staged = q.staged_transactions(spark, odd_dir)
     tx_days = {r[0] for r in staged.selectExpr("CAST(terminal_timestamp AS DATE)").distinct().collect() if r[0]}
     assert min(tx_days) == days[0] and max(tx_days) == days[-1] and tx_days <= set(days)
+
+
+def test_duplicate_keys_fingerprint_path_agrees(spark, odd_dir):
+    from kerbside.plans import queries as q
+
+    exact = sorted(tuple(r) for r in q.duplicate_keys(spark, odd_dir).collect())
+    spark.conf.set("kerbside.broadcast.maxRows", "0")
+    try:
+        hashed = sorted(tuple(r) for r in q.duplicate_keys(spark, odd_dir).collect())
+    finally:
+        spark.conf.unset("kerbside.broadcast.maxRows")
+    assert exact == hashed and exact
