@@ -357,9 +357,24 @@ def unaccepted_values(silver: DataFrame, col: str = "payment_mean",
 
 
 def exact_duplicate_rows(bronze: DataFrame) -> DataFrame:
-    """Whole rows (every column equal, NULLs equal) that occur more than once."""
+    """Whole rows (every column equal, NULLs equal) that occur more than once.
+
+    Rows are first counted by a fingerprint, shuffling only the fingerprint.
+    While the repeated fingerprints fit the broadcast bound, only their rows
+    are picked out map-side and grouped exactly; otherwise every row is
+    grouped exactly. Either way the copies are counted on the full content.
+    """
+    from kerbside.sources.storage import within_broadcast_bound
+
     cols = bronze.columns
-    grouped = bronze.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
+    prints = bronze.select(content_hash(cols).alias("_h"))
+    repeated = prints.groupBy("_h").count().filter(F.col("count") > 1).select("_h")
+    if within_broadcast_bound(repeated):
+        rows = (bronze.select("*", content_hash(cols).alias("_h"))
+                .join(F.broadcast(repeated), "_h", "left_semi").drop("_h"))
+    else:
+        rows = bronze
+    grouped = rows.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
     return grouped.filter(F.col("copies") > 1).select(
         "system_id", "source_file", "meter_date", "amount", F.col("copies").cast("long"))
 

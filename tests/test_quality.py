@@ -181,3 +181,15 @@ def test_duplicate_keys_fingerprint_path_agrees(spark, odd_dir):
     finally:
         spark.conf.unset("kerbside.broadcast.maxRows")
     assert exact == hashed and exact
+
+
+def test_exact_duplicate_rows_both_paths_agree(spark, odd_dir):
+    from kerbside.plans import queries as q
+
+    picked = sorted(map(repr, q.exact_duplicate_rows(spark, odd_dir).collect()))
+    spark.conf.set("kerbside.broadcast.maxRows", "0")
+    try:
+        direct = sorted(map(repr, q.exact_duplicate_rows(spark, odd_dir).collect()))
+    finally:
+        spark.conf.unset("kerbside.broadcast.maxRows")
+    assert picked == direct and picked
