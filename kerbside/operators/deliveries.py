@@ -193,18 +193,31 @@ def latest_versions(rows: DataFrame, key: str = "system_id",
                     order: Sequence[str] = ("delivered_at", "source_file")) -> DataFrame:
     """One row per non-NULL key: the greatest by ``order``; NULL keys all kept.
 
-    Uses ``max`` over a struct led by the ordering columns; the rest of the
-    row, in column order with NULL lowest, breaks any remaining tie, so the
-    pick is deterministic. Spark pre-aggregates ``max`` per task, so a key
+    The pick is ``max`` over a struct led by the ordering columns; the rest
+    of the row, in column order with NULL lowest, breaks any remaining tie,
+    so it is deterministic. Spark pre-aggregates ``max`` per task, so a key
     repeated across a large share of the rows never lands whole in one task.
-    Applying it again changes nothing.
+    Keys seen once are their own latest version: while the repeated keys fit
+    the broadcast bound, only their rows are shuffled. Applying it again
+    changes nothing.
     """
+    from kerbside.sources.storage import within_broadcast_bound
+
     rest = [c for c in rows.columns if c not in (key, *order)]
     keyed = rows.filter(F.col(key).isNotNull())
-    best = keyed.groupBy(key).agg(F.max(F.struct(*order, *rest)).alias("_v"))
-    picked = best.select(key, *[F.col(f"_v.{c}").alias(c) for c in (*order, *rest)])
     unkeyed = rows.filter(F.col(key).isNull())
-    return picked.select(*rows.columns).unionByName(unkeyed)
+
+    def pick(df: DataFrame) -> DataFrame:
+        best = df.groupBy(key).agg(F.max(F.struct(*order, *rest)).alias("_v"))
+        return best.select(key, *[F.col(f"_v.{c}").alias(c) for c in (*order, *rest)]).select(*rows.columns)
+
+    repeated = keyed.groupBy(key).count().filter(F.col("count") > 1).select(key)
+    if within_broadcast_bound(repeated):
+        marked = F.broadcast(repeated)
+        once = keyed.join(marked, key, "left_anti").select(*rows.columns)
+        picked = pick(keyed.join(marked, key, "left_semi"))
+        return once.unionByName(picked).unionByName(unkeyed)
+    return pick(keyed).unionByName(unkeyed)
 
 
 def merge_resent(existing: DataFrame, incoming: DataFrame, key: str = "system_id") -> DataFrame:

@@ -196,3 +196,15 @@ def test_late_arrival_delays_ignore_the_session_zone(spark):
         spark.conf.set("spark.sql.session.timeZone", before)
     assert sorted((r["week_start"], r["late_rows"], r["max_delay_days"]) for r in got) == [
         (dt.date(2024, 1, 15), 1, 70), (dt.date(2024, 3, 18), 2, 7)]
+
+
+def test_merge_paths_agree(spark, odd_dir):
+    from kerbside.plans import queries as q
+
+    small = sort_rows(q.silver_merge_resent(spark, odd_dir).collect())
+    spark.conf.set("kerbside.broadcast.maxRows", "0")
+    try:
+        large = sort_rows(q.silver_merge_resent(spark, odd_dir).collect())
+    finally:
+        spark.conf.unset("kerbside.broadcast.maxRows")
+    assert small == large and small
