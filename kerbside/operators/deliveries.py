@@ -201,7 +201,7 @@ def latest_versions(rows: DataFrame, key: str = "system_id",
     the broadcast bound, only their rows are shuffled. Applying it again
     changes nothing.
     """
-    from kerbside.sources.storage import within_broadcast_bound
+    from kerbside.sources.storage import materialize, within_broadcast_bound
 
     rest = [c for c in rows.columns if c not in (key, *order)]
     keyed = rows.filter(F.col(key).isNotNull())
@@ -211,7 +211,7 @@ def latest_versions(rows: DataFrame, key: str = "system_id",
         best = df.groupBy(key).agg(F.max(F.struct(*order, *rest)).alias("_v"))
         return best.select(key, *[F.col(f"_v.{c}").alias(c) for c in (*order, *rest)]).select(*rows.columns)
 
-    repeated = keyed.groupBy(key).count().filter(F.col("count") > 1).select(key)
+    repeated = materialize(keyed.groupBy(key).count().filter(F.col("count") > 1).select(key), "repeated_keys")
     if within_broadcast_bound(repeated):
         marked = F.broadcast(repeated)
         once = keyed.join(marked, key, "left_anti").select(*rows.columns)

@@ -332,12 +332,12 @@ def duplicate_keys(bronze: DataFrame, key: str = "system_id",
     it, versions are counted over a 96-bit fingerprint of each row so that
     only the key and the fingerprint are shuffled.
     """
-    from kerbside.sources.storage import within_broadcast_bound
+    from kerbside.sources.storage import materialize, within_broadcast_bound
 
     content = [c for c in bronze.columns if c not in ignore]
     keyed = bronze.filter(F.col(key).isNotNull())
-    repeated = (keyed.groupBy(key).agg(F.count(F.lit(1)).alias("occurrences"))
-                .filter(F.col("occurrences") > 1))
+    repeated = materialize(keyed.groupBy(key).agg(F.count(F.lit(1)).alias("occurrences"))
+                           .filter(F.col("occurrences") > 1), "repeated_keys")
     if within_broadcast_bound(repeated):
         rows = keyed.join(F.broadcast(repeated.select(key)), key, "left_semi")
         versions = rows.select(*content).distinct().groupBy(key).agg(F.count(F.lit(1)).alias("versions"))
@@ -364,11 +364,12 @@ def exact_duplicate_rows(bronze: DataFrame) -> DataFrame:
     are picked out map-side and grouped exactly; otherwise every row is
     grouped exactly. Either way the copies are counted on the full content.
     """
-    from kerbside.sources.storage import within_broadcast_bound
+    from kerbside.sources.storage import materialize, within_broadcast_bound
 
     cols = bronze.columns
     prints = bronze.select(content_hash(cols).alias("_h"))
-    repeated = prints.groupBy("_h").count().filter(F.col("count") > 1).select("_h")
+    repeated = materialize(prints.groupBy("_h").count().filter(F.col("count") > 1).select("_h"),
+                           "repeated_rows")
     if within_broadcast_bound(repeated):
         rows = (bronze.select("*", content_hash(cols).alias("_h"))
                 .join(F.broadcast(repeated), "_h", "left_semi").drop("_h"))
