@@ -11,46 +11,37 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kerbside.llm.texts import blocks
+from kerbside.llm.tokens import word_encoder
 from kerbside.sources.storage import materialize
 
 CAPACITY = 2048
 TASK_ROWS = 25_000
 SPARE_TOKENS = 8
-_KNOWN_WORDS = 300_000
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY, end_id: int = 0) -> DataFrame:
     """(doc_id, piece, start, length, ids_crc32): each document's tokens, cut only where longer than a sequence.
 
     A document is its text's ids (``text``; null counts as empty) and then
-    ``end_id``. The tokenizer must drop white space, as vocabularies with word
-    ends do: each distinct word of a batch is encoded once. Repeated rows and
+    ``end_id``, under a vocabulary that ``WordEncoder`` takes. Repeated rows and
     null ids are documents of their own.
     """
     with open(tokenizer_file, encoding="utf-8") as file:
         vocabulary = file.read()
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from tokenizers import Tokenizer
-
-        tokenizer = Tokenizer.from_str(vocabulary)
-        known: dict[str, bytes] = {}
+        encoder = word_encoder(vocabulary)
         last = np.array([end_id], "<u4").tobytes()
         for batch in batches:
             found = []
-            for row, text in enumerate(batch.column("text")):
-                words = (text.as_py() or "").replace("\n", " ").split(" ")
-                new = [w for w in dict.fromkeys(words) if w not in known]
-                if len(known) + len(new) > _KNOWN_WORDS:
-                    known.clear()
-                    new = list(dict.fromkeys(words))
-                if new:
-                    encoded = tokenizer.encode_batch_fast(new, add_special_tokens=False)
-                    known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(new, encoded))
-                ids = b"".join([known[w] for w in words]) + last
-                for piece, start in enumerate(range(0, len(ids), 4 * capacity)):
-                    part = ids[start:start + 4 * capacity]
-                    found.append((row, piece, start // 4, len(part) // 4, zlib.crc32(part)))
+            for row, texts in blocks(batch.column("text")):
+                encoded = encoder.encode([x or "" for x in batch.column("text").slice(row, texts.n).to_pylist()])
+                for k, ids in enumerate(encoded, row):
+                    ids += last
+                    for piece, start in enumerate(range(0, len(ids), 4 * capacity)):
+                        part = ids[start:start + 4 * capacity]
+                        found.append((k, piece, start // 4, len(part) // 4, zlib.crc32(part)))
             rows, *rest = (np.array(x, np.int64) for x in zip(*found)) if found else [np.zeros(0, np.int64)] * 5
             rest[0] = rest[0].astype(np.int32)
             yield pa.record_batch([batch.column("doc_id").take(pa.array(rows)), *map(pa.array, rest)],
