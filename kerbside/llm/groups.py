@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from kerbside.sources.storage import materialize
 
 BLOCK_ROWS = 1024
+FILTER_BITS = 1 << 25
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -154,6 +155,20 @@ def bucket_links(rows: DataFrame) -> DataFrame:
     return rows.repartition(n, "bucket").mapInArrow(links, "a long, b long")
 
 
+def seen_bits(ids: DataFrame) -> np.ndarray:
+    """Packed bits of the ``FILTER_BITS`` places that the ids (any hashes) fall on; as large for any number of ids."""
+    def bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = np.zeros(FILTER_BITS, bool)
+        for batch in batches:
+            seen[batch.column(0).to_numpy() & (FILTER_BITS - 1)] = True
+        yield pa.record_batch([pa.array([np.packbits(seen).tobytes()], pa.binary())], names=["bits"])
+
+    total = np.zeros(FILTER_BITS // 8, np.uint8)
+    for row in ids.coalesce(8).mapInArrow(bits, "bits binary").toLocalIterator():
+        total |= np.frombuffer(row[0], np.uint8)
+    return total
+
+
 def without_repeats(docs: DataFrame) -> DataFrame:
     """``docs`` with one of the rows that have the same ``doc_id`` and ``text``; only rows that repeat are shuffled whole."""
     key = F.xxhash64("text")

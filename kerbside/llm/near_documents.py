@@ -9,7 +9,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbside.llm.groups import BUCKET_ROWS, bucket_links, bucket_rows, compare_groups, components, jaccard, without_repeats
+from kerbside.llm.groups import (BUCKET_ROWS, FILTER_BITS, bucket_links, bucket_rows, compare_groups, components, jaccard,
+                                 seen_bits, without_repeats)
 from kerbside.llm.texts import blocks, mixed, prefixes, signatures, sums
 from kerbside.sources.storage import materialize
 
@@ -58,17 +59,27 @@ def match_chance(similarity: np.ndarray, depth: int) -> np.ndarray:
     return 1 - (1 - np.clip(similarity, 0, 1) ** depth) ** TREES
 
 
-def _shingles(texts: DataFrame) -> DataFrame:
+def _shingles(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """(grp, id, weight, shingles) of the documents in ``wanted`` (grp, id, weight, its_id, its_key).
+
+    A filter of fixed size drops most other documents where they are read; the join drops the rest.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(seen_bits(wanted.select("its_key")))
+
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = np.unpackbits(shared.value).astype(bool)
         for batch in batches:
+            batch = batch.filter(pa.array(known[batch.column("text_key").to_numpy() & (FILTER_BITS - 1)]))
             for row, part in blocks(batch.column("text")):
                 hashes, bounds = part.word_shingles()
                 sets = [np.unique(hashes[a:b]).tobytes() for a, b in zip(bounds, bounds[1:])]
-                yield pa.record_batch([*[batch.column(c).slice(row, part.n) for c in ("grp", "id", "weight")],
-                                       pa.array(sets, pa.binary())], names=["grp", "id", "weight", "shingles"])
+                yield pa.record_batch([*[batch.column(c).slice(row, part.n) for c in ("doc_id", "text_key")],
+                                       pa.array(sets, pa.binary())], names=["doc_id", "text_key", "shingles"])
 
-    return texts.select("grp", "id", "weight", "text").mapInArrow(
-        rows, "grp long, id long, weight long, shingles binary")
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    likely = docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text").mapInArrow(
+        rows, f"doc_id {kind}, text_key long, shingles binary")
+    return likely.join(wanted, F.expr("text_key = its_key AND doc_id <=> its_id")).select("grp", "id", "weight", "shingles")
 
 
 def near_groups(docs: DataFrame, similarity: float = SIMILARITY, target: float = TARGET_RECALL) -> DataFrame:
@@ -93,8 +104,7 @@ def near_groups(docs: DataFrame, similarity: float = SIMILARITY, target: float =
         grouped = materialize(components(forest_links(classes, depth)), "near-candidates")
         wanted = materialize(classes.join(grouped, "id").selectExpr(
             "component AS grp", "id", "weight", "first.doc_id AS its_id", "first.text_key AS its_key"), "near-wanted")
-        texts = docs.join(wanted, F.expr("xxhash64(text) = its_key AND doc_id <=> its_id"))
-        found = materialize(compare_groups(_shingles(texts), jaccard, similarity,
+        found = materialize(compare_groups(_shingles(docs, wanted), jaccard, similarity,
                                            lambda s, d=depth: match_chance(s, d)), "near-links")
         total = found.agg(F.sum("links"), F.sum("expected")).first()
         if not total[0] or total[1] >= target * total[0]:

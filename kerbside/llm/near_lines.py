@@ -9,21 +9,20 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbside.llm.groups import BUCKET_ROWS, bucket_links, bucket_rows, compare_groups, components, jaccard, without_repeats
+from kerbside.llm.groups import (BUCKET_ROWS, FILTER_BITS, bucket_links, bucket_rows, compare_groups, components, jaccard,
+                                 seen_bits, without_repeats)
 from kerbside.llm.texts import Texts, blocks, prefixes, signatures
 from kerbside.sources.storage import materialize
 
 SIMILARITY = 0.8
 BANDS, BAND_ROWS = 16, 5
 _BINS = 128
-FILTER_BITS = 1 << 25
 
 
 def _lines(texts: Texts) -> tuple[Texts, np.ndarray, np.ndarray]:
     """The lines that have a word, and the text and number of each."""
     lines, bounds = texts.lines()
-    lines.find_words()
-    some = np.flatnonzero(np.diff(lines.word_bounds) > 0)
+    some = np.flatnonzero(lines.written())
     owner = np.searchsorted(bounds, some, "right") - 1
     return lines, some, np.stack([owner, some - bounds[owner]])
 
@@ -43,26 +42,12 @@ def near_line_links(docs: DataFrame) -> DataFrame:
     return bucket_links(docs.select("text").mapInArrow(rows, BUCKET_ROWS))
 
 
-def _bits(ids: DataFrame) -> np.ndarray:
-    """Which of ``FILTER_BITS`` places the ids hash to; the size is the same for any number of ids."""
-    def bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = np.zeros(FILTER_BITS, bool)
-        for batch in batches:
-            seen[batch.column(0).to_numpy() & (FILTER_BITS - 1)] = True
-        yield pa.record_batch([pa.array([np.packbits(seen).tobytes()], pa.binary())], names=["bits"])
-
-    total = np.zeros(FILTER_BITS // 8, np.uint8)
-    for row in ids.coalesce(8).mapInArrow(bits, "bits binary").toLocalIterator():
-        total |= np.frombuffer(row[0], np.uint8)
-    return np.unpackbits(total).astype(bool)
-
-
 def _shingles(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     """(grp, id, weight, shingles) of one copy of each line in ``wanted`` (id, component).
 
     A filter of fixed size drops most other lines where they are read; the join drops the rest.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(np.packbits(_bits(wanted.select("id"))))
+    shared = docs.sparkSession.sparkContext.broadcast(seen_bits(wanted.select("id")))
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = np.unpackbits(shared.value).astype(bool)

@@ -84,6 +84,11 @@ class Texts:
         ends = np.sort(np.concatenate([breaks - np.arange(len(breaks)), self.bounds[1:] - before[1:]]))
         return Texts(self.data[self.data != 10], np.concatenate([[0], ends])), before + np.arange(len(before))
 
+    def written(self) -> np.ndarray:
+        """Whether each text has a word."""
+        seen = np.concatenate([[0], np.cumsum(~_SPACE[self.data], dtype=np.int32)])
+        return seen[self.bounds[1:]] > seen[self.bounds[:-1]]
+
     def hashes(self) -> np.ndarray:
         """One hash of all bytes of each text."""
         up, down = _Powers.of(len(self.data) + 1)
@@ -142,15 +147,17 @@ class Texts:
         """
         codes, lengths = _BYTE[self.data], np.diff(self.bounds)
         total = codes * _STEP[0]
-        end = np.repeat(self.bounds[1:], lengths)
-        at = np.arange(len(codes))
         for k in range(1, size):
-            part = codes[k:] * _STEP[k]
-            if lengths.min(initial=size) < size:
-                part[at[k:] >= end[:-k]] = 0
-            total[:-k] += part
-        whole = at + size <= end
-        whole[self.bounds[:-1][lengths > 0]] = True
+            total[:-k] += codes[k:] * _STEP[k]
+        whole = np.ones(len(codes), bool)
+        for k in range(1, size):
+            last = self.bounds[1:] - k
+            whole[last[lengths >= k]] = False
+        short = np.flatnonzero((lengths > 0) & (lengths < size))
+        for k in short:
+            start, end = self.bounds[k], self.bounds[k + 1]
+            total[start] = (codes[start:end] * _STEP[:end - start]).sum()
+        whole[self.bounds[short]] = True
         kept = np.concatenate([[0], np.cumsum(whole)])
         return mixed(total[whole]), kept[self.bounds]
 
