@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pickle
+import zlib
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -35,6 +37,13 @@ class Models:
     own: list[np.ndarray]
     weights: np.ndarray | None = None
 
+    def __getstate__(self) -> bytes:
+        """Compressed, as every executor keeps a copy and most slots are empty."""
+        return zlib.compress(pickle.dumps((self.shared, self.own, self.weights)), 1)
+
+    def __setstate__(self, state: bytes) -> None:
+        self.shared, self.own, self.weights = pickle.loads(zlib.decompress(state))
+
 
 def _backed_off(counts: np.ndarray, run: np.ndarray, context: np.ndarray, lower: np.ndarray) -> np.ndarray:
     """Interpolated Kneser-Ney probability of each run's last byte, given the lower order's."""
