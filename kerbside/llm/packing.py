@@ -111,10 +111,10 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, task_rows: int = TASK_ROWS
 
 def _round(items: DataFrame, capacity: int, spare: int, level: int) -> DataFrame:
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = pa.Table.from_batches(list(batches)) if (first := next(batches, None)) is None else \
-            pa.Table.from_batches([first, *batches])
-        if not table.num_rows:
+        held = [batch for batch in batches if batch.num_rows]
+        if not held:
             return
+        table = pa.Table.from_batches(held)
         bins, offsets, used = best_fit(table["used"].to_numpy(), capacity)
         order = np.lexsort((offsets, bins))
         lists = table["items"].combine_chunks()

@@ -207,7 +207,7 @@ def signatures(hashes: np.ndarray, bounds: np.ndarray, bins: int) -> np.ndarray:
 
 def prefixes(signature: np.ndarray, trees: int, depth: int) -> np.ndarray:
     """For each row the first ``depth`` values of each of ``trees`` equal parts, hashed to one number a tree."""
-    parts = signature.reshape(len(signature), trees, -1)[:, :, :depth].astype(_U)
+    parts = signature.reshape(len(signature), trees, signature.shape[1] // trees)[:, :, :depth].astype(_U)
     total = np.arange(1, trees + 1, dtype=_U)[None, :] * _U(_BASE)
     for k in range(depth):
         total = mixed(total + parts[:, :, k] * _STEP[k])
