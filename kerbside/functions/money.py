@@ -20,12 +20,12 @@ WIDE = f"DECIMAL(38,{AMOUNT_SCALE})"
 
 def exact_amount_sql(amount: str) -> str:
     """SQL: a double amount as a decimal of its shortest decimal text."""
-    return f"CAST({amount} AS {AMOUNT_TYPE})"
+    return f"try_cast({amount} AS {AMOUNT_TYPE})"
 
 
 def cents_sql(amount: str, precision: int = 10) -> str:
-    """SQL: a double amount rounded half up to cents, as ``decimal(precision, 2)``."""
-    return f"CAST({amount} AS DECIMAL({precision},2))"
+    """SQL: a double amount rounded half up to cents, as ``decimal(precision, 2)``; NULL where it does not fit."""
+    return f"try_cast({amount} AS DECIMAL({precision},2))"
 
 
 def ratio_half_up_sql(total: str, divisor: str, places: int) -> str:

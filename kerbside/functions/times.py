@@ -12,7 +12,7 @@ from kerbside.functions.sqltext import col
 
 # day/month/year hour:minute; one- or two-digit day, month, hour and minute,
 # four-digit year, a single space, nothing before or after.
-DAY_FIRST_PATTERN = "^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4} [0-9]{1,2}:[0-9]{1,2}$"
+DAY_FIRST_PATTERN = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4} [0-9]{1,2}:[0-9]{1,2}\\z"
 
 
 def parse_day_first_sql(text: str) -> str:

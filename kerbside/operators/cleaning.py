@@ -37,8 +37,8 @@ def _cast_text(name: str, target: T.DataType, source: T.DataType) -> str:
     if source == target:
         return c
     if isinstance(source, T.StringType) and isinstance(target, (T.LongType, T.IntegerType)):
-        # Fractional text is truncated, as the exports sometimes carry "12.0".
-        return f"try_cast(try_cast({c} AS DOUBLE) AS {target.simpleString()})"
+        # Fractional text is truncated, as the exports sometimes carry "12.0"; long ids keep every digit.
+        return f"try_cast(try_cast({c} AS DECIMAL(38,6)) AS {target.simpleString()})"
     return f"try_cast({c} AS {target.simpleString()})"
 
 

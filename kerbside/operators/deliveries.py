@@ -15,10 +15,9 @@ from pyspark.sql import functions as F
 from kerbside.functions import day_of_sql, exact_amount, exact_amount_sql, parse_day_first, week_start_sql
 from kerbside.operators.quality import row_rule_names
 from kerbside.schemas import BRONZE_HEADER
-from kerbside.sources.storage import broadcast_if_small
 
 # Folder label of a reported week: Monday and Sunday as DDMMYYYY.
-FOLDER_PATTERN = "^week_([0-9]{8})_([0-9]{8})/$"
+FOLDER_PATTERN = r"^week_([0-9]{8})_([0-9]{8})/\\z"
 
 
 class PointerError(RuntimeError):
@@ -131,10 +130,10 @@ def with_delivery(bronze: DataFrame, files: DataFrame, how: str = "left") -> Dat
     """Bronze rows with their file's landing time, joined on the file name.
 
     A row whose file is missing from the manifest keeps a NULL landing time
-    (``how="left"``). The manifest has one row per file: it is broadcast while
-    its counted size allows, so a file holding many rows causes no skew.
+    (``how="left"``). The manifest has one row per file; adaptive execution
+    broadcasts it while it is small and else splits a file that holds many rows.
     """
-    f = broadcast_if_small(files.select(F.col("file_name").alias("source_file"), "delivered_at"))
+    f = files.select(F.col("file_name").alias("source_file"), "delivered_at")
     return bronze.join(f, "source_file", how)
 
 
@@ -149,7 +148,7 @@ def late_arrivals(bronze: DataFrame, files: DataFrame) -> DataFrame:
     partial = (bronze.selectExpr("source_file", "park_code", "amount", f"{week} AS week_start")
                .groupBy("source_file", "week_start", "park_code")
                .agg(F.expr("count(1) AS rows"), F.expr(f"sum({exact_amount_sql('amount')}) AS amount")))
-    f = broadcast_if_small(files.select(F.col("file_name").alias("source_file"), "delivered_at"))
+    f = files.select(F.col("file_name").alias("source_file"), "delivered_at")
     deadline = "to_timestamp_ntz(date_add(week_start, 7)) + INTERVAL 8 HOURS"
     late = (partial.join(f, "source_file")
             .selectExpr("*", f"{deadline} AS _deadline")
@@ -197,11 +196,10 @@ def latest_versions(rows: DataFrame, key: str = "system_id",
     of the row, in column order with NULL lowest, breaks any remaining tie,
     so it is deterministic. Spark pre-aggregates ``max`` per task, so a key
     repeated across a large share of the rows never lands whole in one task.
-    Keys seen once are their own latest version: while the repeated keys fit
-    the broadcast bound, only their rows are shuffled. Applying it again
-    changes nothing.
+    Keys seen once are their own latest version, so only rows of repeated
+    keys are compared. Applying it again changes nothing.
     """
-    from kerbside.sources.storage import materialize, within_broadcast_bound
+    from kerbside.sources.storage import materialize
 
     rest = [c for c in rows.columns if c not in (key, *order)]
     keyed = rows.filter(F.col(key).isNotNull())
@@ -212,12 +210,8 @@ def latest_versions(rows: DataFrame, key: str = "system_id",
         return best.select(key, *[F.col(f"_v.{c}").alias(c) for c in (*order, *rest)]).select(*rows.columns)
 
     repeated = materialize(keyed.groupBy(key).count().filter(F.col("count") > 1).select(key), "repeated_keys")
-    if within_broadcast_bound(repeated):
-        marked = F.broadcast(repeated)
-        once = keyed.join(marked, key, "left_anti").select(*rows.columns)
-        picked = pick(keyed.join(marked, key, "left_semi"))
-        return once.unionByName(picked).unionByName(unkeyed)
-    return pick(keyed).unionByName(unkeyed)
+    once = keyed.join(repeated, key, "left_anti").select(*rows.columns)
+    return once.unionByName(pick(keyed.join(repeated, key, "left_semi"))).unionByName(unkeyed)
 
 
 def merge_resent(existing: DataFrame, incoming: DataFrame, key: str = "system_id") -> DataFrame:

@@ -316,37 +316,23 @@ def null_counts(df: DataFrame) -> DataFrame:
     return agg.select(F.inline(rows), F.col("_total").cast("long").alias("total_rows"))
 
 
-def content_hash(cols: Sequence[str]) -> Column:
-    """96-bit fingerprint of a row's values (NULLs included) for version counting."""
-    return F.struct(F.xxhash64(*[F.col(c) for c in cols]).alias("h64"),
-                    F.hash(*[F.col(c) for c in cols]).alias("h32"))
-
-
 def duplicate_keys(bronze: DataFrame, key: str = "system_id",
                    ignore: Sequence[str] = ("source_file",)) -> DataFrame:
     """Keys in more than one row, with row count and distinct contents.
 
-    Contents compare every column except ``ignore``. Repeated keys are found
-    first, shuffling only the key. While they fit the broadcast bound, their
-    rows are picked out map-side and their versions counted exactly; beyond
-    it, versions are counted over a 96-bit fingerprint of each row so that
-    only the key and the fingerprint are shuffled.
+    Contents compare every column except ``ignore``, NULLs included. Repeated
+    keys are found first, shuffling only the key; then only their rows are compared whole.
     """
-    from kerbside.sources.storage import materialize, within_broadcast_bound
+    from kerbside.sources.storage import materialize
 
     content = [c for c in bronze.columns if c not in ignore]
     keyed = bronze.filter(F.col(key).isNotNull())
     repeated = materialize(keyed.groupBy(key).agg(F.count(F.lit(1)).alias("occurrences"))
                            .filter(F.col("occurrences") > 1), "repeated_keys")
-    if within_broadcast_bound(repeated):
-        rows = keyed.join(F.broadcast(repeated.select(key)), key, "left_semi")
-        versions = rows.select(*content).distinct().groupBy(key).agg(F.count(F.lit(1)).alias("versions"))
-        out = repeated.join(versions, key)
-    else:
-        out = (keyed.select(key, content_hash(content).alias("_h")).groupBy(key)
-               .agg(F.count(F.lit(1)).alias("occurrences"), F.count_distinct("_h").alias("versions"))
-               .filter(F.col("occurrences") > 1))
-    return out.select(F.col(key), F.col("occurrences").cast("long"), F.col("versions").cast("long"))
+    rows = keyed.join(repeated.select(key), key, "left_semi")
+    versions = rows.select(*content).distinct().groupBy(key).agg(F.count(F.lit(1)).alias("versions"))
+    return repeated.join(versions, key).select(
+        F.col(key), F.col("occurrences").cast("long"), F.col("versions").cast("long"))
 
 
 def unaccepted_values(silver: DataFrame, col: str = "payment_mean",
@@ -359,22 +345,16 @@ def unaccepted_values(silver: DataFrame, col: str = "payment_mean",
 def exact_duplicate_rows(bronze: DataFrame) -> DataFrame:
     """Whole rows (every column equal, NULLs equal) that occur more than once.
 
-    Rows are first counted by a fingerprint, shuffling only the fingerprint.
-    While the repeated fingerprints fit the broadcast bound, only their rows
-    are picked out map-side and grouped exactly; otherwise every row is
-    grouped exactly. Either way the copies are counted on the full content.
+    Rows are first counted by a fingerprint, shuffling only the fingerprint;
+    those whose fingerprint repeats are then grouped by their full content.
     """
-    from kerbside.sources.storage import materialize, within_broadcast_bound
+    from kerbside.sources.storage import materialize
 
     cols = bronze.columns
-    prints = bronze.select(content_hash(cols).alias("_h"))
-    repeated = materialize(prints.groupBy("_h").count().filter(F.col("count") > 1).select("_h"),
+    fingerprint = F.xxhash64(*[F.col(c) for c in cols]).alias("_h")
+    repeated = materialize(bronze.select(fingerprint).groupBy("_h").count().filter(F.col("count") > 1).select("_h"),
                            "repeated_rows")
-    if within_broadcast_bound(repeated):
-        rows = (bronze.select("*", content_hash(cols).alias("_h"))
-                .join(F.broadcast(repeated), "_h", "left_semi").drop("_h"))
-    else:
-        rows = bronze
+    rows = bronze.select("*", fingerprint).join(repeated, "_h", "left_semi").drop("_h")
     grouped = rows.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
     return grouped.filter(F.col("copies") > 1).select(
         "system_id", "source_file", "meter_date", "amount", F.col("copies").cast("long"))

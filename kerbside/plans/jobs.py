@@ -9,6 +9,8 @@ converges to the same outputs.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,8 +19,7 @@ from pyspark.sql import functions as F
 from kerbside.functions import report_week
 from kerbside.operators import cleaning, deliveries, marts, quality
 from kerbside.sources import catalog, reports, silver as silver_io
-from kerbside.sources.bronze import csv_writer_options
-from kerbside.sources.storage import broadcast_if_small, is_done, mark_done, materialize
+from kerbside.sources.storage import is_done, mark_done, materialize
 
 
 class RowCountMismatch(RuntimeError):
@@ -28,14 +29,17 @@ class RowCountMismatch(RuntimeError):
 # Bronze to Silver.
 
 def bronze_to_silver(spark: SparkSession, bronze: DataFrame, files: DataFrame, silver_path: str,
-                     fmt: str = "parquet", by_week: bool = False) -> DataFrame:
+                     fmt: str = "parquet", by_week: bool = False,
+                     before_write: Callable[[], None] = lambda: None) -> DataFrame:
     """Gate, then replace Silver at ``silver_path``; returns Silver read back.
 
     Every gate rule is evaluated before the write; when one fails the job
     raises and the earlier Silver stays as it was. Silver holds exactly one
-    row per input row, which is verified after the write.
+    row per input row, which is verified after the write. ``before_write`` is
+    called once the gate has passed.
     """
     _, rows = quality.quality_gate(bronze, files)
+    before_write()
     silver_io.write_silver(cleaning.to_silver(bronze), silver_path, fmt, by_week=by_week)
     out = silver_io.read_silver(spark, silver_path, fmt)
     written = out.count()
@@ -57,7 +61,7 @@ def tag_row_rules(bronze: DataFrame, files: DataFrame) -> DataFrame:
     checked = deliveries.header_validation(files).select(
         F.col("file_name").alias("source_file"), F.col("accepted").alias("_accepted"))
     typed = cleaning.conform_bronze(bronze, keep=["source_file"])
-    rows = typed.join(broadcast_if_small(checked), "source_file", "left")
+    rows = typed.join(checked, "source_file", "left")
     flags = F.array(
         F.when(~F.coalesce(F.col("_accepted"), F.lit(False)), F.lit("bad_header")),
         F.when(quality.negative_condition(quality.NON_NEGATIVE_COLUMNS), F.lit("negative_value")),
@@ -105,31 +109,28 @@ def silver_to_weekly_report(spark: SparkSession, silver: DataFrame, reports_root
                             as_of: dt.date) -> DataFrame:
     """Summarise last week, replace that week's folder, then publish the pointer.
 
-    Returns the report read back from the written file.
+    Returns the rows written; the file itself cannot tell an empty park name from a missing one.
     """
     monday, _ = report_week(as_of)
-    name = reports.write_weekly(marts.weekly_summary(silver, as_of), reports_root, monday)
+    summary = materialize(marts.weekly_summary(silver, as_of), "weekly_summary")
+    name = reports.write_weekly(summary, reports_root, monday)
     reports.publish_latest(spark, reports_root, name)
-    return reports.read_weekly(spark, reports_root, name)
+    return reports.weekly_order(summary)
 
 
-def weekly_backfill(spark: SparkSession, silver: DataFrame, root: str) -> DataFrame:
-    """Rebuild the weekly summary of every week, one folder per week.
+def weekly_backfill(spark: SparkSession, silver: DataFrame, reports_root: str) -> DataFrame:
+    """Rebuild the report of every week in its own folder, as ``silver_to_weekly_report`` names and writes it.
 
-    Written as CSV partitioned by the week's folder label with dynamic
-    partition overwrite: each week written replaces its own folder and no
-    other. Returns the rows read back.
+    All weeks are summarised in one pass; the small result is then written
+    week by week, several at once. Weeks without rows keep their folders, and
+    the pointer stays. Returns the rows written.
     """
-    rows = marts.weekly_backfill(silver)
-    labelled = rows.withColumn("week", F.regexp_replace("folder_name", "/$", ""))
-    (labelled.drop("folder_name").repartition("week").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("week")
-     .options(**csv_writer_options()).csv(root))
-    schema = "week_start date, park string, total_revenue_eur double, total_transactions bigint, " \
-             "avg_transaction_value_eur double, avg_paid_duration_mins double, card_transactions bigint, " \
-             "coin_transactions bigint, week string"
-    back = spark.read.schema(schema).option("header", True).option("escape", '"').csv(root)
-    return back.selectExpr("week_start", "concat(week, '/') AS folder_name", *marts.WEEKLY_OUTPUT)
+    rows = materialize(marts.weekly_backfill(silver), "weekly_backfill")
+    weeks = [r[0] for r in rows.select("week_start").distinct().orderBy("week_start").collect()]
+    with ThreadPoolExecutor(8) as writers:
+        list(writers.map(lambda monday: reports.write_weekly(
+            rows.where(F.col("week_start") == F.lit(monday)), reports_root, monday), weeks))
+    return rows
 
 
 # Star schema.
@@ -170,30 +171,37 @@ def weekly_scheduled_run(spark: SparkSession, bronze: DataFrame, files: DataFram
     """The Monday run: Silver with its gate, weekly report and pointer, star schema, read-back.
 
     Silver is written partitioned by meter week, so the report reads only
-    the reported week. Outputs live under ``root``; each stage records its
-    completion there after its outputs are written, and a stage already
-    recorded is not redone, so a rerun after a stop resumes where it stopped
-    and leaves the same outputs.
+    the reported week. Outputs live under ``root``. Each stage records which run (the
+    reported week and the exact input) wrote its outputs last, so a rerun after a stop
+    resumes where it stopped, while another week or changed input is gated and computed afresh.
     """
     base = root.rstrip("/")
-    silver_path = f"{base}/silver"
-    if not is_done(spark, base, "silver"):
-        bronze_to_silver(spark, bronze, files, silver_path, by_week=True)
-        mark_done(spark, base, "silver")
+    silver_path, reports_root = f"{base}/silver", f"{base}/reports"
     monday, _ = report_week(as_of)
-    reports_root = f"{base}/reports"
-    weekly_stage = f"weekly_{monday:%Y%m%d}"
-    if not is_done(spark, base, weekly_stage):
-        silver_to_weekly_report(spark, silver_io.read_silver_weeks(spark, silver_path, [monday]),
-                                reports_root, as_of)
-        mark_done(spark, base, weekly_stage)
-    if not is_done(spark, base, "star_schema"):
+    run = f"{monday:%Y%m%d}-{_content_id(bronze)}-{_content_id(files)}"
+    if not is_done(spark, base, "silver", run):
+        bronze_to_silver(spark, bronze, files, silver_path, by_week=True,
+                         before_write=lambda: mark_done(spark, base, "silver", ""))
+        mark_done(spark, base, "silver", run)
+    if not is_done(spark, base, "report", run):
+        mark_done(spark, base, "report", "")
+        silver_to_weekly_report(spark, silver_io.read_silver_weeks(spark, silver_path, [monday]), reports_root, as_of)
+        mark_done(spark, base, "report", run)
+    if not is_done(spark, base, "star_schema", run):
+        mark_done(spark, base, "star_schema", "")
         silver_to_star_schema(spark, silver_path, f"{base}/star", load_time).collect()
-        mark_done(spark, base, "star_schema")
+        mark_done(spark, base, "star_schema", run)
     _, report = reports.read_latest(spark, reports_root)
     return report
 
 
+def _content_id(df: DataFrame) -> str:
+    """A number for the rows of ``df`` in any order: how many there are, and the sum of their hashes."""
+    row = F.xxhash64(F.to_json(F.struct(*[F.col(c) for c in df.columns]), {"ignoreNullFields": "false"}))
+    rows, total = df.agg(F.count(F.lit(1)), F.sum(row.cast("decimal(38,0)"))).first()
+    return f"{rows}-{total or 0}"
+
+
 # Incremental refresh of the terminal fact.
 
 def _terminal_facts_for(bronze: DataFrame, load_time: dt.datetime) -> DataFrame:
@@ -230,7 +238,7 @@ def refresh_terminal_fact_table(spark: SparkSession, bronze: DataFrame, files: D
     """
     applied = spark.read.parquet(applied_path)
     new_files = files.select("file_name").distinct().join(applied, "file_name", "left_anti")
-    new_rows = bronze.join(broadcast_if_small(new_files.withColumnRenamed("file_name", "source_file")),
+    new_rows = bronze.join(new_files.withColumnRenamed("file_name", "source_file"),
                            "source_file", "left_semi")
     touched = (marts.dated_staging(cleaning.stage_transactions(cleaning.to_silver(new_rows)))
                .select("transaction_date").distinct())

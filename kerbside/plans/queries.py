@@ -29,7 +29,7 @@ from kerbside.plans import jobs
 from kerbside.sources import silver as silver_io
 from kerbside.sources import tables
 from kerbside.sources.bronze import csv_writer_options
-from kerbside.sources.storage import broadcast_if_small, materialize, run_folder
+from kerbside.sources.storage import materialize, run_folder
 
 # Run date the weekly queries report on when the session does not set
 # ``kerbside.as_of``: its previous week is 10 to 16 June 2024.
@@ -194,10 +194,10 @@ def silver_output_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """All input and output checks; raises naming every failed rule."""
-    txns = tables.meter_txns(spark, data_dir)
-    rows, _ = quality.quality_gate(txns, tables.meter_files(spark, data_dir))
+    txns = tables.clean_txns(spark, data_dir)
+    rows, _ = quality.quality_gate(txns, tables.clean_files(spark, data_dir))
     return spark.createDataFrame(
-        [(r, t, n, n == 0) for r, t, n in rows],
+        [(r, t.replace("meter_", "clean_"), n, n == 0) for r, t, n in rows],
         "rule string, table_name string, failures bigint, passed boolean")
 
 
@@ -423,8 +423,8 @@ def display_export(spark: SparkSession, data_dir: str) -> DataFrame:
 def bronze_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole Bronze-to-Silver job: gate, then replace Silver; raises on a failed rule."""
     path = run_folder(spark, "bronze_to_silver") + "/silver"
-    return jobs.bronze_to_silver(spark, tables.meter_txns(spark, data_dir),
-                                 tables.meter_files(spark, data_dir), path)
+    return jobs.bronze_to_silver(spark, tables.clean_txns(spark, data_dir),
+                                 tables.clean_files(spark, data_dir), path)
 
 
 def silver_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -461,8 +461,8 @@ def weekly_scheduled_run(spark: SparkSession, data_dir: str,
                          as_of: dt.date | str | None = None) -> DataFrame:
     """The Monday run end to end; raises when the Silver gate fails."""
     root = run_folder(spark, "scheduled_run")
-    return jobs.weekly_scheduled_run(spark, tables.meter_txns(spark, data_dir),
-                                     tables.meter_files(spark, data_dir), root,
+    return jobs.weekly_scheduled_run(spark, tables.clean_txns(spark, data_dir),
+                                     tables.clean_files(spark, data_dir), root,
                                      as_of_date(spark, as_of), load_time(spark))
 
 
@@ -478,7 +478,7 @@ def incremental_fact_refresh(spark: SparkSession, data_dir: str,
     txns = tables.meter_txns(spark, data_dir)
     files = tables.meter_files(spark, data_dir)
     early = files.filter(f"delivered_at < TIMESTAMP_NTZ'{cut.isoformat(sep=' ')}'")
-    early_rows = txns.join(broadcast_if_small(early.select(F.col("file_name").alias("source_file"))),
+    early_rows = txns.join(early.select(F.col("file_name").alias("source_file")),
                            "source_file", "left_semi")
     table, applied = f"{base}/daily_terminal_facts", f"{base}/applied_files"
     jobs.build_terminal_fact_table(spark, early_rows, early, table, applied,

@@ -52,6 +52,8 @@ def read_weekly(spark: SparkSession, root: str, folder_name: str) -> DataFrame:
     """Read a week's report back under its declared columns, in report order."""
     df = (spark.read.schema(WEEKLY_SCHEMA).option("header", True).option("enforceSchema", False)
           .option("escape", '"').csv(week_folder(root, folder_name)))
+    if not df.inputFiles():
+        raise PointerError(f"report folder {folder_name} holds no report")
     return weekly_order(df.select(*[F.col(WEEKLY_LABELS[c]).alias(c) for c in WEEKLY_OUTPUT]))
 
 

@@ -41,17 +41,16 @@ def readable_table(spark: SparkSession, path: str) -> bool:
         return False
 
 
-def mark_done(spark: SparkSession, root: str, stage: str) -> None:
-    """Record that ``stage`` of a resumable job under ``root`` completed."""
-    import datetime as dt
-
-    spark.createDataFrame([(stage, dt.datetime.now())], "stage string, completed_at timestamp_ntz") \
+def mark_done(spark: SparkSession, root: str, stage: str, run: str) -> None:
+    """Record that ``run`` completed ``stage`` of a resumable job under ``root``; no other run has then."""
+    spark.createDataFrame([(stage, run)], "stage string, run string") \
         .coalesce(1).write.mode("overwrite").parquet(f"{root.rstrip('/')}/stages/{stage}")
 
 
-def is_done(spark: SparkSession, root: str, stage: str) -> bool:
-    """Whether ``stage`` of a resumable job under ``root`` recorded its completion."""
-    return readable_table(spark, f"{root.rstrip('/')}/stages/{stage}")
+def is_done(spark: SparkSession, root: str, stage: str, run: str) -> bool:
+    """Whether ``run`` was the last to write what ``stage`` writes under ``root``, and completed it."""
+    path = f"{root.rstrip('/')}/stages/{stage}"
+    return readable_table(spark, path) and spark.read.parquet(path).where(f"run = '{run}'").count() == 1
 
 
 def materialize(df: DataFrame, name: str) -> DataFrame:
@@ -64,28 +63,3 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     folder = run_folder(spark, name)
     df.write.mode("overwrite").parquet(folder)
     return spark.read.parquet(folder)
-
-
-# Most rows a side may hold to be broadcast; the session may set kerbside.broadcast.maxRows.
-BROADCAST_MAX_ROWS = 2_000_000
-BROADCAST_CONF = "kerbside.broadcast.maxRows"
-
-
-def within_broadcast_bound(df: DataFrame) -> bool:
-    """Whether ``df`` has at most the configured number of rows to broadcast."""
-    limit = int(df.sparkSession.conf.get(BROADCAST_CONF, None) or BROADCAST_MAX_ROWS)
-    return df.count() <= limit
-
-
-def broadcast_if_small(df: DataFrame) -> DataFrame:
-    """``df`` marked for broadcast when its row count is within the bound.
-
-    The count is taken, not guessed, so a join against a table that grows
-    with the data (such as the file manifest) broadcasts only while that is
-    safe; beyond the bound the join stays a shuffle join, where adaptive
-    execution splits skewed partitions (a file holding a large share of the
-    rows, for instance).
-    """
-    from pyspark.sql import functions as F
-
-    return F.broadcast(df) if within_broadcast_bound(df) else df

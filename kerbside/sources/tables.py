@@ -29,6 +29,16 @@ def meter_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_table(spark, data_dir, METER_FILES)
 
 
+def clean_txns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payment records of deliveries that keep the ingest rules, in the columns of ``meter_txns``."""
+    return load_table(spark, data_dir, "clean_txns")
+
+
+def clean_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The manifest of the files that ``clean_txns`` came in."""
+    return load_table(spark, data_dir, "clean_files")
+
+
 def report_pointers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every write of the latest-report pointer: time and JSON body."""
     return load_table(spark, data_dir, REPORT_POINTERS)

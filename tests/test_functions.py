@@ -123,3 +123,14 @@ def test_report_week_every_day_of_2024(spark):
     for d, monday in zip(days, got):
         assert report_week(d)[0] == monday
         assert monday.weekday() == 0 and 7 <= (d - monday).days <= 13
+
+
+def test_values_out_of_bounds_are_null_and_long_ids_keep_their_digits(spark):
+    from kerbside.functions.money import cents_sql
+    from kerbside.functions.times import parse_day_first_sql
+    from kerbside.operators.cleaning import conform_bronze
+
+    row = spark.createDataFrame([("08/01/2024 10:00\n", 123456789.0, "9007199254740993")], "t string, a double, system_id string")
+    got = row.selectExpr(f"{parse_day_first_sql('t')} AS t", f"{cents_sql('a')} AS a").first()
+    assert got["t"] is None and got["a"] is None
+    assert conform_bronze(row).first()["system_id"] == 9007199254740993

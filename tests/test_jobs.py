@@ -198,13 +198,33 @@ def test_late_arrival_delays_ignore_the_session_zone(spark):
         (dt.date(2024, 1, 15), 1, 70), (dt.date(2024, 3, 18), 2, 7)]
 
 
-def test_merge_paths_agree(spark, odd_dir):
-    from kerbside.plans import queries as q
+def test_later_weeks_run_afresh_in_the_same_storage(spark, scratch):
+    m, rows = fixtures.manifest(spark), fixtures.six_rows()
+    first = jobs.weekly_scheduled_run(spark, fixtures.bronze(spark, rows), m, scratch, dt.date(2024, 1, 15), LOAD).collect()
+    more = rows + [fixtures.replace(rows, 0, system_id=70, amount=50.0, meter_date="16/01/2024 10:00")[0]]
+    both = fixtures.bronze(spark, more)
+    second = jobs.weekly_scheduled_run(spark, both, m, scratch, dt.date(2024, 1, 22), LOAD).collect()
+    want = marts.weekly_summary(cleaning.to_silver(both), "2024-01-22").collect()
+    assert sort_rows(second) == sort_rows(want) and 50.0 <= max(r["total_revenue_eur"] for r in second)
+    broken = fixtures.bronze(spark, fixtures.replace(more, 0, amount=-1.0))
+    with pytest.raises(quality.QualityGateError):
+        jobs.weekly_scheduled_run(spark, broken, m, scratch, dt.date(2024, 1, 29), LOAD)
+    assert silver_io.read_silver(spark, os.path.join(scratch, "silver")).count() == 7
+    again = jobs.weekly_scheduled_run(spark, fixtures.bronze(spark, rows), m, scratch, dt.date(2024, 1, 15), LOAD).collect()
+    assert sort_rows(again) == sort_rows(first)
 
-    small = sort_rows(q.silver_merge_resent(spark, odd_dir).collect())
-    spark.conf.set("kerbside.broadcast.maxRows", "0")
-    try:
-        large = sort_rows(q.silver_merge_resent(spark, odd_dir).collect())
-    finally:
-        spark.conf.unset("kerbside.broadcast.maxRows")
-    assert small == large and small
+
+def test_backfill_replaces_the_reports_that_the_pointer_names(spark, scratch):
+    rows = fixtures.six_rows()
+    jobs.silver_to_weekly_report(spark, cleaning.to_silver(fixtures.bronze(spark, rows)), scratch, dt.date(2024, 1, 15))
+    late = cleaning.to_silver(fixtures.bronze(spark, rows + [fixtures.replace(rows, 0, system_id=70, amount=50.0)[0]]))
+    jobs.weekly_backfill(spark, late, scratch)
+    assert sort_rows(reports.read_latest(spark, scratch)[1].collect()) == sort_rows(
+        marts.weekly_summary(late, "2024-01-15").collect())
+
+
+def test_a_week_folder_without_a_report_is_an_error(spark, scratch):
+    reports.publish_latest(spark, scratch, "week_08012024_14012024/")
+    os.makedirs(os.path.join(scratch, "week_08012024_14012024"))
+    with pytest.raises(deliveries.PointerError):
+        reports.read_latest(spark, scratch)

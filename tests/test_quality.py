@@ -171,25 +171,9 @@ def test_spine_has_no_gaps_and_covers_every_transaction_day(spark, odd_dir):
     assert min(tx_days) == days[0] and max(tx_days) == days[-1] and tx_days <= set(days)
 
 
-def test_duplicate_keys_fingerprint_path_agrees(spark, odd_dir):
-    from kerbside.plans import queries as q
-
-    exact = sorted(tuple(r) for r in q.duplicate_keys(spark, odd_dir).collect())
-    spark.conf.set("kerbside.broadcast.maxRows", "0")
-    try:
-        hashed = sorted(tuple(r) for r in q.duplicate_keys(spark, odd_dir).collect())
-    finally:
-        spark.conf.unset("kerbside.broadcast.maxRows")
-    assert exact == hashed and exact
-
-
-def test_exact_duplicate_rows_both_paths_agree(spark, odd_dir):
-    from kerbside.plans import queries as q
-
-    picked = sorted(map(repr, q.exact_duplicate_rows(spark, odd_dir).collect()))
-    spark.conf.set("kerbside.broadcast.maxRows", "0")
-    try:
-        direct = sorted(map(repr, q.exact_duplicate_rows(spark, odd_dir).collect()))
-    finally:
-        spark.conf.unset("kerbside.broadcast.maxRows")
-    assert picked == direct and picked
+def test_versions_differ_where_a_null_moves_between_columns(spark):
+    rows = fixtures.six_rows()
+    a = fixtures.replace(rows, 0, total_duration=None, paid_duration=3600)[0]
+    b = fixtures.replace(rows, 0, total_duration=3600, paid_duration=None)[0]
+    found = quality.duplicate_keys(fixtures.bronze(spark, [a, b, b])).collect()
+    assert [(r["occurrences"], r["versions"]) for r in found] == [(3, 2)]
