@@ -209,7 +209,7 @@ def test_later_weeks_run_afresh_in_the_same_storage(spark, scratch):
     broken = fixtures.bronze(spark, fixtures.replace(more, 0, amount=-1.0))
     with pytest.raises(quality.QualityGateError):
         jobs.weekly_scheduled_run(spark, broken, m, scratch, dt.date(2024, 1, 29), LOAD)
-    assert silver_io.read_silver(spark, os.path.join(scratch, "silver")).count() == 7
+    assert read_silver(spark, os.path.join(scratch, "silver")).count() == 7
     again = jobs.weekly_scheduled_run(spark, fixtures.bronze(spark, rows), m, scratch, dt.date(2024, 1, 15), LOAD).collect()
     assert sort_rows(again) == sort_rows(first)
 
