@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from kerbside.functions import report_week
 from kerbside.operators import cleaning, deliveries, marts, quality
 from kerbside.sources import catalog, reports, silver as silver_io
-from kerbside.sources.storage import is_done, mark_done, materialize
+from kerbside.sources.storage import is_done, mark_done, materialize, readable_table
 
 
 class RowCountMismatch(RuntimeError):
@@ -103,6 +103,40 @@ def silver_with_quarantine(spark: SparkSession, bronze: DataFrame, files: DataFr
     return QuarantineResult(out, held, int(extras["rows"]))
 
 
+# Silver that holds one version of each transaction.
+
+def merge_into_silver(spark: SparkSession, bronze: DataFrame, files: DataFrame, path: str) -> None:
+    """Merge delivered rows into the Silver table at ``path``, which the first merge creates.
+
+    Each transaction id keeps the version delivered last; rows without an id are all kept. The order of merges
+    does not matter, and merging the same files again changes nothing. The table is partitioned by meter week.
+    Of the weeks that no merged row belongs to or replaces a row of, only ids and delivery times are read.
+    Weeks are swapped when all are written; Parquet folders have no atomic swap, so if the job dies in that
+    moment, merge all files into a new table.
+    """
+    week, version = silver_io.WEEK_COLUMN, F.struct("delivered_at", "source_file")
+    newest = deliveries.latest_versions(deliveries.with_delivery(bronze, files))
+    new = materialize(silver_io.with_week(cleaning.to_silver(newest, keep=["delivered_at", "source_file"])), "delivered")
+    if readable_table(spark, path):
+        stored = silver_io.merged_rows(spark, path)
+        met = materialize(stored.select("system_id", week, version.alias("old")).join(
+            new.select("system_id", version.alias("new")), "system_id").selectExpr("system_id", week, "old > new AS stays"),
+            "stored_versions")
+        new = new.join(met.where("stays"), "system_id", "left_anti").select(*new.columns)
+        touched = new.select(week).union(met.where("NOT stays").select(week)).distinct()
+        # One row per week of the calendar.
+        weeks = [r[0] for r in touched.collect()]
+        again = new.where("system_id IS NULL").select("source_file", F.lit(True).alias("no_id")).distinct()
+        kept = (stored.where(silver_io.in_weeks_sql(weeks))
+                .join(new.select("system_id"), "system_id", "left_anti")
+                .withColumn("no_id", F.col("system_id").isNull())
+                .join(again, ["source_file", "no_id"], "left_anti").select(*new.columns))
+        # Only weeks with rows are replaced, so each gets a blank row that readers skip: all its others may have moved.
+        new = new.unionByName(kept).unionByName(touched, allowMissingColumns=True)
+    (new.repartitionByRange(week, "system_id").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(week).parquet(path))
+
+
 # Weekly report.
 
 def silver_to_weekly_report(spark: SparkSession, silver: DataFrame, reports_root: str,
@@ -220,31 +254,39 @@ def read_terminal_fact_table(spark: SparkSession, table_path: str) -> DataFrame:
 
 
 def build_terminal_fact_table(spark: SparkSession, bronze: DataFrame, files: DataFrame, table_path: str,
-                              applied_path: str, load_time: dt.datetime) -> None:
-    """Build the terminal fact from the rows of the given files; record the files applied."""
+                              history_path: str, load_time: dt.datetime) -> None:
+    """Build the terminal fact from the rows of the given files.
+
+    ``history_path`` then holds the rows as Silver, by load and meter week, and the log of the files applied.
+    """
+    silver = silver_io.with_week(cleaning.to_silver(bronze)).withColumn("load", F.lit(0))
+    (silver.repartitionByRange(silver_io.WEEK_COLUMN, "system_id").write.mode("overwrite")
+     .partitionBy("load", silver_io.WEEK_COLUMN).parquet(f"{history_path}/rows"))
     _write_days(_terminal_facts_for(bronze, load_time), table_path)
-    files.select("file_name").distinct().write.mode("overwrite").parquet(applied_path)
+    files.select("file_name", F.lit(0).alias("load")).distinct().write.mode("overwrite").parquet(f"{history_path}/files")
 
 
 def refresh_terminal_fact_table(spark: SparkSession, bronze: DataFrame, files: DataFrame, table_path: str,
-                                applied_path: str, load_time: dt.datetime) -> DataFrame:
+                                history_path: str, load_time: dt.datetime) -> DataFrame:
     """Apply newly delivered files, recomputing only the days their rows touch.
 
-    ``bronze`` and ``files`` hold everything delivered so far. Files already
-    in the append-only applied log are skipped; the days touched by the new
-    files are recomputed from all rows of those days and replace their
-    partitions, while every other day keeps its rows and load time. The log
-    is appended last, so a stop before it just redoes the same days.
+    ``bronze`` holds at least the rows of the new files; files already in the log are skipped. The new
+    rows are stored as one more load, then the touched days are recomputed from the stored weeks that hold
+    them, and every other day keeps its rows and load time. The log is appended last, so after a stop
+    before it the next run replaces the unfinished load.
     """
-    applied = spark.read.parquet(applied_path)
-    new_files = files.select("file_name").distinct().join(applied, "file_name", "left_anti")
-    new_rows = bronze.join(new_files.withColumnRenamed("file_name", "source_file"),
-                           "source_file", "left_semi")
-    touched = (marts.dated_staging(cleaning.stage_transactions(cleaning.to_silver(new_rows)))
-               .select("transaction_date").distinct())
-    # One row per calendar day: bounded by the time span, safe to broadcast.
-    all_facts = _terminal_facts_for(bronze, load_time)
-    recomputed = all_facts.join(F.broadcast(touched), "transaction_date", "left_semi")
-    _write_days(recomputed, table_path)
-    new_files.write.mode("append").parquet(applied_path)
+    applied = spark.read.parquet(f"{history_path}/files")
+    load = (applied.agg(F.max("load")).first()[0] or 0) + 1
+    new_files = materialize(files.select("file_name").distinct().join(applied, "file_name", "left_anti"), "new_files")
+    new_rows = bronze.join(new_files.withColumnRenamed("file_name", "source_file"), "source_file", "left_semi")
+    silver_io.write_silver(cleaning.to_silver(new_rows), f"{history_path}/rows/load={load}", by_week=True)
+    added = spark.read.parquet(f"{history_path}/rows").where(F.col("load") == load)
+    # Weeks and days: bounded by the time span, not by the number of rows.
+    weeks = [r[0] for r in added.select(silver_io.WEEK_COLUMN).distinct().collect() if r[0]]
+    if weeks:
+        touched = marts.dated_staging(cleaning.stage_transactions(added)).select("transaction_date").distinct()
+        staged = cleaning.stage_transactions(silver_io.read_silver_weeks(spark, f"{history_path}/rows", weeks))
+        facts = marts.daily_terminal_facts(staged, load_time)
+        _write_days(facts.join(F.broadcast(touched), "transaction_date", "left_semi"), table_path)
+    new_files.select("file_name", F.lit(load).alias("load")).write.mode("append").parquet(f"{history_path}/files")
     return read_terminal_fact_table(spark, table_path)

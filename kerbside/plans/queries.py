@@ -24,7 +24,7 @@ from kerbside.functions import (
 )
 from kerbside.functions import report_week
 from kerbside.operators import analytics, cleaning, deliveries, marts, quality
-from kerbside.schemas import PAYMENT_MAPPING
+from kerbside.schemas import PAYMENT_MAPPING, SILVER_COLUMNS
 from kerbside.plans import jobs
 from kerbside.sources import silver as silver_io
 from kerbside.sources import tables
@@ -387,9 +387,28 @@ def merged_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest.unionByName(txns.filter("system_id IS NULL"))
 
 
-def silver_merge_resent(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Silver keeping only the latest delivered version of each transaction id."""
-    return cleaning.to_silver(merged_bronze(spark, data_dir))
+# Deliveries before this time build the tables that later ones are merged into.
+DEFAULT_CUTOFF = dt.datetime(2024, 7, 1)
+
+
+def _delivered_before(spark: SparkSession, data_dir: str, cutoff: dt.datetime | None) -> tuple[DataFrame, DataFrame]:
+    """The files delivered before ``cutoff``, and their names as ``source_file``."""
+    at = (cutoff or DEFAULT_CUTOFF).isoformat(sep=" ")
+    early = tables.meter_files(spark, data_dir).filter(f"delivered_at < TIMESTAMP_NTZ'{at}'")
+    return early, early.select(F.col("file_name").alias("source_file"))
+
+
+def silver_merge_resent(spark: SparkSession, data_dir: str, cutoff: dt.datetime | None = None) -> DataFrame:
+    """Silver keeping only the latest delivered version of each transaction id.
+
+    Built from the files delivered before ``cutoff``; the later ones are then merged into the stored table.
+    """
+    path = run_folder(spark, "silver_merge_resent")
+    txns, files = tables.meter_txns(spark, data_dir), tables.meter_files(spark, data_dir)
+    _, early = _delivered_before(spark, data_dir, cutoff)
+    for how in ("left_semi", "left_anti"):
+        jobs.merge_into_silver(spark, txns.join(early, "source_file", how), files, path)
+    return silver_io.merged_rows(spark, path).select(*SILVER_COLUMNS)
 
 
 def correction_impact(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -466,21 +485,14 @@ def weekly_scheduled_run(spark: SparkSession, data_dir: str,
                                      as_of_date(spark, as_of), load_time(spark))
 
 
-# Deliveries before this time form the initial build of the refreshed fact table.
-DEFAULT_CUTOFF = dt.datetime(2024, 7, 1)
-
-
 def incremental_fact_refresh(spark: SparkSession, data_dir: str,
                              cutoff: dt.datetime | None = None) -> DataFrame:
     """Terminal facts built from files before ``cutoff``, then refreshed with the rest."""
-    cut = cutoff or DEFAULT_CUTOFF
     base = run_folder(spark, "incremental_fact_refresh")
     txns = tables.meter_txns(spark, data_dir)
-    files = tables.meter_files(spark, data_dir)
-    early = files.filter(f"delivered_at < TIMESTAMP_NTZ'{cut.isoformat(sep=' ')}'")
-    early_rows = txns.join(early.select(F.col("file_name").alias("source_file")),
-                           "source_file", "left_semi")
-    table, applied = f"{base}/daily_terminal_facts", f"{base}/applied_files"
-    jobs.build_terminal_fact_table(spark, early_rows, early, table, applied,
+    early, names = _delivered_before(spark, data_dir, cutoff)
+    table, history = f"{base}/daily_terminal_facts", f"{base}/history"
+    jobs.build_terminal_fact_table(spark, txns.join(names, "source_file", "left_semi"), early, table, history,
                                    load_time(spark) - dt.timedelta(days=1))
-    return jobs.refresh_terminal_fact_table(spark, txns, files, table, applied, load_time(spark))
+    return jobs.refresh_terminal_fact_table(spark, txns, tables.meter_files(spark, data_dir), table, history,
+                                            load_time(spark))

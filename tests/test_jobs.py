@@ -9,8 +9,8 @@ import pytest
 
 from kerbside.operators import cleaning, deliveries, marts, quality
 from kerbside.plans import jobs
-from kerbside.schemas import BRONZE_HEADER
-from kerbside.sources import reports
+from kerbside.schemas import BRONZE_HEADER, SILVER_COLUMNS
+from kerbside.sources import reports, silver as silver_io
 from kerbside.sources.silver import read_silver
 from tests import fixtures
 from tests.compare import sort_rows
@@ -228,3 +228,23 @@ def test_a_week_folder_without_a_report_is_an_error(spark, scratch):
     os.makedirs(os.path.join(scratch, "week_08012024_14012024"))
     with pytest.raises(deliveries.PointerError):
         reports.read_latest(spark, scratch)
+
+
+def test_merging_deliveries_into_stored_silver(spark, scratch):
+    rows = fixtures.six_rows()
+    # Made up: ids 1 and 4 are sent again, which leaves the week of id 4 empty, and a row without an id comes in a second file.
+    late = [fixtures.replace(rows, 0, meter_date="09/01/2024 10:00", amount=4.0, source_file="late.csv")[0],
+            fixtures.replace(rows, 3, meter_date="bad", source_file="late.csv")[3],
+            fixtures.replace(rows, 4, source_file="late.csv")[4]]
+    files = fixtures.manifest(spark).unionByName(spark.createDataFrame(
+        [("late.csv", "a", dt.date(2024, 1, 22), dt.datetime(2024, 1, 22, 6), [])], fixtures.manifest(spark).schema))
+    want = sort_rows(cleaning.to_silver(fixtures.bronze(spark, [*rows[1:3], *rows[4:], *late])).collect())
+
+    def stored(path):
+        return sort_rows(silver_io.merged_rows(spark, path).select(*SILVER_COLUMNS).collect())
+
+    for name, parts in (("in order", [rows, late, late, rows]), ("late first", [late, rows]), ("at once", [rows + late])):
+        path = os.path.join(scratch, name)
+        for part in parts:
+            jobs.merge_into_silver(spark, fixtures.bronze(spark, part), files, path)
+        assert stored(path) == want, name
