@@ -1,7 +1,7 @@
 """Daily park facts kept current as delivered files stream in.
 
 Each micro-batch of the manifest stream brings the rows of its files (every
-file, columns matched by header name); their partial sums per
+file, whatever its header); their partial sums per
 park-day are added to the previous version of a small state table (sums and
 counts per park-day), and the result is written as the version of this batch
 id. Days a batch touches get the batch's time as ``loaded_at``; others keep
@@ -21,7 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 from kerbside.functions import ratio_half_up_sql
 from kerbside.operators import cleaning, marts
 from kerbside.sources.storage import readable_table
-from kerbside.streaming.ingest import batch_rows, manifest_stream
+from kerbside.streaming.ingest import RowsOf, manifest_stream
 
 KEYS = ["transaction_date", "park_id", "park_name"]
 
@@ -113,14 +113,14 @@ def read_state(spark: SparkSession, root: str, version: int | None) -> DataFrame
     return spark.read.parquet(f"{root}/state/version={version}")
 
 
-def start_park_fact_stream(spark: SparkSession, landing: str, delivery_root: str, fact_root: str,
+def start_park_fact_stream(spark: SparkSession, landing: str, rows_of: RowsOf, fact_root: str,
                            checkpoint: str, files_per_batch: int = 1,
                            available_now: bool = True) -> StreamingQuery:
     """Start keeping the daily park fact current; returns the running query."""
     root = fact_root.rstrip("/")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        rows, _ = batch_rows(spark, batch, delivery_root, accept_all=True)
+        rows = rows_of(batch)
         if rows is None:
             return
         delta = partial_sums(cleaning.stage_transactions(cleaning.to_silver(rows)))

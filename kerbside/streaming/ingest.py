@@ -1,15 +1,18 @@
 """Continuous Silver load from delivered files.
 
-The delivery manifest (one record per landed CSV file, with its header) is
+The delivery manifest (one record per landed file, with its header) is
 read as a stream in landing order. Each micro-batch validates the headers of
-its files, sets rejected files aside, reads only the accepted files it names
-(columns matched by header) and writes their rows as Silver under the batch's
-id. A replayed batch after a restart rewrites the same batch folder, so each
+its files, sets rejected files aside, fetches the rows of the accepted files
+and writes them as Silver under the batch's id. The rows come from the CSV
+files themselves (``csv_rows``) or from a table of delivered rows
+(``stored_rows``). A replayed batch after a restart rewrites the same batch folder, so each
 file is applied exactly once; progress lives in the checkpoint folder.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -27,29 +30,40 @@ def manifest_stream(spark: SparkSession, landing: str, files_per_batch: int = 1)
             .parquet(landing))
 
 
-def batch_rows(spark: SparkSession, batch: DataFrame, delivery_root: str,
-               accept_all: bool = False) -> tuple[DataFrame | None, DataFrame]:
-    """Bronze rows of one micro-batch's files, and the files rejected by header.
+# Finds the Bronze rows of files given by ``file_name``, ``delivery_week`` and ``header``; None when there are no files.
+RowsOf = Callable[[DataFrame], DataFrame | None]
+
 
-    Without ``accept_all`` only files carrying every required name are read.
-    The batch holds a bounded number of manifest records, so its file names
-    are fetched to list the files to read.
+def csv_rows(spark: SparkSession, root: str, accept_all: bool = False) -> RowsOf:
+    """Rows read from the CSV files under ``root``, columns matched by header; empty text is NULL.
+
+    Spark lists the files to read by name, so the names of one micro-batch pass through the driver.
+    Land the manifest in files of some thousand records, and ``files_per_batch`` bounds them.
     """
-    checked = batch.join(deliveries.header_validation(batch), "file_name")
-    rejected = checked.filter(~F.col("accepted")).select("file_name", "delivered_at", "header", "missing")
-    readable = checked if accept_all else checked.filter("accepted")
-    readable = readable.select("file_name", "header")
-    names = [r["file_name"] for r in readable.select("file_name").collect()]
-    if not names:
-        return None, rejected
-    return read_delivered_csv(spark, delivery_root, readable, files=names, accept_all=accept_all), rejected
+    def read(files: DataFrame) -> DataFrame | None:
+        names = [r["file_name"] for r in files.select("file_name").collect()]
+        return read_delivered_csv(spark, root, files, files=names, accept_all=accept_all) if names else None
+
+    return read
+
+
+def stored_rows(spark: SparkSession, path: str) -> RowsOf:
+    """Rows from a Bronze table partitioned by ``delivery_week``; only the weeks of the batch's files are read."""
+    def read(files: DataFrame) -> DataFrame | None:
+        weeks = [f"DATE'{r[0]}'" for r in files.select("delivery_week").distinct().collect()]
+        if not weeks:
+            return None
+        rows = spark.read.parquet(path).where(f"delivery_week IN ({', '.join(weeks)})").drop("delivery_week")
+        return rows.join(files.select(F.col("file_name").alias("source_file")), "source_file", "left_semi")
+
+    return read
 
 
 def _batch_folder(root: str, batch_id: int) -> str:
     return f"{root.rstrip('/')}/batch_id={batch_id}"
 
 
-def start_silver_ingest(spark: SparkSession, landing: str, delivery_root: str, silver_path: str,
+def start_silver_ingest(spark: SparkSession, landing: str, rows_of: RowsOf, silver_path: str,
                         quarantine_path: str, checkpoint: str, files_per_batch: int = 1,
                         available_now: bool = True) -> StreamingQuery:
     """Start the continuous Silver load; returns the running query.
@@ -59,8 +73,10 @@ def start_silver_ingest(spark: SparkSession, landing: str, delivery_root: str, s
     """
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        rows, rejected = batch_rows(spark, batch, delivery_root)
+        checked = batch.join(deliveries.header_validation(batch), "file_name")
+        rejected = checked.filter("NOT accepted").select("file_name", "delivered_at", "header", "missing")
         rejected.write.mode("overwrite").parquet(_batch_folder(quarantine_path, batch_id))
+        rows = rows_of(checked.filter("accepted").select("file_name", "delivery_week", "header"))
         if rows is not None:
             silver = cleaning.to_silver(rows, keep=["source_file"])
             silver.write.mode("overwrite").parquet(_batch_folder(silver_path, batch_id))

@@ -19,7 +19,7 @@ def canon(v):
         return v
     if isinstance(v, float):
         if math.isnan(v):
-            return None
+            return "NaN"
         return round(v, 6)
     if isinstance(v, decimal.Decimal):
         return round(float(v), 6)

@@ -61,7 +61,7 @@ def test_streaming_silver_equals_batch(spark, scratch):
     manifest, txns = deliveries(spark, root)
     silver, held, cp = (os.path.join(scratch, p) for p in ("silver", "quarantine", "checkpoint"))
     run_twice(spark, manifest, landing,
-              lambda: ingest.start_silver_ingest(spark, landing, root, silver, held, cp))
+              lambda: ingest.start_silver_ingest(spark, landing, ingest.csv_rows(spark, root), silver, held, cp))
     got = ingest.read_ingested_silver(spark, silver)
     assert got.columns == SILVER_COLUMNS + ["source_file"]
     batch = cleaning.to_silver(bronze_io.read_delivered_csv(spark, root, manifest), keep=["source_file"])
@@ -71,12 +71,25 @@ def test_streaming_silver_equals_batch(spark, scratch):
     assert rejected == ["in/b/2024-01-15/two.csv", "in/b/2024-01-22/three.csv"]
 
 
+def test_streaming_from_stored_rows_keeps_empty_text(spark, scratch):
+    manifest, txns = deliveries(spark, os.path.join(scratch, "files"))
+    table, landing = os.path.join(scratch, "bronze"), os.path.join(scratch, "landing")
+    txns.join(manifest.selectExpr("file_name AS source_file", "delivery_week"), "source_file").write.partitionBy(
+        "delivery_week").parquet(table)
+    silver, held, cp = (os.path.join(scratch, p) for p in ("silver", "quarantine", "checkpoint"))
+    run_twice(spark, manifest, landing,
+              lambda: ingest.start_silver_ingest(spark, landing, ingest.stored_rows(spark, table), silver, held, cp))
+    accepted = cleaning.to_silver(txns.where("source_file LIKE '%one.csv'"), keep=["source_file"])
+    got = ingest.read_ingested_silver(spark, silver).collect()
+    assert sort_rows(got) == sort_rows(accepted.collect()) and {r["banking_id"] for r in got} == {""}
+
+
 def test_streaming_park_facts_equal_batch(spark, scratch):
     root, landing = os.path.join(scratch, "files"), os.path.join(scratch, "landing")
     manifest, txns = deliveries(spark, root)
     fact_root, cp = os.path.join(scratch, "facts"), os.path.join(scratch, "checkpoint")
     run_twice(spark, manifest, landing,
-              lambda: facts.start_park_fact_stream(spark, landing, root, fact_root, cp))
+              lambda: facts.start_park_fact_stream(spark, landing, ingest.csv_rows(spark, root, accept_all=True), fact_root, cp))
     got = facts.read_park_facts(spark, fact_root)
     batch = marts.daily_park_facts(cleaning.stage_transactions(cleaning.to_silver(txns)), LOAD)
     assert sort_rows(got.drop("loaded_at").collect()) == sort_rows(batch.drop("loaded_at").collect())
@@ -102,13 +115,13 @@ def test_replayed_batches_apply_once(spark, scratch):
     fact_root, cp_facts = os.path.join(scratch, "facts"), os.path.join(scratch, "cp_facts")
     land(manifest, landing, "2024-01-15")
     land(manifest, landing, "2024-01-22")
-    ingest.start_silver_ingest(spark, landing, root, silver, held, cp).awaitTermination()
-    facts.start_park_fact_stream(spark, landing, root, fact_root, cp_facts).awaitTermination()
+    ingest.start_silver_ingest(spark, landing, ingest.csv_rows(spark, root), silver, held, cp).awaitTermination()
+    facts.start_park_fact_stream(spark, landing, ingest.csv_rows(spark, root, accept_all=True), fact_root, cp_facts).awaitTermination()
     before_silver = sort_rows(ingest.read_ingested_silver(spark, silver).collect())
     before_facts = sort_rows(facts.read_park_facts(spark, fact_root).drop("loaded_at").collect())
     _forget_last_commit(cp)
     _forget_last_commit(cp_facts)
-    ingest.start_silver_ingest(spark, landing, root, silver, held, cp).awaitTermination()
-    facts.start_park_fact_stream(spark, landing, root, fact_root, cp_facts).awaitTermination()
+    ingest.start_silver_ingest(spark, landing, ingest.csv_rows(spark, root), silver, held, cp).awaitTermination()
+    facts.start_park_fact_stream(spark, landing, ingest.csv_rows(spark, root, accept_all=True), fact_root, cp_facts).awaitTermination()
     assert sort_rows(ingest.read_ingested_silver(spark, silver).collect()) == before_silver
     assert sort_rows(facts.read_park_facts(spark, fact_root).drop("loaded_at").collect()) == before_facts
