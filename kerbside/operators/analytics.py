@@ -278,3 +278,87 @@ def card_id_reuse(bronze: DataFrame) -> DataFrame:
         F.expr(f"max({meter_ts}) AS last_meter_ts"),
     )
     return g.filter("transactions > 1")
+
+
+# Use of the parks.
+
+def terminal_weeks(staged: DataFrame) -> DataFrame:
+    """Per terminal and week with payments: first and last day, and the paid minutes."""
+    day = "CAST(terminal_timestamp AS DATE)"
+    return staged.filter("terminal_timestamp IS NOT NULL").groupBy(
+        "park_id", "terminal_id", F.expr(f"{week_start_sql(day)} AS week_start")).agg(
+        F.expr(f"min({day}) AS first_day"), F.expr(f"max({day}) AS last_day"),
+        F.expr("sum(paid_duration_minutes) AS paid_minutes"))
+
+
+def park_weekly_utilisation(terminals: DataFrame) -> DataFrame:
+    """Paid hours sold per park and week against the hours its terminals were active.
+
+    ``terminals`` is the result of ``terminal_weeks``. A terminal counts as active, day and night, from its
+    first payment to its last, so a park keeps its row in weeks that sold nothing.
+    """
+    spans = terminals.groupBy("park_id", "terminal_id").agg(
+        F.min("first_day").alias("first_day"), F.max("last_day").alias("last_day"))
+    first_week, last_week = week_start_sql("first_day"), week_start_sql("last_day")
+    active = spans.selectExpr("*", f"explode(sequence({first_week}, {last_week}, INTERVAL 7 DAYS)) AS week_start").selectExpr(
+        "week_start", "park_id", "0L AS paid", "1 AS terminals",
+        "datediff(least(last_day, date_add(week_start, 6)), greatest(first_day, week_start)) + 1 AS days")
+    paid = terminals.selectExpr("week_start", "park_id", "coalesce(paid_minutes, 0L) AS paid", "0 AS terminals", "0 AS days")
+    return active.unionByName(paid).groupBy("week_start", "park_id").agg(
+        F.sum("terminals").alias("active_terminals"), (F.sum("days") * 24).alias("active_hours"),
+        (F.sum("paid") / 60).alias("paid_hours")).withColumn("utilisation", F.expr("paid_hours / active_hours"))
+
+
+def peak_occupancy(staged: DataFrame) -> DataFrame:
+    """The most paid stays running at once in each park on each day, and the earliest moment of it.
+
+    Stays are cut at midnight and reduced to the net change per park and moment before they are put in
+    order, so a busy park sorts at most one row per moment of a day, however many stays it has.
+    """
+    stays = staged.filter("end_timestamp > terminal_timestamp").selectExpr(
+        "park_id", "terminal_timestamp AS begins", "end_timestamp AS ends",
+        "explode(sequence(CAST(terminal_timestamp AS DATE), "
+        "CAST(end_timestamp - INTERVAL 1 MICROSECOND AS DATE), INTERVAL 1 DAY)) AS date_day")
+    midnight = "to_timestamp_ntz(date_day)"
+    changes = stays.selectExpr("park_id", "date_day", "inline(array("
+                               f"struct(greatest(begins, {midnight}) AS moment, 1 AS change), "
+                               "struct(ends AS moment, -1 AS change)))").filter("CAST(moment AS DATE) = date_day")
+    net = changes.groupBy("park_id", "date_day", "moment").agg(F.sum("change").alias("change"))
+    running = F.sum("change").over(Window.partitionBy("park_id", "date_day").orderBy("moment"))
+    peaks = net.withColumn("running", running).withColumn("second", F.expr(f"timestampdiff(SECOND, {midnight}, moment)"))
+    return peaks.groupBy("park_id", "date_day").agg(F.expr("max(struct(running, -second AS before, moment)) AS peak")).selectExpr(
+        "park_id", "date_day", "peak.running AS peak_stays", "peak.moment AS peak_at")
+
+
+FORECAST_WEEKS = 8
+
+
+def forecast_weeks(park_facts: DataFrame, history: int = FORECAST_WEEKS) -> DataFrame:
+    """Each park's revenue in the coming week, and what the same forecast would have said in the last eight.
+
+    The forecast is the mean of up to ``history`` weeks before; 0 in the very first week. Weeks without
+    payments count as 0. Parks times weeks bound the size of everything after the first aggregation.
+    """
+    known = park_facts.groupBy("park_id", F.expr(f"{week_start_sql('transaction_date')} AS week_start")).agg(
+        F.sum("total_revenue").alias("revenue"))
+    span = known.agg(F.min("week_start").alias("first"), F.max("week_start").alias("last"))
+    weeks = span.filter("first IS NOT NULL").selectExpr(
+        "last", "explode(sequence(first, date_add(last, 7), INTERVAL 7 DAYS)) AS week_start")
+    grid = known.select("park_id").distinct().join(F.broadcast(weeks))
+    filled = grid.join(known, ["park_id", "week_start"], "left").withColumn("revenue", F.expr(
+        "CASE WHEN week_start <= last THEN CAST(coalesce(revenue, 0) AS DECIMAL(30,2)) END"))
+    in_order = Window.partitionBy("park_id").orderBy("week_start")
+    mean = F.avg(F.col("revenue").cast("double")).over(in_order.rowsBetween(-history, -1))
+    return filled.select(
+        "park_id", "week_start", "last", F.coalesce(mean, F.lit(0.0)).alias("forecast_revenue"),
+        F.col("revenue").alias("actual_revenue"), F.lag("revenue").over(in_order).alias("previous_revenue"),
+    ).filter("week_start > date_sub(last, 56)").drop("last")
+
+
+def forecast_error(weeks: DataFrame) -> float | None:
+    """Squared error of the forecasts over that of repeating the week before; below 1 is better than repeating."""
+    def squared(guess: str) -> str:
+        return f"sum(power(CAST({guess} AS DOUBLE) - CAST(actual_revenue AS DOUBLE), 2))"
+
+    return weeks.filter("actual_revenue IS NOT NULL AND previous_revenue IS NOT NULL").selectExpr(
+        f"try_divide({squared('forecast_revenue')}, {squared('previous_revenue')})").first()[0]

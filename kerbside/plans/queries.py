@@ -9,6 +9,7 @@ shared checkpoint folder (see ``kerbside.sources.storage``).
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,6 +32,8 @@ from kerbside.sources import tables
 from kerbside.sources.bronze import csv_writer_options
 from kerbside.sources.storage import materialize, run_folder
 
+log = logging.getLogger(__name__)
+
 # Run date the weekly queries report on when the session does not set
 # ``kerbside.as_of``: its previous week is 10 to 16 June 2024.
 DEFAULT_AS_OF = dt.date(2024, 6, 19)
@@ -335,6 +338,28 @@ def approx_paid_minutes_quantiles(spark: SparkSession, data_dir: str) -> DataFra
     return analytics.approx_paid_minutes_quantiles(silver_transactions(spark, data_dir))
 
 
+def park_weekly_utilisation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Paid hours sold per park and week against the hours its terminals were active."""
+    weeks = materialize(analytics.terminal_weeks(staged_transactions(spark, data_dir)), "terminal_weeks")
+    return analytics.park_weekly_utilisation(weeks)
+
+
+def peak_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most paid stays running at once in each park on each day; a re-sent ticket counts once."""
+    return analytics.peak_occupancy(cleaning.stage_transactions(cleaning.to_silver(merged_bronze(spark, data_dir))))
+
+
+def weekly_revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each park's expected revenue next week, beside forecasts and results of the last eight weeks.
+
+    Logs how the forecasts did in those weeks against repeating the week before.
+    """
+    facts = materialize(daily_park_facts(spark, data_dir), "daily_park_facts")
+    weeks = materialize(analytics.forecast_weeks(facts), "forecast_weeks")
+    log.info("squared error over that of repeating the week before: %s", analytics.forecast_error(weeks))
+    return weeks.drop("previous_revenue")
+
+
 # Deliveries and pointers.
 
 def file_header_validation(spark: SparkSession, data_dir: str) -> DataFrame:

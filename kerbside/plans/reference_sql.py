@@ -512,6 +512,30 @@ CARD_ID_REUSE_SQL = f"""SELECT card_trans_id, count(DISTINCT system_id) AS trans
 FROM meter_txns WHERE card_trans_id IS NOT NULL AND card_trans_id <> '' AND system_id IS NOT NULL
 GROUP BY card_trans_id HAVING count(DISTINCT system_id) > 1"""
 
+PARK_WEEKLY_UTILISATION_SQL = _with(SILVER_CTE, STAGED_CTE, f"""days AS (
+  SELECT park_id, terminal_id, CAST(unnest(generate_series(min(CAST(terminal_timestamp AS DATE)),
+    max(CAST(terminal_timestamp AS DATE)), INTERVAL 1 DAY)) AS DATE) AS active_day
+  FROM staged WHERE terminal_timestamp IS NOT NULL GROUP BY park_id, terminal_id)""", f"""active AS (
+  SELECT {_week('active_day')} AS week_start, park_id, count(DISTINCT terminal_id) AS active_terminals,
+    24 * count(*) AS active_hours FROM days GROUP BY ALL)""", f"""paid AS (
+  SELECT {_week('terminal_timestamp')} AS week_start, park_id, sum(paid_duration_minutes) / 60.0 AS hours
+  FROM staged WHERE terminal_timestamp IS NOT NULL GROUP BY ALL)""") + """SELECT week_start, park_id, active_terminals,
+  active_hours, CAST(coalesce(hours, 0) AS DOUBLE) AS paid_hours,
+  CAST(coalesce(hours, 0) AS DOUBLE) / active_hours AS utilisation
+FROM active LEFT JOIN paid USING (week_start, park_id)"""
+
+# The number of stays can only reach its peak when one begins or at midnight.
+PEAK_OCCUPANCY_SQL = _with(
+    _MERGED, SILVER_CTE.replace("FROM meter_txns)", "FROM merged_bronze)"), STAGED_CTE,
+    """stays AS (SELECT park_id, terminal_timestamp AS s, end_timestamp AS e FROM staged
+  WHERE end_timestamp > terminal_timestamp)""", """moments AS (
+  SELECT park_id, s AS moment FROM stays UNION
+  SELECT park_id, unnest(generate_series(date_trunc('day', s) + INTERVAL 1 DAY, e - INTERVAL 1 MICROSECOND, INTERVAL 1 DAY))
+  FROM stays)""", """running AS (SELECT park_id, moment, count(*) AS n FROM moments JOIN stays USING (park_id)
+  WHERE s <= moment AND e > moment GROUP BY ALL)""") + """SELECT park_id, CAST(moment AS DATE) AS date_day, n AS peak_stays,
+  moment AS peak_at
+FROM running QUALIFY row_number() OVER (PARTITION BY park_id, date_day ORDER BY n DESC, moment) = 1"""
+
 # Query name -> reference SQL. Queries stamped with a load time are compared
 # without that column (see ``STAMP_COLUMNS``).
 REFERENCE_SQL = {
@@ -553,6 +577,8 @@ REFERENCE_SQL = {
     "hourly_transaction_profile": HOURLY_TRANSACTION_PROFILE_SQL,
     "top_terminals_weekly": TOP_TERMINALS_WEEKLY_SQL,
     "park_revenue_trend": PARK_REVENUE_TREND_SQL,
+    "park_weekly_utilisation": PARK_WEEKLY_UTILISATION_SQL,
+    "peak_occupancy": PEAK_OCCUPANCY_SQL,
     "file_header_validation": FILE_HEADER_VALIDATION_SQL,
     "pointer_audit": POINTER_AUDIT_SQL,
     "read_latest": READ_LATEST_SQL,

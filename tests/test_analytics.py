@@ -145,3 +145,31 @@ def test_correction_impact_counts_superseded_versions(spark):
     got = [tuple(r) for r in deliveries.correction_impact(cleaning.to_silver(bronze),
                                                           cleaning.to_silver(merged)).collect()]
     assert got == [(dt.date(2024, 1, 8), 1001, 3, 2, 3.51, 2.51, 1.0)]
+
+
+def test_park_use_on_known_stays(spark):
+    # Made-up stays: park 1001 has two at once on the 8th from 09:30, and one that passes midnight.
+    rows = fixtures.six_rows()
+    times = [("08/01/2024 09:00", "08/01/2024 10:00"), ("08/01/2024 09:30", "08/01/2024 11:00"),
+             ("08/01/2024 10:00", "08/01/2024 10:30"), ("15/01/2024 23:00", "16/01/2024 01:00")]
+    stays = [fixtures.replace(rows, 0, system_id=i, meter_date=begins, end_date=ends, paid_duration=3600)[0]
+             for i, (begins, ends) in enumerate(times)]
+    staged = cleaning.stage_transactions(cleaning.to_silver(fixtures.bronze(spark, stays)))
+    assert sorted(tuple(r) for r in analytics.peak_occupancy(staged).collect()) == [
+        (1001, dt.date(2024, 1, 8), 2, dt.datetime(2024, 1, 8, 9, 30)),
+        (1001, dt.date(2024, 1, 15), 1, dt.datetime(2024, 1, 15, 23, 0)),
+        (1001, dt.date(2024, 1, 16), 1, dt.datetime(2024, 1, 16, 0, 0))]
+    use = analytics.park_weekly_utilisation(analytics.terminal_weeks(staged))
+    assert sorted(tuple(r) for r in use.collect()) == [
+        (dt.date(2024, 1, 8), 1001, 1, 168, 3.0, 3 / 168), (dt.date(2024, 1, 15), 1001, 1, 24, 1.0, 1 / 24)]
+
+
+def test_forecast_uses_only_the_weeks_before(spark):
+    facts = spark.createDataFrame([(1, dt.date(2024, 1, 1), Decimal(10)), (1, dt.date(2024, 1, 15), Decimal(20)),
+                                   (2, dt.date(2024, 1, 9), None)],
+                                  "park_id long, transaction_date date, total_revenue decimal(20,2)")
+    weeks = analytics.forecast_weeks(facts)
+    got = {(r["park_id"], r["week_start"].day): (r["forecast_revenue"], r["actual_revenue"]) for r in weeks.collect()}
+    assert [got[1, d] for d in (1, 8, 15, 22)] == [(0.0, 10), (10.0, 0), (5.0, 20), (10.0, None)]
+    assert got[2, 22] == (0.0, None) and len(got) == 8
+    assert analytics.forecast_error(weeks) == (100 + 225) / (100 + 400)
