@@ -108,6 +108,21 @@ def weekly_backfill(silver: DataFrame) -> DataFrame:
     return out.selectExpr("week_start", aliased(week_label_sql("week_start"), "folder_name"), *WEEKLY_OUTPUT)
 
 
+def report_changes(sent: DataFrame, current: DataFrame) -> DataFrame:
+    """Parks whose figures in a weekly report are not those of ``current``, or which only one of the two has.
+
+    Both are laid out as by ``weekly_backfill``; a missing park name is a park of its own.
+    """
+    figures = F.struct(*WEEKLY_OUTPUT[1:])
+    both = sent.select("week_start", "park", figures.alias("was")).unionByName(
+        current.select("week_start", "park", figures.alias("is")), allowMissingColumns=True)
+    return both.groupBy("week_start", "park").agg(F.max("was").alias("was"), F.max("is").alias("is")).where(
+        ~F.col("was").eqNullSafe(F.col("is"))).select(
+        "week_start", "park",
+        F.col("was.total_revenue_eur").alias("sent_revenue_eur"), F.col("is.total_revenue_eur").alias("revenue_eur"),
+        F.col("was.total_transactions").alias("sent_transactions"), F.col("is.total_transactions").alias("transactions"))
+
+
 # Star schema.
 
 def date_spine(staged: DataFrame) -> DataFrame:
@@ -172,6 +187,22 @@ def daily_partials(staged: DataFrame) -> DataFrame:
     return keyed.groupBy(*PARTIAL_KEYS).agg(*_aggs(PARTIAL_MEASURES))
 
 
+def conformed_partials(staged: DataFrame) -> DataFrame:
+    """The daily partial aggregate with one name per park and one description, address, zone and circuit per terminal.
+
+    Those are the texts of the latest row: greatest time, then greatest system id. Rows are summed per terminal
+    before they meet the texts, so no join sees single transactions.
+    """
+    latest = F.struct("terminal_timestamp", "system_id")
+    texts = ["terminal_description", "address", "zone_name", "circuit_type"]
+    parks = staged.groupBy("park_id").agg(F.max_by("park_name", latest).alias("park_name"))
+    terminals = staged.groupBy("park_id", "terminal_id").agg(F.max_by(F.struct(*texts), latest).alias("t")).select(
+        "park_id", "terminal_id", "t.*")
+    daily = staged.selectExpr("*", "CAST(terminal_timestamp AS DATE) AS transaction_date").groupBy(
+        "transaction_date", "terminal_id", "park_id", "payment_method").agg(*_aggs(PARTIAL_MEASURES))
+    return daily.join(terminals, ["park_id", "terminal_id"]).join(parks, "park_id")
+
+
 def dim_parks_from(partials: DataFrame, load_time: dt.datetime) -> DataFrame:
     """Distinct (park_id, park_name) pairs, spellings kept apart, with the load time."""
     return partials.select("park_id", "park_name").distinct().selectExpr(

@@ -7,6 +7,7 @@ check suite costs one scan of its input instead of one probe per rule.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -211,6 +212,29 @@ def quality_gate(bronze: DataFrame, files: DataFrame) -> tuple[list[tuple[str, s
     return rows, count
 
 
+# Rules that one row meets for the whole table; failures of all other rules add up.
+PRESENCE_RULES = {"not_empty", "any_ids", "all_ids"}
+
+
+def gate_history(bronze: DataFrame, files: DataFrame, period: str) -> list[tuple[dt.date, list[str]]]:
+    """Per value of ``period``, in order: the gate rules that all input up to it fails.
+
+    Each period is checked once and the counts are carried on, so gating every run of a year costs one scan. Both
+    inputs carry ``period``, a date; the result has one entry for each.
+    """
+    rules = bronze_rules() + [("all_ids", any_row_has_all(BRONZE_ID_COLUMNS))]
+    rows = conform_bronze(bronze, keep=[period]).groupBy(period).agg(*[e.alias(rule) for rule, e in rules])
+    headers = files.groupBy(period).agg(F.count_if(lacks_names("header", BRONZE_HEADER)).alias("has_columns"))
+    failures = {rule: int(rule in PRESENCE_RULES) for rule in [r for r, _ in rules] + ["has_columns"]}
+    history = []
+    for found in rows.join(headers, period, "full").orderBy(period).collect():
+        for rule, so_far in failures.items():
+            if found[rule] is not None:
+                failures[rule] = min(so_far, found[rule]) if rule in PRESENCE_RULES else so_far + found[rule]
+        history.append((found[period], [rule for rule, n in failures.items() if n]))
+    return history
+
+
 # Declared model tests.
 
 def _test_row(model: str, column: str, test: str, failures_sql: str) -> str:

@@ -16,9 +16,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbside.functions import report_week
+from kerbside.functions import day_of_sql, report_week, week_start_sql
 from kerbside.operators import cleaning, deliveries, marts, quality
-from kerbside.sources import catalog, reports, silver as silver_io
+from kerbside.schemas import PAYMENT_METHODS
+from kerbside.sources import bronze as bronze_io, catalog, reports, silver as silver_io
 from kerbside.sources.storage import is_done, mark_done, materialize, readable_table
 
 
@@ -48,6 +49,17 @@ def bronze_to_silver(spark: SparkSession, bronze: DataFrame, files: DataFrame, s
     return out
 
 
+def csv_folder_to_silver(spark: SparkSession, folder: str, silver_path: str, pattern: str = "*.csv") -> DataFrame:
+    """Load every CSV file under ``folder``, at any depth, into Silver, stored as CSV with a header.
+
+    Columns are found by each file's own header, in any order, and unknown ones are dropped. A file that lacks a
+    standard column fails the gate, so nothing is written.
+    """
+    files = materialize(bronze_io.folder_headers(spark, folder, pattern), "headers")
+    rows = bronze_io.read_delivered_csv(spark, folder, files, pattern=pattern)
+    return bronze_to_silver(spark, rows, files, silver_path, "csv")
+
+
 QUARANTINE_RULES = ["bad_header", "negative_value", "paid_over_total"]
 
 
@@ -160,11 +172,77 @@ def weekly_backfill(spark: SparkSession, silver: DataFrame, reports_root: str) -
     the pointer stays. Returns the rows written.
     """
     rows = materialize(marts.weekly_backfill(silver), "weekly_backfill")
-    weeks = [r[0] for r in rows.select("week_start").distinct().orderBy("week_start").collect()]
+    _write_reports(rows, rows, reports_root)
+    return rows
+
+
+def _write_reports(rows: DataFrame, named: DataFrame, reports_root: str) -> None:
+    """Replace the report folder of every week in ``named`` by its part of ``rows``."""
+    weeks = [r[0] for r in named.select("week_start").distinct().collect()]
     with ThreadPoolExecutor(8) as writers:
         list(writers.map(lambda monday: reports.write_weekly(
             rows.where(F.col("week_start") == F.lit(monday)), reports_root, monday), weeks))
-    return rows
+
+
+# Stands before every week that can have been reported.
+NO_WEEK = dt.date(1900, 1, 1)
+
+
+def replay_weekly_runs(spark: SparkSession, bronze: DataFrame, files: DataFrame, root: str) -> DataFrame:
+    """Every Monday's 08:00 run of the period that ``bronze`` covers, each on what had been delivered by then.
+
+    Returns the reports as sent. A run whose gate fails writes and sends nothing. Files are loaded by the first run
+    that sees them and passes: Silver under ``root`` is partitioned by that Monday, so a run adds its new files
+    to the rows before them instead of writing all again, and gates and reports take one scan each for all runs.
+    After a stop, runs go on behind the week that the pointer names.
+    """
+    base = root.rstrip("/")
+    silver_path, reports_root = f"{base}/silver", f"{base}/reports"
+    monday_run = f"date_add({week_start_sql('CAST(delivered_at - INTERVAL 8 HOURS AS DATE)')}, 7)"
+    files = files.selectExpr("*", f"{monday_run} AS seen_by")
+    landed = materialize(bronze.join(files.selectExpr("file_name AS source_file", "seen_by"), "source_file")
+                         .repartitionByRange("seen_by", "system_id"), "landed", "seen_by")
+    gates = quality.gate_history(landed, files, "seen_by")
+    silver = silver_io.with_week(cleaning.to_silver(landed, keep=["seen_by"]))
+    summaries = materialize(marts.weekly_backfill(
+        silver.where(f"seen_by <= date_add({silver_io.WEEK_COLUMN}, 7)")), "reports_as_sent")
+    week, last = bronze.selectExpr(f"{week_start_sql(day_of_sql('meter_date'))} AS week").agg(
+        F.min("week"), F.max("week")).first()
+    reported, stored, sent = _last_reported(spark, reports_root), NO_WEEK, []
+    while week and week <= last:
+        run = week + dt.timedelta(days=7)
+        failed = next((rules for seen_by, rules in reversed(gates) if seen_by <= run), ["not_empty"])
+        if not failed:
+            if week > reported:
+                new = cleaning.to_silver(landed.where(F.col("seen_by").between(stored + dt.timedelta(days=1), run)),
+                                         keep=["seen_by"])
+                (new.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+                 .partitionBy("seen_by").parquet(silver_path))
+                name = reports.write_weekly(summaries.where(F.col("week_start") == F.lit(week)), reports_root, week)
+                reports.publish_latest(spark, reports_root, name)
+            stored = run
+            sent.append(week)
+        week = run
+    return summaries.where(F.col("week_start").isin(sent))
+
+
+def _last_reported(spark: SparkSession, reports_root: str) -> dt.date:
+    """Monday of the week that the pointer names; ``NO_WEEK`` when there is no pointer."""
+    try:
+        return dt.datetime.strptime(reports.latest_folder(spark, reports_root)[5:13], "%d%m%Y").date()
+    except deliveries.PointerError:
+        return NO_WEEK
+
+
+def restate_reports(sent: DataFrame, silver: DataFrame, reports_root: str) -> DataFrame:
+    """Replace the folders of the weeks whose reports no longer match Silver; returns the parks that changed.
+
+    ``sent`` holds the reports as sent. Other folders and the pointer stay as they are.
+    """
+    current = materialize(marts.weekly_backfill(silver), "current_reports")
+    changed = materialize(marts.report_changes(sent, current), "changed_reports")
+    _write_reports(current, changed, reports_root)
+    return changed
 
 
 # Star schema.
@@ -200,6 +278,42 @@ def silver_to_star_schema(spark: SparkSession, silver_path: str, root: str, load
     return quality.model_checks({"staged_transactions": staged, **written}, partials=models["daily_partials"])
 
 
+class ModelTestError(RuntimeError):
+    """A table of the star schema fails one of its declared tests."""
+
+
+CONFORMED_KEYS = ["transaction_date", "park_id", "terminal_id", "park_name", "terminal_description", "address",
+                  "zone_name", "circuit_type"]
+
+
+def conformed_star_schema(spark: SparkSession, silver: DataFrame, root: str, load_time: dt.datetime) -> dict[str, DataFrame]:
+    """The star schema with one row per transaction, park and terminal, so that all its declared tests pass.
+
+    ``silver`` holds one version of each transaction. Rows without a time, amount, park name or terminal
+    description, or with an unknown payment method, go to ``set_aside`` with their reasons. Writes that table
+    and the six marts under ``root`` and returns them; a failed test raises.
+    """
+    needed = ["terminal_timestamp", "amount", "park_name", "terminal_description"]
+    reasons = F.array_compact(F.array(
+        *[F.when(F.col(c).isNull(), F.lit(f"no {c}")) for c in needed],
+        F.when(~F.col("payment_method").isin(PAYMENT_METHODS), F.lit("unknown payment_method"))))
+    staged = materialize(cleaning.stage_transactions(silver).withColumn("reasons", reasons), "staged")
+    good = staged.where(F.size("reasons") == 0).drop("reasons")
+    partials = materialize(marts.conformed_partials(good), "conformed_partials")
+    models = marts.star_schema(good, partials, load_time)
+    models["daily_terminal_facts"] = marts.facts_from(partials, CONFORMED_KEYS, load_time)
+    models["set_aside"] = staged.where(F.size("reasons") > 0)
+    written = {}
+    for name in [*STAR_TABLES, "set_aside"]:
+        path = f"{root.rstrip('/')}/{name}"
+        models[name].write.mode("overwrite").parquet(path)
+        written[name] = spark.read.parquet(path)
+    failed = quality.model_checks({"staged_transactions": good, **written}).where("NOT passed").collect()
+    if failed:
+        raise ModelTestError(", ".join(f"{r['test']} on {r['model']}.{r['column_name']}" for r in failed))
+    return written
+
+
 def weekly_scheduled_run(spark: SparkSession, bronze: DataFrame, files: DataFrame, root: str,
                          as_of: dt.date, load_time: dt.datetime) -> DataFrame:
     """The Monday run: Silver with its gate, weekly report and pointer, star schema, read-back.

@@ -494,6 +494,26 @@ def weekly_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.weekly_backfill(spark, silver_transactions(spark, data_dir), root)
 
 
+def weekly_runs_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every weekly report as its Monday run sent it, from the files delivered by then."""
+    return jobs.replay_weekly_runs(spark, tables.clean_txns(spark, data_dir), tables.clean_files(spark, data_dir),
+                                   run_folder(spark, "weekly_runs"))
+
+
+def report_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Park figures that late files changed after their report was sent; the reports are replaced."""
+    root, txns = run_folder(spark, "restated_runs"), tables.clean_txns(spark, data_dir)
+    sent = jobs.replay_weekly_runs(spark, txns, tables.clean_files(spark, data_dir), root)
+    return jobs.restate_reports(sent, cleaning.to_silver(txns), f"{root}/reports")
+
+
+def conformed_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily terminal facts of a star schema that passes all its declared tests."""
+    silver = cleaning.to_silver(merged_bronze(spark, data_dir))
+    written = jobs.conformed_star_schema(spark, silver, run_folder(spark, "conformed_star"), load_time(spark))
+    return written["daily_terminal_facts"].select(*jobs.CONFORMED_KEYS, *marts.FACT_MEASURES)
+
+
 def silver_to_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """The star-schema job: Silver registered, marts replaced, the 22 tests reported."""
     base = run_folder(spark, "star_schema")

@@ -1,8 +1,8 @@
 """Reference SQL (DuckDB dialect) stating what each query returns.
 
 These are independent restatements of the queries in ``kerbside.plans.queries``
-over the same tables, registered as views named ``meter_txns``, ``meter_files``
-and ``report_pointers``. They are used as tests: exact integer arithmetic in
+over the same tables, registered as views named ``meter_txns``, ``meter_files``,
+``clean_txns``, ``clean_files`` and ``report_pointers``. They are used as tests: exact integer arithmetic in
 micro-euros stands in for Spark's decimal arithmetic, and times are parsed with
 ``strptime`` behind the same shape check. The weekly queries fix the run date
 2024-06-19 (reported week 10 to 16 June 2024).
@@ -536,6 +536,39 @@ PEAK_OCCUPANCY_SQL = _with(
   moment AS peak_at
 FROM running QUALIFY row_number() OVER (PARTITION BY park_id, date_day ORDER BY n DESC, moment) = 1"""
 
+_ON_TIME = f"""on_time AS (
+  SELECT t.* FROM clean_txns t JOIN clean_files f ON t.source_file = f.file_name
+  WHERE f.delivered_at < {_week(_day('meter_date'))} + 7 + INTERVAL 8 HOUR)"""
+
+# Tables whose rows all pass the gate, so every run sends its report.
+WEEKLY_RUNS_REPLAY_SQL = WEEKLY_BACKFILL_SQL.replace("FROM meter_txns)", "FROM on_time)").replace(
+    "WITH ", f"WITH {_ON_TIME},\n", 1)
+
+REPORT_RESTATEMENT_SQL = f"""SELECT coalesce(s.week_start, c.week_start) AS week_start, coalesce(s.park, c.park) AS park,
+  s.total_revenue_eur AS sent_revenue_eur, c.total_revenue_eur AS revenue_eur,
+  s.total_transactions AS sent_transactions, c.total_transactions AS transactions
+FROM ({WEEKLY_RUNS_REPLAY_SQL}) s
+FULL JOIN ({WEEKLY_BACKFILL_SQL.replace("FROM meter_txns)", "FROM clean_txns)")}) c
+  ON s.week_start = c.week_start AND s.park IS NOT DISTINCT FROM c.park
+WHERE s.week_start IS NULL OR c.week_start IS NULL OR row(s.total_revenue_eur, s.total_transactions,
+    s.avg_transaction_value_eur, s.avg_paid_duration_mins, s.card_transactions, s.coin_transactions)
+  IS DISTINCT FROM row(c.total_revenue_eur, c.total_transactions, c.avg_transaction_value_eur,
+    c.avg_paid_duration_mins, c.card_transactions, c.coin_transactions)"""
+
+CONFORMED_STAR_SCHEMA_SQL = _with(
+    _MERGED, SILVER_CTE.replace("FROM meter_txns)", "FROM merged_bronze)"), STAGED_CTE, """good AS (
+  SELECT * FROM staged WHERE terminal_timestamp IS NOT NULL AND amount IS NOT NULL AND park_name IS NOT NULL
+    AND terminal_description IS NOT NULL AND coalesce(payment_method, 'Card') IN ('Coins', 'Card'))""",
+    """parks AS (SELECT park_id, park_name FROM good
+  QUALIFY row_number() OVER (PARTITION BY park_id ORDER BY terminal_timestamp DESC, system_id DESC) = 1)""",
+    """terminals AS (SELECT park_id, terminal_id, terminal_description, address, zone_name, circuit_type FROM good
+  QUALIFY row_number() OVER (PARTITION BY park_id, terminal_id ORDER BY terminal_timestamp DESC, system_id DESC) = 1)""",
+    f"""facts AS (SELECT CAST(terminal_timestamp AS DATE) AS transaction_date, park_id, terminal_id,{_FACT_MEASURES}
+  FROM good GROUP BY ALL)""") + """SELECT transaction_date, park_id, terminal_id, park_name, terminal_description, address,
+  zone_name, circuit_type, total_revenue, total_transactions, avg_transaction_value, avg_duration_minutes,
+  avg_paid_duration_minutes, coins_transactions, card_transactions
+FROM facts JOIN terminals USING (park_id, terminal_id) JOIN parks USING (park_id)"""
+
 # Query name -> reference SQL. Queries stamped with a load time are compared
 # without that column (see ``STAMP_COLUMNS``).
 REFERENCE_SQL = {
@@ -595,6 +628,9 @@ REFERENCE_SQL = {
     "silver_with_quarantine": SILVER_WITH_QUARANTINE_SQL,
     "silver_to_weekly_report": SILVER_TO_WEEKLY_REPORT_SQL,
     "silver_to_star_schema": SILVER_TO_STAR_SCHEMA_SQL,
+    "weekly_runs_replay": WEEKLY_RUNS_REPLAY_SQL,
+    "report_restatement": REPORT_RESTATEMENT_SQL,
+    "conformed_star_schema": CONFORMED_STAR_SCHEMA_SQL,
 }
 
 # Columns that carry the run's load time and so differ between runs.

@@ -63,8 +63,8 @@ def publish_latest(spark: SparkSession, root: str, folder_name: str) -> None:
     record.coalesce(1).write.mode("overwrite").json(f"{root.rstrip('/')}/{POINTER_NAME}")
 
 
-def read_latest(spark: SparkSession, root: str) -> tuple[str, DataFrame]:
-    """Follow the pointer to its week; a missing or malformed pointer raises."""
+def latest_folder(spark: SparkSession, root: str) -> str:
+    """The folder that the pointer names; a missing or malformed pointer raises."""
     path = f"{root.rstrip('/')}/{POINTER_NAME}"
     try:
         bodies = spark.read.text(path).collect()
@@ -77,7 +77,13 @@ def read_latest(spark: SparkSession, root: str) -> tuple[str, DataFrame]:
         f"{p['valid']} AS valid", f"{p['folder_name']} AS folder_name").first()
     if not row["valid"]:
         raise PointerError(f"report pointer at {path} does not name a report week: {bodies[0][0]!r}")
+    return row["folder_name"]
+
+
+def read_latest(spark: SparkSession, root: str) -> tuple[str, DataFrame]:
+    """Follow the pointer to its week; a missing or malformed pointer raises."""
+    name = latest_folder(spark, root)
     try:
-        return row["folder_name"], read_weekly(spark, root, row["folder_name"])
+        return name, read_weekly(spark, root, name)
     except Exception as exc:
-        raise PointerError(f"report folder {row['folder_name']} is missing or unreadable") from exc
+        raise PointerError(f"report folder {name} is missing or unreadable") from exc

@@ -53,7 +53,7 @@ def is_done(spark: SparkSession, root: str, stage: str, run: str) -> bool:
     return readable_table(spark, path) and spark.read.parquet(path).where(f"run = '{run}'").count() == 1
 
 
-def materialize(df: DataFrame, name: str) -> DataFrame:
+def materialize(df: DataFrame, name: str, partition_by: str | None = None) -> DataFrame:
     """Write ``df`` as a Parquet table in a fresh shared folder and read it back.
 
     Cuts the lineage: later plans read the written files instead of
@@ -61,5 +61,5 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     """
     spark = df.sparkSession
     folder = run_folder(spark, name)
-    df.write.mode("overwrite").parquet(folder)
+    df.write.mode("overwrite").parquet(folder, partitionBy=partition_by)
     return spark.read.parquet(folder)

@@ -8,7 +8,7 @@ import math
 
 import duckdb
 
-TABLES = ["meter_txns", "meter_files", "report_pointers"]
+TABLES = ["meter_txns", "meter_files", "clean_txns", "clean_files", "report_pointers"]
 
 
 def canon(v):

@@ -248,3 +248,75 @@ def test_merging_deliveries_into_stored_silver(spark, scratch):
         for part in parts:
             jobs.merge_into_silver(spark, fixtures.bronze(spark, part), files, path)
         assert stored(path) == want, name
+
+
+LATE_FILE = "incoming/a/2024-01-16/meters.csv"
+
+
+def _with_late_file(spark, amount):
+    """The fixture and one more file of 16 January, holding a payment of the 9th."""
+    late = fixtures.row(7, "A", 1, "09/01/2024 10:00", "CARD", amount, 600, 600, source_file=LATE_FILE)
+    files = fixtures.manifest(spark)
+    extra = files.limit(1).selectExpr(f"'{LATE_FILE}' AS file_name", "city", "delivery_week",
+                                      "TIMESTAMP_NTZ'2024-01-16 06:00:00' AS delivered_at", "header")
+    return fixtures.bronze(spark, [*fixtures.six_rows(), late]), files.union(extra)
+
+
+def test_late_file_restates_a_sent_report(spark, scratch):
+    txns, files = _with_late_file(spark, 4.0)
+    week = "week_start = DATE'2024-01-08' AND park = 'IRL_A'"
+    sent = jobs.replay_weekly_runs(spark, txns, files, scratch)
+    assert sent.where(week).first()["total_revenue_eur"] == 2.01
+    assert read_silver(spark, f"{scratch}/silver").count() == 7
+    changed = jobs.restate_reports(sent, cleaning.to_silver(txns), f"{scratch}/reports")
+    assert [tuple(r) for r in changed.collect()] == [(dt.date(2024, 1, 8), "IRL_A", 2.01, 6.01, 2, 3)]
+    # Starting again sends nothing twice, so the restated folder stays.
+    again = jobs.replay_weekly_runs(spark, txns, files, scratch)
+    assert sort_rows(again.collect()) == sort_rows(sent.collect())
+    restated = reports.read_weekly(spark, f"{scratch}/reports", "week_08012024_14012024/")
+    assert restated.where("park = 'IRL_A'").first()["total_revenue_eur"] == 6.01
+    assert reports.latest_folder(spark, f"{scratch}/reports") == "week_15012024_21012024/"
+
+
+def test_run_with_a_failed_gate_sends_nothing(spark, scratch):
+    txns, files = _with_late_file(spark, -4.0)
+    sent = jobs.replay_weekly_runs(spark, txns, files, scratch)
+    assert {r["folder_name"] for r in sent.collect()} == {"week_08012024_14012024/"}
+    assert reports.latest_folder(spark, f"{scratch}/reports") == "week_08012024_14012024/"
+    assert read_silver(spark, f"{scratch}/silver").count() == 6
+
+
+def test_csv_folder_of_mixed_headers(spark, scratch):
+    """Made-up deliveries: columns reversed with a quoted unknown one, a header alone, then one column short."""
+    folder, silver = os.path.join(scratch, "in"), os.path.join(scratch, "silver")
+
+    def deliver(name, header, *lines):
+        os.makedirs(os.path.dirname(os.path.join(folder, name)), exist_ok=True)
+        with open(os.path.join(folder, name), "w", encoding="utf-8") as f:
+            f.write("\n".join([",".join(header), *lines]) + "\n")
+
+    values = {"SYSTEM_ID": "9007199254740993", "PARK_CODE": "1001", "METER_CODE": "1", "AMOUNT": "1.1",
+              "ADDRESS": '" 1, ""Main"" Street "', "PAYMENT_MEAN": "CARD"}
+    header = ['"NOTE, ""extra"""', *reversed(BRONZE_HEADER)]
+    deliver("a/x/one.csv", header, ",".join(values.get(h, "") for h in header))
+    deliver("b/two.csv", BRONZE_HEADER)
+    row = jobs.csv_folder_to_silver(spark, folder, silver).collect()
+    assert [(r["system_id"], r["amount"], r["address"], r["payment_mean"], r["type"]) for r in row] == [
+        (9007199254740993, 1.1, ' 1, "Main" Street ', "Card", None)]
+    deliver("three.csv", BRONZE_HEADER[1:])
+    with pytest.raises(quality.QualityGateError, match="has_columns"):
+        jobs.csv_folder_to_silver(spark, folder, silver)
+    assert read_silver(spark, silver, "csv").count() == 1
+
+
+def test_conformed_star_schema_sets_rows_aside(spark, scratch):
+    rows = [fixtures.row(1, "A", 1, "08/01/2024 09:00", "CARD", 1.0, 60, 60, address="Old Street"),
+            fixtures.row(2, "A", 1, "09/01/2024 09:00", None, 2.0, 60, 60, park_name="IRL_a", address="New Street"),
+            fixtures.row(3, "A", 1, "09/01/2024 10:00", "App", 4.0, 60, 60),
+            fixtures.row(4, "B", 1, "31/02/2024 10:00", "COINS", None, 60, 60)]
+    out = jobs.conformed_star_schema(spark, cleaning.to_silver(fixtures.bronze(spark, rows)), scratch, LOAD)
+    facts = out["daily_terminal_facts"].orderBy("transaction_date").collect()
+    assert [(r["park_name"], r["address"], float(r["total_revenue"])) for r in facts] == [
+        ("IRL_a", "New Street", 1.0), ("IRL_a", "New Street", 2.0)]
+    assert {r["system_id"]: r["reasons"] for r in out["set_aside"].collect()} == {
+        3: ["unknown payment_method"], 4: ["no terminal_timestamp", "no amount"]}
