@@ -36,7 +36,7 @@ def near_line_links(docs: DataFrame) -> DataFrame:
                 ids, first = np.unique(lines.hashes()[some], return_index=True)
                 hashes, bounds = lines.byte_shingles()
                 kept = some[first]
-                sets = signatures(hashes, bounds, _BINS)[kept, : BANDS * BAND_ROWS]
+                sets = signatures(hashes, bounds, _BINS, BANDS * BAND_ROWS)[kept]
                 yield bucket_rows(prefixes(sets, BANDS, BAND_ROWS).ravel(), np.repeat(ids.view(np.int64), BANDS))
 
     return bucket_links(docs.select("text").mapInArrow(rows, BUCKET_ROWS))

@@ -180,8 +180,8 @@ def blocks(column: pa.Array, most: int = BLOCK_BYTES) -> Iterator[tuple[int, Tex
         row = end
 
 
-def signatures(hashes: np.ndarray, bounds: np.ndarray, bins: int) -> np.ndarray:
-    """One MinHash value per bin for each set of hashes, from one pass over them.
+def signatures(hashes: np.ndarray, bounds: np.ndarray, bins: int, first: int | None = None) -> np.ndarray:
+    """One MinHash value for each of the ``first`` bins (all if None) of each set of hashes, from one pass over them.
 
     Each hash falls into one of ``bins`` (a power of two) and the least of a
     bin is its value. An empty bin borrows from a bin that its number chooses,
@@ -194,8 +194,8 @@ def signatures(hashes: np.ndarray, bounds: np.ndarray, bins: int) -> np.ndarray:
     np.minimum.at(least, owner + (hashes & _U(bins - 1)).astype(np.int64), (hashes >> _U(32)).astype(np.uint32))
     least = least.reshape(n, bins)
     full = least != 0xFFFFFFFF
-    rows, empty = np.nonzero(~full & full.any(axis=1, keepdims=True))
-    out, turn = least.copy(), 0
+    rows, empty = np.nonzero(~full[:, :first] & full.any(axis=1, keepdims=True))
+    out, turn = least[:, :first].copy(), 0
     while len(rows):
         turn += 1
         lender = (mixed(empty.astype(_U) * _U(0x10001) + _U(turn)) & _U(bins - 1)).astype(np.int64)
