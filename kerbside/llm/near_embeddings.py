@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbside.llm.groups import runs, compare_groups, components
+from kerbside.llm.groups import BLOCK_ROWS, runs, compare_groups, components
 from kerbside.sources.storage import materialize
 
 SIMILARITY = 0.9
@@ -21,7 +21,9 @@ LEAF_ROWS = 48
 LARGEST_LEAF = 256
 ROUNDS = 2
 MOST_ROUNDS = 6
-AUDITED = 200
+AUDITED = 256
+MOST_AUDITED = 4096
+LINKED = 100
 TARGET_RECALL = 0.98
 
 
@@ -132,28 +134,40 @@ def links_of(graph: DataFrame, units: DataFrame, similarity: float) -> DataFrame
     return materialize(compare_groups(members, cosines, similarity), "vector-links")
 
 
-def recall(found: DataFrame, units: DataFrame, similarity: float, audited: int = AUDITED) -> float:
-    """The share of the links of ``audited`` vectors, compared with all others, that ``found`` has."""
+def _true_links(units: DataFrame, similarity: float, audited: int) -> DataFrame:
+    """(id, n): how many links each of ``audited`` vectors has, compared with all others, for those that have any."""
     queries = units.orderBy(F.xxhash64("id")).limit(audited).select("id", "unit").toArrow()
-    if not queries.num_rows:
-        return 1.0
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         asked = [np.frombuffer(x, float) for x in queries["unit"].to_pylist()]
+        lengths = np.array([len(x) for x in asked])
+        sides = {size: (at := np.flatnonzero(lengths == size), np.stack([asked[k] for k in at])) for size in set(lengths.tolist())}
         total = np.zeros(len(asked), np.int64)
         for batch in batches:
-            rows = [np.frombuffer(x, float) for x in batch.column("unit").to_pylist()]
-            for size in {len(x) for x in rows}:
-                at = [k for k, x in enumerate(asked) if len(x) == size]
-                if at:
-                    near = np.stack([asked[k] for k in at]) @ np.stack([x for x in rows if len(x) == size]).T >= similarity
-                    total[at] += near.sum(axis=1)
+            for start in range(0, batch.num_rows, BLOCK_ROWS):
+                rows = [np.frombuffer(x, float) for x in batch.column("unit").slice(start, BLOCK_ROWS).to_pylist()]
+                for size in {len(x) for x in rows} & sides.keys():
+                    at, side = sides[size]
+                    total[at] += (side @ np.stack([x for x in rows if len(x) == size]).T >= similarity).sum(axis=1)
         yield pa.record_batch([queries["id"].combine_chunks(), pa.array(total)], names=["id", "n"])
 
-    true = units.select("unit").mapInArrow(count, "id long, n long").groupBy("id").agg((F.sum("n") - 1).alias("n"))
-    has = found.groupBy("id").agg(F.sum("links").alias("links"))
-    row = F.broadcast(true).join(has, "id", "left").agg(F.sum("n").alias("n"), F.sum("links").alias("links")).first()
-    return (row.links or 0) / row.n if row.n else 1.0
+    counts = units.select("unit").mapInArrow(count, "id long, n long").groupBy("id").agg((F.sum("n") - 1).alias("n"))
+    return materialize(counts.where("n > 0"), "audited-vectors")
+
+
+def recall(found: DataFrame, units: DataFrame, similarity: float, audited: int = AUDITED) -> float:
+    """The share of its links that ``found`` has for an audited vector, on average over those that have links.
+
+    Each vector counts alike, so a large group of near copies does not hide what small ones lose. More
+    vectors are drawn until ``LINKED`` of them have links, up to ``MOST_AUDITED``.
+    """
+    true = _true_links(units, similarity, audited)
+    while true.count() < LINKED and audited < min(MOST_AUDITED, units.count()):
+        audited *= 4
+        true = _true_links(units, similarity, audited)
+    has = found.join(F.broadcast(true), "id", "left_semi").groupBy("id").agg(F.sum("links").alias("links"))
+    share = true.join(has, "id", "left").agg(F.avg(F.expr("least(coalesce(links, 0L) / n, 1)"))).first()[0]
+    return 1.0 if share is None else share
 
 
 def near_vectors(rows: DataFrame, vector: str = "embedding", similarity: float = SIMILARITY) -> DataFrame:

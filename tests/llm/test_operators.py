@@ -175,6 +175,16 @@ def test_near_vectors_equal_brute_force(spark):
     assert all(found[k].n_links == 0 and found[k].component_id == k for k in range(900, 906))
 
 
+def test_recall_counts_small_groups_like_large_ones(spark):
+    rng = np.random.default_rng(5)
+    pairs = rng.standard_normal((150, 32))
+    hot = rng.standard_normal(32) + rng.standard_normal((300, 32)) * 0.01
+    rows = [(k, v.tolist()) for k, v in enumerate(np.concatenate([hot, pairs, pairs]))]
+    units = near_embeddings.vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>"))
+    found = units.selectExpr("id", "IF(vec_id < 300, 299L, 0L) AS links").where("links > 0")
+    assert 0.3 < near_embeddings.recall(found, units, 0.9) < 0.7
+
+
 def test_empty_tables_give_no_rows(spark, make_docs):
     none = make_docs([(1, "x")]).where("false")
     for operator in (quality_rules.judge, mixing.mix, near_documents.near_groups, near_lines.drop_repeated_lines, secret_scan.scan):
