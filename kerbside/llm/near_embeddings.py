@@ -1,4 +1,4 @@
-"""Near-duplicate embeddings: a neighbour graph refined by NN-descent, and every link within its components."""
+"""Near-duplicate embeddings: a neighbour graph from random trees and NN-descent, and every link within its components."""
 
 from __future__ import annotations
 
@@ -20,11 +20,11 @@ TREES = 8
 LEAF_ROWS = 48
 LARGEST_LEAF = 256
 ROUNDS = 2
-MOST_ROUNDS = 6
 AUDITED = 256
 MOST_AUDITED = 4096
 LINKED = 100
 TARGET_RECALL = 0.98
+LEAST_MISSED = 1e-6
 
 
 def vectors(rows: DataFrame, vector: str = "embedding") -> DataFrame:
@@ -83,10 +83,18 @@ def _lists(pairs: DataFrame, similarity: float) -> DataFrame:
         f"slice(near, 1, least({MOST_NEIGHBOURS}, greatest({NEIGHBOURS}, 2 * size(filter(near, x -> x.similarity >= {similarity})))))"))
 
 
-def first_graph(units: DataFrame, similarity: float) -> DataFrame:
-    """Neighbour lists from random-hyperplane trees, whose leaves hold about ``LEAF_ROWS`` vectors."""
-    depth = max(0, math.ceil(math.log2(max(units.count(), 1) / LEAF_ROWS)))
+def tree_shape(count: int, similarity: float, missed: float) -> tuple[int, int]:
+    """(depth, trees): how deep trees over ``count`` vectors are, and how many lose a link with at most the chance ``missed``.
 
+    A random plane parts two vectors with a chance in proportion to their angle, so deeper trees must be more.
+    """
+    depth = max(0, math.ceil(math.log2(max(count, 1) / LEAF_ROWS)))
+    together = (1 - math.acos(min(1.0, max(-1.0, similarity))) / math.pi) ** depth
+    return depth, math.ceil(math.log(missed) / math.log1p(-together)) if together < 1 else 1
+
+
+def tree_pairs(units: DataFrame, depth: int, trees: int, turn: int) -> DataFrame:
+    """(id, other, similarity): near pairs in the leaves of new random-hyperplane trees, other ones for each ``turn``."""
     def leaves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         planes: dict[int, np.ndarray] = {}
         for batch in batches:
@@ -95,23 +103,25 @@ def first_graph(units: DataFrame, similarity: float) -> DataFrame:
             for size in np.unique(sizes).tolist():
                 at = np.flatnonzero(sizes == size)
                 if size not in planes:
-                    planes[size] = np.random.default_rng(size).standard_normal((size, TREES * depth))
-                above = (np.stack([units_here[k] for k in at]) @ planes[size] > 0).reshape(len(at), TREES, depth)
-                code = above @ (1 << np.arange(depth, dtype=np.int64)) + (np.arange(TREES, dtype=np.int64) << 40) + (size << 44)
-                rows = pa.array(np.repeat(at, TREES))
+                    planes[size] = np.random.default_rng((size, turn)).standard_normal((size, trees * depth))
+                above = (np.stack([units_here[k] for k in at]) @ planes[size] > 0).reshape(len(at), trees, depth)
+                code = above @ (1 << np.arange(depth, dtype=np.int64)) + (np.arange(trees, dtype=np.int64) << 32) + (size << 44)
+                rows = pa.array(np.repeat(at, trees))
                 yield pa.record_batch([code.ravel(), batch.column("id").take(rows), batch.column("unit").take(rows)],
                                       names=["grp", "id", "unit"])
 
     members = units.select("id", "unit").mapInArrow(leaves, "grp long, id long, unit binary")
-    parts = F.expr(f"pmod(xxhash64(id, grp), greatest(1L, ceil(n / {LARGEST_LEAF})))")
+    parts = F.expr(f"pmod(xxhash64(id, grp, {turn}), greatest(1L, ceil(n / {LARGEST_LEAF})))")
     sizes = materialize(members.groupBy("grp").agg(F.count("*").alias("n")).where(f"n > {LARGEST_LEAF}"), "leaf-sizes")
     dealt = members.join(sizes, "grp", "left").withColumn("n", F.expr("coalesce(n, 0L)")).withColumn("part", parts).drop("n")
-    return materialize(_lists(_nearest(dealt, NEIGHBOURS), similarity), "neighbours")
+    return _nearest(dealt, NEIGHBOURS)
 
 
-def descend(graph: DataFrame, units: DataFrame, similarity: float) -> DataFrame:
+def descend(graph: DataFrame, units: DataFrame, similarity: float, new: DataFrame) -> DataFrame:
     """One round of NN-descent: all neighbours of each vector, in both directions, meet and keep their nearest.
 
+    The ``new`` pairs (id, other, similarity) join the graph with those that the round finds.
+
     A vector that many others name takes part with its own list and as many of those as it holds itself.
     """
     edges = graph.selectExpr("id AS grp", "explode(near) AS x").selectExpr("grp", "x.other AS id", "x.similarity")
@@ -123,7 +133,7 @@ def descend(graph: DataFrame, units: DataFrame, similarity: float) -> DataFrame:
     members = edges.select("grp", "id").unionByName(back).unionByName(graph.selectExpr("id AS grp", "id")).distinct()
     met = _nearest(members.join(units.select("id", "unit"), "id").withColumn("part", F.lit(0)), NEIGHBOURS)
     before = graph.selectExpr("id", "explode(near) AS x").selectExpr("id", "x.other", "x.similarity")
-    return materialize(_lists(met.unionByName(before), similarity), "neighbours")
+    return materialize(_lists(met.unionByName(before).unionByName(new), similarity), "neighbours")
 
 
 def links_of(graph: DataFrame, units: DataFrame, similarity: float) -> DataFrame:
@@ -175,17 +185,26 @@ def near_vectors(rows: DataFrame, vector: str = "embedding", similarity: float =
 
     ``component_id`` is the smallest vec_id that links reach. Vectors without a
     direction (see ``vectors``), or of another length, link with nothing; repeated rows link
-    with each other. Rounds of descent go on until an audit against all vectors finds enough of the links.
+    with each other. Rounds of descent, each with new trees, go on until an audit against all vectors
+    finds enough of the links. Raises a ``RuntimeError`` if it still does not when so many trees
+    have been drawn that chance no longer explains a lost link.
     """
     everything = vectors(rows, vector)
     units = everything.where("unit IS NOT NULL")
-    graph = first_graph(units, similarity)
-    for turn in range(MOST_ROUNDS):
-        graph = descend(graph, units, similarity)
-        if turn + 1 >= ROUNDS:
+    count = units.count()
+    depth, enough = tree_shape(count, similarity, 1 - TARGET_RECALL)
+    trees = max(TREES, math.ceil(enough / (ROUNDS + 1)))
+    most = max(ROUNDS + 1, math.ceil(tree_shape(count, similarity, LEAST_MISSED)[1] / trees))
+    graph = materialize(_lists(tree_pairs(units, depth, trees, 0), similarity), "neighbours")
+    for turn in range(1, most + 1):
+        graph = descend(graph, units, similarity, tree_pairs(units, depth, trees, turn))
+        if turn >= ROUNDS:
             found = links_of(graph, units, similarity)
-            if recall(found, units, similarity) >= TARGET_RECALL:
+            share = recall(found, units, similarity)
+            if share >= TARGET_RECALL:
                 break
+    else:
+        raise RuntimeError(f"only {share:.1%} of the audited links were found with {trees * (most + 1)} trees")
     joined = components(found.selectExpr("id AS a", "root AS b"))
     links = found.groupBy("id").agg(F.sum("links").alias("n_links"))
     placed = materialize(everything.select("id", "vec_id").join(joined, "id", "left").join(links, "id", "left"), "vector-places")

@@ -185,6 +185,21 @@ def test_recall_counts_small_groups_like_large_ones(spark):
     assert 0.3 < near_embeddings.recall(found, units, 0.9) < 0.7
 
 
+def test_scattered_pairs_are_found_or_an_error_raised(spark, monkeypatch):
+    monkeypatch.setattr(near_embeddings, "LEAF_ROWS", 2)  # trees as deep as those of a large table
+    rng = np.random.default_rng(6)
+    pairs = rng.standard_normal((1000, 64))
+    vectors = np.concatenate([pairs, pairs + 0.45 * rng.standard_normal((1000, 64))])
+    table = spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    units = vectors / np.linalg.norm(vectors, axis=1)[:, None]
+    true = (units @ units.T >= 0.9).sum() - len(units)
+    found = near_embeddings.near_vectors(table).selectExpr("sum(n_links)").first()[0]
+    assert true > 500 and found >= 0.97 * true
+    monkeypatch.setattr(near_embeddings, "recall", lambda *_: 0.5)
+    with pytest.raises(RuntimeError, match="50.0%"):
+        near_embeddings.near_vectors(table.limit(20))
+
+
 def test_empty_tables_give_no_rows(spark, make_docs):
     none = make_docs([(1, "x")]).where("false")
     for operator in (quality_rules.judge, mixing.mix, near_documents.near_groups, near_lines.drop_repeated_lines, secret_scan.scan):
