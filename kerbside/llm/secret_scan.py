@@ -119,11 +119,9 @@ def find(docs: DataFrame, pairs: np.ndarray) -> DataFrame:
         for batch in batches:
             column, found = batch.column("text"), []
             for row, texts in blocks(column):
-                edges = np.diff(np.concatenate([[0], _TOKEN[texts.data].view(np.int8), [0]]))
-                starts, ends = np.flatnonzero(edges == 1), np.flatnonzero(edges == -1)
+                starts, ends = texts.runs(_TOKEN[texts.data])
                 long_ones = starts[ends - starts >= LEAST_RANDOM]
                 holders = set((np.searchsorted(texts.bounds, long_ones, "right") - 1).tolist())
-                holders |= {k + 1 for k in holders}  # a run may go on into the next text's bytes
                 found += [scan(text or "", k in holders) for k, text in enumerate(column.slice(row, texts.n).to_pylist())]
             known, others = zip(*found) if found else ((), ())
             yield pa.record_batch([

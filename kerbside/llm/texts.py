@@ -60,15 +60,18 @@ class Texts:
     def __init__(self, data: np.ndarray, bounds: np.ndarray):
         self.data, self.bounds, self.n = data, bounds, len(bounds) - 1
 
+    def runs(self, inside: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Starts and ends of the runs of bytes that are ``inside``, none of which goes on into the next text."""
+        cut = np.zeros(len(inside) + 1, dtype=bool)
+        cut[self.bounds] = True
+        first, last = inside.copy(), inside.copy()
+        first[1:] &= ~inside[:-1] | cut[1:-1]
+        last[:-1] &= ~inside[1:] | cut[1:-1]
+        return np.flatnonzero(first), np.flatnonzero(last) + 1
+
     def find_words(self) -> None:
         """Set ``starts`` and ``ends`` of all words, and ``word_bounds`` of each text among them."""
-        space = _SPACE[self.data]
-        cut = np.zeros(len(space) + 1, dtype=bool)
-        cut[self.bounds] = True
-        first, last = ~space, ~space
-        first[1:] &= space[:-1] | cut[1:-1]
-        last[:-1] &= space[1:] | cut[1:-1]
-        self.starts, self.ends = np.flatnonzero(first), np.flatnonzero(last) + 1
+        self.starts, self.ends = self.runs(~_SPACE[self.data])
         self.word_bounds = np.searchsorted(self.starts, self.bounds)
 
     def word_hashes(self) -> np.ndarray:

@@ -106,6 +106,15 @@ def test_secrets_known_and_random(make_docs):
     assert found[1].base_sha256 == hashlib.sha256(b"").hexdigest()
 
 
+def test_secrets_in_neighbouring_texts(make_docs):
+    rng = random.Random(7)
+    # Made-up keys, each a text of its own, and one after an empty text.
+    keys = ["".join(rng.choices("0123456789abcdef", k=40)) for _ in range(6)]
+    rows = [*enumerate(keys), (10, "ends in a letter"), (11, ""), (12, None), (13, keys[0] + " is the key")]
+    found = {r.doc_id: r.n_hex for r in secret_scan.digest(secret_scan.scan(make_docs(rows).coalesce(1))).collect()}
+    assert found == {**dict.fromkeys(range(6), 1), 10: 0, 11: 0, 12: 0, 13: 1}
+
+
 def test_languages_and_spans(make_docs):
     north, south = "bcdfgkaeo", "lmnrstuiy"
     train = make_docs([(k, " ".join(words(80, k, north))) for k in range(30)], "north").unionByName(
