@@ -20,13 +20,13 @@ HEX = re.compile(r"[0-9a-f]{32,}")
 LEAST_ASSIGNED, LEAST_ACCESS_KEY = 8, 16
 KINDS = ("assign", "access", "hex", "random")
 LEAST_RANDOM = 20
-RANDOM = re.compile(rf"[A-Za-z0-9+/_=-]{{{LEAST_RANDOM},}}")
+RANDOM = re.compile(rf"[A-Za-z0-9+/_-]{{{LEAST_RANDOM},}}(?:=+(?![A-Za-z0-9+/_=-]))?")  # "=" only as padding
 FALSE_SHARE = 0.01
 LEAST_CHANCE = 0.001
 LENGTH_CLASSES = (20, 28, 40, 64, 128)
 _STEP = 0.25  # width of a bin of log evidence
 _TOKEN = np.zeros(256, bool)
-_TOKEN[[ord(c) for c in "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"]] = True
+_TOKEN[[ord(c) for c in "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_-"]] = True
 # Encodings by their alphabets, smallest first; plain numbers are no secrets.
 ALPHABETS = {"hex": "0123456789abcdef", "upper hex": "0123456789ABCDEF", "base32": "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567",
              "base36": "0123456789abcdefghijklmnopqrstuvwxyz", "upper base36": "0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZ",
@@ -109,7 +109,7 @@ def find(docs: DataFrame, pairs: np.ndarray) -> DataFrame:
                 continue
             codes = np.frombuffer(match[0].rstrip("=").encode(), np.uint8)
             gain = float(-(len(codes) - 1) * math.log(len(_PLACES[encoding])) - pairs[codes[:-1], codes[1:]].sum())
-            others.append((match.start(), match.end(), gain, len(codes) >= LEAST_RANDOM and looks_random(match[0], encoding)))
+            others.append((match.start(), match.end(), gain, looks_random(match[0], encoding)))
         return sorted(known), others
 
     spans = pa.list_(pa.struct([("start", pa.int64()), ("kind", pa.int32()), ("end", pa.int64())]))

@@ -106,6 +106,16 @@ def test_secrets_known_and_random(make_docs):
     assert found[1].base_sha256 == hashlib.sha256(b"").hexdigest()
 
 
+def test_secrets_after_a_name(make_docs):
+    rng = random.Random(8)
+    # Made-up keys under made-up names.
+    keys = ["".join(rng.choices("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789", k=42)) for _ in range(3)]
+    rows = [(1, f"DB_PASS={keys[0]}"), (2, f"at x.example/a?sig={keys[1]}&n=1"), (3, f"see {keys[2]}== here")]
+    rows += [(k, " ".join(words(300, k, "etaoinshr"))) for k in range(30, 60)]
+    found = {r.doc_id: r.spans for r in secret_scan.digest(secret_scan.scan(make_docs(rows))).collect()}
+    assert [found[k] for k in (1, 2, 3)] == ["random:8:50", "random:19:61", "random:4:48"]
+
+
 def test_secrets_in_neighbouring_texts(make_docs):
     rng = random.Random(7)
     # Made-up keys, each a text of its own, and one after an empty text.
