@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import pickle
-import zlib
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -17,46 +15,60 @@ from kerbside.llm.texts import Texts, blocks
 from kerbside.sources.storage import materialize
 
 ORDERS = (2, 4, 6)
-SLOTS = 1 << 20
 DISCOUNT = 0.75
 CALIBRATION_ROWS = 20_000
 SPAN_WORDS = 3
 _LEAST = 1e-7
 
 
+class Counts:
+    """Columns of counts by 64-bit hash. Each hash has its own row, so memory grows with the number of distinct ones."""
+
+    def __init__(self, rows: pa.Table):
+        keys = rows[0].to_numpy().view(np.uint64)
+        order = np.argsort(keys)
+        self.keys = keys[order]
+        self.columns = [np.append(c.to_numpy()[order], np.float32(0)) for c in rows.columns[1:]]
+        bits = max(1, len(keys).bit_length())
+        self.shift = np.uint64(64 - bits)
+        self.first = np.searchsorted(self.keys >> self.shift, np.arange((1 << bits) + 1, dtype=np.uint64)).astype(np.int32)
+
+    def of(self, wanted: np.ndarray) -> list[np.ndarray]:
+        """Each column's value for each hash, 0 for unknown ones."""
+        part = (wanted >> self.shift).astype(np.int64)
+        at, end = self.first[part], self.first[part + 1]
+        found = np.full(len(wanted), len(self.keys), np.int32)
+        left = np.flatnonzero(at < end)
+        while len(left):
+            same = self.keys[at[left]] == wanted[left]
+            found[left[same]] = at[left[same]]
+            left = left[~same]
+            at[left] += 1
+            left = left[at[left] < end[left]]
+        return [c[found] for c in self.columns]
+
+
 @dataclass
 class Models:
-    """Counts by hash slot (``SLOTS`` of each kind, whatever the corpus size), and the calibration of scores.
+    """Counts of runs and of their contexts, and the calibration of scores.
 
     ``shared`` has for each lower order the continuation counts of runs and of
     their contexts, and the kinds of continuations; ``own`` the same of the
     longest runs, by tokens, for ordinary and toxic text.
     """
 
-    shared: list[np.ndarray]
-    own: list[np.ndarray]
+    shared: list[tuple[Counts, Counts]]
+    own: list[tuple[Counts, Counts]]
     weights: np.ndarray | None = None
 
-    def __getstate__(self) -> bytes:
-        """Compressed, as every executor keeps a copy and most slots are empty."""
-        return zlib.compress(pickle.dumps((self.shared, self.own, self.weights)), 1)
-
-    def __setstate__(self, state: bytes) -> None:
-        self.shared, self.own, self.weights = pickle.loads(zlib.decompress(state))
 
-
-def _backed_off(counts: np.ndarray, run: np.ndarray, context: np.ndarray, lower: np.ndarray) -> np.ndarray:
+def _backed_off(counts: tuple[Counts, Counts], run: np.ndarray, context: np.ndarray, lower: np.ndarray) -> np.ndarray:
     """Interpolated Kneser-Ney probability of each run's last byte, given the lower order's."""
-    seen, total, kinds = counts[0][run], counts[1][context], counts[2][context]
+    (seen,), (total, kinds) = counts[0].of(run), counts[1].of(context)
     chance = (np.maximum(seen - np.float32(DISCOUNT), 0) + np.float32(DISCOUNT) * kinds * lower) / np.maximum(total, 1)
     return np.where(total > 0, np.minimum(chance, 1), lower)
 
 
-def _slots(texts: Texts) -> list[tuple[np.ndarray, np.ndarray]]:
-    return [((a >> np.uint64(40)).astype(np.int32) & (SLOTS - 1), (b >> np.uint64(40)).astype(np.int32) & (SLOTS - 1))
-            for a, b in texts.letter_runs(ORDERS)]
-
-
 def learn_counts(labelled: DataFrame) -> Models:
     """Models from all rows of (text, toxic); ``toxic`` is 0 or 1.
 
@@ -84,15 +96,14 @@ def learn_counts(labelled: DataFrame) -> Models:
             for row, texts in blocks(batch.column("word")):
                 texts.find_words()
                 lengths = np.diff(texts.bounds)
-                columns = [x for pair in _slots(texts) for x in pair]
-                _, first, at = np.unique(columns[-2].astype(np.int64) * SLOTS + columns[-1],
-                                         return_index=True, return_inverse=True)
+                columns = [x.view(np.int64) for pair in texts.letter_runs(ORDERS) for x in pair]
+                _, first, at = np.unique(columns[-2], return_index=True, return_inverse=True)
                 totals = [np.bincount(at, np.repeat(c[row:row + texts.n], lengths)).astype(np.int64) for c in counts]
                 yield pa.record_batch([*[x[first] for x in columns], *totals], names=[*fields, "ordinary", "toxic"])
 
-    runs = materialize(words.mapInArrow(count_runs, ", ".join(f"{f} int" for f in fields) + ", ordinary long, toxic long")
-                       .groupBy(*fields[-2:]).agg(*[F.first(f).alias(f) for f in fields[:-2]],
-                                                  F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic")),
+    runs = materialize(words.mapInArrow(count_runs, ", ".join(f"{f} long" for f in fields) + ", ordinary long, toxic long")
+                       .groupBy(fields[-2]).agg(*[F.first(f).alias(f) for f in fields if f != fields[-2]],
+                                                F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic")),
                        "letter-runs")
     top = ORDERS[-1]
     own = [_table(runs.where(f"{c} > 0").withColumnRenamed(c, "n"), top) for c in ("ordinary", "toxic")]
@@ -112,24 +123,20 @@ def _word_rows(counts: tuple[Counter, Counter]) -> Iterator[pa.RecordBatch]:
                               names=["word", "ordinary", "toxic"])
 
 
-def _table(runs: DataFrame, order: int) -> np.ndarray:
-    """Dense counts by slot; at most ``SLOTS`` rows of each kind reach the driver."""
-    table = np.zeros((3, SLOTS), np.float32)
-    by_run = runs.groupBy(f"run{order}").agg(F.sum("n").cast("float").alias("n")).toArrow()
-    table[0][by_run[0].to_numpy()] = by_run[1].to_numpy()
-    by_context = runs.groupBy(f"context{order}").agg(
-        F.sum("n").cast("float").alias("n"), F.count("*").cast("float").alias("kinds")).toArrow()
-    table[1][by_context[0].to_numpy()], table[2][by_context[0].to_numpy()] = by_context[1].to_numpy(), by_context[2].to_numpy()
-    return table
+def _table(runs: DataFrame, order: int) -> tuple[Counts, Counts]:
+    """Counts of the runs of an order, and of their contexts with the kinds of continuations."""
+    total = F.sum("n").cast("float").alias("n")
+    return (Counts(runs.groupBy(f"run{order}").agg(total).toArrow()),
+            Counts(runs.groupBy(f"context{order}").agg(total, F.count("*").cast("float").alias("kinds")).toArrow()))
 
 
 def word_gains(texts: Texts, models: Models) -> np.ndarray:
     """Each word's log-likelihood under the toxic model less that under the ordinary one."""
     words, at = texts.distinct_words()
-    slots, lower = _slots(words), np.float32(1 / 256)
-    for counts, (run, context) in zip(models.shared, slots):
+    runs, lower = words.letter_runs(ORDERS), np.float32(1 / 256)
+    for counts, (run, context) in zip(models.shared, runs):
         lower = _backed_off(counts, run, context, lower)
-    ordinary, toxic = (_backed_off(c, *slots[-1], lower) for c in models.own)
+    ordinary, toxic = (_backed_off(c, *runs[-1], lower) for c in models.own)
     gain = np.log(np.maximum(toxic, _LEAST)) - np.log(np.maximum(ordinary, _LEAST))
     return np.add.reduceat(gain, words.starts, dtype=np.float64)[at]
 

@@ -9,10 +9,12 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from kerbside.llm import (chat_format, language_id, mixing, near_documents, near_embeddings, near_lines, packing,
                           quality_rules, secret_scan, toxicity)
+from kerbside.llm.texts import blocks
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -148,6 +150,20 @@ def test_toxic_words_raise_the_score(spark, make_docs):
     assert min(r.score for r in held if r.doc_id % 3 == 0) > 0.7 > max(r.score for r in held if r.doc_id % 3)
 
 
+def test_rare_toxic_words_among_many_others(spark):
+    rng = np.random.default_rng(9)
+
+    def made_up(n, letters):
+        return ["".join(w) for w in rng.choice(list(letters), (n, 9))]
+
+    toxic, other = made_up(200, "nopqrstuvwxyz"), made_up(600_000, "abcdefghijklm")
+    rows = [(" ".join(toxic), 1), *((" ".join(other[k:k + 3000]), 0) for k in range(0, len(other), 3000))]
+    models = toxicity.learn_counts(spark.createDataFrame(rows, "text string, toxic int"))
+    _, texts = next(blocks(pa.array([" ".join(toxic)])))
+    texts.find_words()
+    assert toxicity.word_gains(texts, models).min() > 12
+
+
 def edited(text, places):
     own = text.split()
     for k in places:
