@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kerbside.llm import (language_id, mixing, near_documents, near_embeddings, near_lines, packing, quality_rules,
-                          secret_scan, toxicity)
+from kerbside.llm import (exact_documents, language_id, mixing, near_documents, near_embeddings, near_lines, packing, quality_rules,
+                          secret_scan, toxicity, vector_codes)
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,3 +71,16 @@ def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> Data
 def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The component of near-duplicate vectors that each embedding belongs to, and its number of links."""
     return near_embeddings.near_vectors(spark.read.parquet(f"{data_dir}/embeddings.parquet"))
+
+
+def vector_codes_of_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding as 16 bytes, what that loses, and a digest of the codebooks that the bytes refer to."""
+    codes, books = vector_codes.compress(spark.read.parquet(f"{data_dir}/embeddings.parquet"))
+    digest = hashlib.sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    return codes.selectExpr("vec_id", "lower(hex(code)) AS code", "error", "label_error", f"'{digest}' AS codebooks_sha256")
+
+
+def equal_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which document stays for each group of texts that are equal but for white space."""
+    return exact_documents.exact_groups(_documents(spark, data_dir)).selectExpr(
+        "doc_id", "keep_id", "group_size", "kept", "lower(hex(text_digest)) AS text_sha256")
