@@ -205,6 +205,60 @@ def top_terminals_weekly(terminal_facts: DataFrame, k: int = 5) -> DataFrame:
                          "revenue", "transactions")
 
 
+def revenue_subtotals(terminal_facts: DataFrame) -> DataFrame:
+    """Revenue, transactions and terminals by month, park, zone and circuit, with every subtotal and the grand total.
+
+    The ``all_`` flags tell a dimension that is totalled over from facts without a value, which form a group of
+    their own. Days are summed up first, so each of the 16 ways starts from one row per month and terminal.
+    """
+    flags = {"month": "all_months", "park_id": "all_parks", "zone_name": "all_zones", "circuit_type": "all_circuits"}
+    monthly = terminal_facts.groupBy(F.trunc("transaction_date", "month").alias("month"), "park_id", "zone_name", "circuit_type",
+                                     F.struct("park_id", "terminal_id").alias("terminal")).agg(
+        F.sum("total_revenue").alias("revenue"), F.sum("total_transactions").alias("transactions"))
+    return monthly.cube(*flags).agg(
+        *[(F.grouping(c) == 1).alias(flag) for c, flag in flags.items()], F.sum("revenue").cast(MONEY_TOTAL).alias("revenue"),
+        F.sum("transactions").alias("transactions"), F.count_distinct("terminal").alias("terminals"))
+
+
+def unusual_park_days(park_facts: DataFrame, spine: DataFrame, weeks: int = 8, spreads: int = 3) -> DataFrame:
+    """Days on which a park's revenue is far from that of the same weekday in the eight weeks before.
+
+    Every park has a row for every day, so its last eight rows of a weekday are exactly those weeks. The test
+    squares whole cents, which is exact: n values with sum S and squares' sum Q have the squared spread
+    (n Q - S^2) / (n (n - 1)).
+    """
+    cents = park_facts.groupBy("park_id", F.col("transaction_date").alias("date_day")).agg(
+        (F.sum("total_revenue") * 100).cast("decimal(38,0)").alias("cents"))
+    # Parks times days of the calendar.
+    grid = cents.select("park_id").distinct().join(F.broadcast(spine.select("date_day")))
+    filled = grid.join(cents, ["park_id", "date_day"], "left").withColumn("cents", F.expr("CAST(coalesce(cents, 0) AS DECIMAL(16,0))"))
+    before = Window.partitionBy("park_id", F.weekday("date_day")).orderBy("date_day").rowsBetween(-weeks, -1)
+    known = filled.select("park_id", "date_day", "cents", F.count("cents").over(before).alias("n"), F.sum("cents").over(before).alias("s"),
+                          F.sum(F.expr("CAST(cents * cents AS DECIMAL(28,0))")).over(before).alias("q")).filter(f"n = {weeks}")
+    off, square = f"({weeks} * cents - s)", f"({weeks} * q - s * s)"
+    spread = f"sqrt(CAST({square} AS DOUBLE) / {weeks * (weeks - 1)})"
+    far = known.filter(f"CAST({weeks - 1} * {off} * {off} AS DECIMAL(38,0)) > CAST({spreads ** 2 * weeks} * {square} AS DECIMAL(38,0))")
+    return far.selectExpr("park_id", "date_day", "CAST(cents / 100 AS DECIMAL(30,2)) AS revenue",
+                          f"CAST(s AS DOUBLE) / {100 * weeks} AS usual_revenue",
+                          f"try_divide(CAST({off} AS DOUBLE) / {weeks}, {spread}) AS deviation")
+
+
+def daily_terminal_sketches(silver: DataFrame) -> DataFrame:
+    """A sketch of each park's terminals per day, to be stored and merged for any period later."""
+    rows = silver.selectExpr("park_code AS park_id", "terminal_code", f"{day_of_sql('terminal_date')} AS date_day")
+    return rows.filter("park_id IS NOT NULL AND terminal_code IS NOT NULL AND date_day IS NOT NULL").groupBy("park_id", "date_day").agg(
+        F.hll_sketch_agg("terminal_code", 14).alias("terminals"))
+
+
+def active_terminals(sketches: DataFrame, period: str = "month") -> DataFrame:
+    """Estimated distinct terminals per park and ``period`` (such as week, month or quarter), from stored daily sketches.
+
+    The standard error is about 0.8 %. Payments are not read again.
+    """
+    return sketches.groupBy("park_id", F.trunc("date_day", period).alias("period_start")).agg(
+        F.hll_sketch_estimate(F.hll_union_agg("terminals")).alias("active_terminals"))
+
+
 def park_revenue_trend(park_facts: DataFrame) -> DataFrame:
     """Weekly revenue per park with the previous week's revenue and the change."""
     weekly = park_facts.groupBy("park_id", week_start("transaction_date").alias("week_start")).agg(

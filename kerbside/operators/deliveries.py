@@ -12,7 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kerbside.functions import day_of_sql, exact_amount, exact_amount_sql, parse_day_first, week_start_sql
+from kerbside.functions import cents_sql, day_of_sql, exact_amount, exact_amount_sql, parse_day_first, week_start_sql
+from kerbside.operators.cleaning import to_silver
 from kerbside.operators.quality import row_rule_names
 from kerbside.schemas import BRONZE_HEADER
 
@@ -124,6 +125,43 @@ def unreported_weeks(bronze: DataFrame, audit: DataFrame) -> DataFrame:
     return weeks.join(reported, "week_start", "left_anti")
 
 
+def as_of(events: DataFrame, time: str, changes: DataFrame, since: str) -> DataFrame:
+    """``events`` with ``since``: the latest change at or before each event's ``time``, NULL when there is none.
+
+    Within a day, events and changes are put in order together. What an earlier day leaves in force is carried
+    over from a table with one row per day, so no task orders more than a day's rows.
+    """
+    marks = changes.select(F.col(since).alias("at"), F.col(since)).unionByName(
+        events.select(F.struct(*events.columns).alias("event"), F.col(time).alias("at")), allowMissingColumns=True).withColumn(
+        "day", F.to_date("at"))
+    in_day = marks.withColumn("own", F.max(since).over(Window.partitionBy("day").orderBy("at")))
+    # One row per day of the calendar.
+    earlier = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    carried = marks.groupBy("day").agg(F.max(since).alias("last")).select("day", F.max("last").over(earlier).alias("carried"))
+    return in_day.filter("event IS NOT NULL").join(carried, "day", "left").select("event.*", F.coalesce("own", "carried").alias(since))
+
+
+def deliveries_after_report(bronze: DataFrame, files: DataFrame, pointers: DataFrame) -> DataFrame:
+    """Each file with the report in force when it landed, and how much of the file that report's weeks missed.
+
+    The report is the one that the last pointer written by then names; if that pointer is not valid, no earlier
+    one stands in for it and the figures are NULL. A file's rows count when they belong to the reported week or
+    an earlier one. They are summed per file and week before they meet the files.
+    """
+    week = week_start_sql(day_of_sql("meter_date"))
+    weeks = bronze.selectExpr("source_file AS file_name", "amount", f"{week} AS row_week").filter("row_week IS NOT NULL").groupBy(
+        "file_name", "row_week").agg(F.count("*").alias("rows"), F.expr(f"sum({exact_amount_sql('amount')}) AS revenue"))
+    named = pointer_audit(pointers).selectExpr("written_at AS pointer_written_at", "week_start")
+    landed = as_of(files.select("file_name", "delivered_at"), "delivered_at",
+                   pointers.select(F.col("written_at").alias("pointer_written_at")), "pointer_written_at")
+    missed = landed.join(named, "pointer_written_at", "left").join(weeks, "file_name", "left").groupBy(
+        "file_name", "delivered_at", "pointer_written_at", "week_start").agg(
+        F.expr("sum(IF(row_week <= week_start, rows, 0L)) AS rows"), F.expr("sum(IF(row_week <= week_start, revenue, 0)) AS revenue"))
+    return missed.selectExpr(
+        "file_name", "delivered_at", "pointer_written_at", "week_start", "IF(week_start IS NULL, NULL, coalesce(rows, 0L)) AS missed_rows",
+        "IF(week_start IS NULL, NULL, CAST(round(coalesce(revenue, 0), 2) AS DOUBLE)) AS missed_revenue")
+
+
 # Rows and their files.
 
 def with_delivery(bronze: DataFrame, files: DataFrame, how: str = "left") -> DataFrame:
@@ -227,6 +265,29 @@ def merge_resent(existing: DataFrame, incoming: DataFrame, key: str = "system_id
     return keyed.unionByName(unkeyed)
 
 
+def ledger_postings(delivered: DataFrame) -> DataFrame:
+    """Revenue per park and month of payment, posted in the month in which the file with it, or a correction, arrived.
+
+    ``delivered`` holds Bronze rows with the ``delivered_at`` of their files. Of the versions of a transaction
+    that arrive in one month the latest counts. It is posted then, and taken back in the month that brings the
+    next one, so a month's postings depend on nothing delivered later, and all of them add up to the revenue
+    over the latest versions. Rows that the daily facts leave out post nothing, but they do take back.
+    """
+    known = delivered.filter("system_id IS NOT NULL AND delivered_at IS NOT NULL").withColumn(
+        "booking", F.struct("system_id", F.trunc("delivered_at", "month").alias("posted_month")))
+    last = latest_versions(known, "booking").select("*", "booking.posted_month")
+    versions = to_silver(last, keep=["posted_month"]).selectExpr(
+        "system_id", "posted_month", "park_code AS park_id", "terminal_code", f"trunc({day_of_sql('terminal_date')}, 'month') AS revenue_month",
+        f"coalesce({cents_sql('amount')}, 0) AS amount",
+    ).withColumn("replaced", F.lead("posted_month").over(Window.partitionBy("system_id").orderBy("posted_month")))
+    entries = versions.filter("park_id IS NOT NULL AND terminal_code IS NOT NULL AND revenue_month IS NOT NULL").selectExpr(
+        "park_id", "revenue_month", "inline(array(struct(posted_month, amount, 1L AS transactions), "
+                                    "struct(replaced AS posted_month, -amount AS amount, -1L AS transactions)))")
+    return entries.filter("posted_month IS NOT NULL").groupBy("park_id", "revenue_month", "posted_month").agg(
+        F.sum("amount").cast("decimal(30,2)").alias("amount"), F.sum("transactions").alias("transactions")).filter(
+        "amount <> 0 OR transactions <> 0").withColumn("is_adjustment", F.expr("posted_month > revenue_month"))
+
+
 def weekly_park_revenue(silver: DataFrame) -> DataFrame:
     """Rows and exact revenue in cents per (week of terminal_date, park_code)."""
     week = week_start_sql(day_of_sql("terminal_date"))

@@ -12,6 +12,7 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from kerbside.functions import normalize_category, parse_day_first
 from kerbside.operators.cleaning import conform_bronze, to_silver
@@ -409,3 +410,28 @@ def row_rule_violations(bronze: DataFrame) -> DataFrame:
     return broken.select(
         F.explode("_rules").alias("rule"), "source_file", "system_id", "meter_date",
         "amount", "total_duration", "paid_duration")
+
+
+# Profiles.
+
+FREQUENT_SHARE = 0.01
+
+
+def frequent_values(bronze: DataFrame, share: float = FREQUENT_SHARE, tracked: int = 10_000) -> DataFrame:
+    """The values that hold at least ``share`` of all rows, per column, with about how many rows they hold.
+
+    One pass keeps a frequent-items sketch of at most ``tracked`` values per column, whatever the number of
+    distinct ones. Counts may be too high by 3.5 rows in ``tracked``, never too low, so no frequent value is
+    missed. NULL is no value. Doubles are shown as their shortest decimal text.
+    """
+    most = int(1 / share) + 2
+    names = bronze.columns
+    found = bronze.agg(F.count("*").alias("total rows"), *[F.expr(f"approx_top_k(`{c}`, {most}, {tracked})").alias(c) for c in names])
+    lists = []
+    for field in bronze.schema.fields:
+        text = "CAST(x.item AS STRING)"
+        if isinstance(field.dataType, T.DoubleType):
+            text = rf"regexp_replace(CAST(CAST({text} AS DECIMAL(38,12)) AS STRING), '(\\.[0-9]+?)0*$', '$1')"
+        lists.append(f"transform(`{field.name}`, x -> struct('{field.name}' AS column_name, {text} AS value, x.count AS approx_rows))")
+    return found.selectExpr("`total rows`", f"inline(concat({', '.join(lists)}))").filter(
+        f"value IS NOT NULL AND approx_rows >= {share} * `total rows`").drop("total rows")

@@ -17,8 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbside.functions import day_of_sql, report_week, week_start_sql
-from kerbside.operators import cleaning, deliveries, marts, quality
-from kerbside.schemas import PAYMENT_METHODS
+from kerbside.operators import cleaning, deliveries, marts, quality, terminals
+from kerbside.schemas import PAYMENT_METHODS, SILVER_COLUMNS
 from kerbside.sources import bronze as bronze_io, catalog, reports, silver as silver_io
 from kerbside.sources.storage import is_done, mark_done, materialize, readable_table
 
@@ -149,6 +149,81 @@ def merge_into_silver(spark: SparkSession, bronze: DataFrame, files: DataFrame,
      .partitionBy(week).parquet(path))
 
 
+def withdraw_deliveries(spark: SparkSession, bronze: DataFrame, files: DataFrame, withdrawn: DataFrame, path: str,
+                        facts_path: str, load_time: dt.datetime) -> DataFrame:
+    """Take the files in ``withdrawn`` (file_name) back out of merged Silver at ``path`` and of its daily park facts.
+
+    A transaction that they corrected returns to its latest other version, found in ``bronze``; one that only
+    they held goes. Only the weeks that lose or regain a row are read and written. Returns each distinct Silver
+    row whose number of copies changed, with the number before and after. Withdrawing again changes nothing.
+    """
+    week = silver_io.WEEK_COLUMN
+    stored = silver_io.merged_rows(spark, path)
+    names = withdrawn.select(F.col("file_name").alias("source_file")).distinct()
+    gone = materialize(stored.join(names, "source_file", "left_semi").select("system_id", week), "withdrawn_rows")
+    others = bronze.join(names, "source_file", "left_anti").join(gone.select("system_id"), "system_id", "left_semi").select(*bronze.columns)
+    back = materialize(silver_io.with_week(cleaning.to_silver(
+        deliveries.latest_versions(deliveries.with_delivery(others, files)), keep=["delivered_at", "source_file"])), "returned_rows")
+    touched = gone.select(week).union(back.select(week)).distinct()
+    # One row per week of the calendar.
+    weeks = [r[0] for r in touched.collect()]
+    before = stored.where(silver_io.in_weeks_sql(weeks))
+    after = materialize(before.join(names, "source_file", "left_anti").select(*back.columns).unionByName(back), "rows_left")
+    states = before.selectExpr(*SILVER_COLUMNS, "1L AS old", "0L AS new").unionByName(after.selectExpr(*SILVER_COLUMNS, "0L AS old", "1L AS new"))
+    changes = materialize(states.groupBy(*SILVER_COLUMNS).agg(F.sum("old").alias("copies_before"), F.sum("new").alias("copies_after")).where(
+        "copies_before <> copies_after").select("copies_before", "copies_after", *SILVER_COLUMNS), "silver_changes")
+    if weeks:
+        _replace_weeks(after, weeks, path)
+        write_park_facts(spark, path, facts_path, load_time, weeks)
+    return changes
+
+
+def _replace_weeks(rows: DataFrame, weeks: list[dt.date | None], path: str) -> None:
+    """Replace these weeks of a week-partitioned table. Each gets a blank row that readers skip, as all its others may have gone."""
+    week = silver_io.WEEK_COLUMN
+    blank = rows.sparkSession.createDataFrame([(w,) for w in weeks], f"{week} date")
+    (rows.unionByName(blank, allowMissingColumns=True).repartitionByRange(week, rows.columns[0]).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(week).parquet(path))
+
+
+def write_park_facts(spark: SparkSession, silver_path: str, facts_path: str, load_time: dt.datetime,
+                     weeks: list[dt.date | None] | None = None) -> None:
+    """Daily park facts of merged Silver, stored by week; given ``weeks``, only theirs are replaced."""
+    silver = silver_io.merged_rows(spark, silver_path)
+    if weeks is None:
+        weeks = [r[0] for r in silver.select(silver_io.WEEK_COLUMN).distinct().collect()]
+    rows = silver.where(silver_io.in_weeks_sql(weeks))
+    facts = marts.daily_park_facts(cleaning.stage_transactions(rows), load_time)
+    _replace_weeks(facts.withColumn(silver_io.WEEK_COLUMN, F.expr(week_start_sql("transaction_date"))), weeks, facts_path)
+
+
+def read_park_facts(spark: SparkSession, facts_path: str) -> DataFrame:
+    """The daily park facts that ``write_park_facts`` stored."""
+    return spark.read.parquet(facts_path).where("transaction_date IS NOT NULL").drop(silver_io.WEEK_COLUMN)
+
+
+# Revenue ledger.
+
+def close_books(spark: SparkSession, bronze: DataFrame, files: DataFrame, ledger_path: str, close: dt.date) -> DataFrame:
+    """Post every month that ends by ``close`` (the first of a month) and is not in the ledger yet; returns the ledger.
+
+    Posted months stay as they are, so closing again posts nothing twice. Of what was delivered before the new
+    months, only the transactions that they bring again are read.
+    """
+    posted = spark.read.parquet(ledger_path).agg(F.max("posted_month")).first()[0] if readable_table(spark, ledger_path) else None
+    rows = deliveries.with_delivery(bronze, files, "inner").where(F.col("delivered_at") < F.lit(close))
+    if posted:
+        since = F.add_months(F.lit(posted), 1)
+        new, old = rows.where(F.col("delivered_at") >= since), rows.where(F.col("delivered_at") < since)
+        rows = old.join(new.select("system_id"), "system_id", "left_semi").select(*rows.columns).unionByName(new)
+    postings = deliveries.ledger_postings(rows)
+    if posted:
+        postings = postings.where(F.col("posted_month") > F.lit(posted))
+    (postings.repartition("posted_month").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("posted_month").parquet(ledger_path))
+    return spark.read.schema(postings.schema).parquet(ledger_path).select(*postings.columns)
+
+
 # Weekly report.
 
 def silver_to_weekly_report(spark: SparkSession, silver: DataFrame, reports_root: str,
@@ -251,6 +326,35 @@ STAR_TABLES = ["dim_dates", "dim_parks", "dim_terminals", "daily_payment_facts",
                "daily_park_facts", "daily_terminal_facts"]
 
 
+def terminal_history(spark: SparkSession, staged: DataFrame, path: str) -> DataFrame:
+    """Write the terminal dimension with history and the daily terminal fact by version; returns the fact with the texts.
+
+    The tables are ``terminal_versions`` and ``daily_version_facts`` under ``path``; a rerun replaces them.
+    """
+    moments = materialize(terminals.versioned_moments(staged), "terminal_moments")
+    written = {}
+    for name, table in (("terminal_versions", terminals.terminal_versions(moments)), ("daily_version_facts", terminals.version_facts(moments))):
+        table.write.mode("overwrite").parquet(f"{path}/{name}")
+        written[name] = spark.read.parquet(f"{path}/{name}")
+    keys = [*terminals.TERMINAL, "valid_from"]
+    return written["daily_version_facts"].join(written["terminal_versions"], keys).select(
+        "transaction_date", *keys, "valid_to", *terminals.TERMINAL_TEXTS, "total_revenue", "total_transactions")
+
+
+def recover_transactions(spark: SparkSession, silver: DataFrame, path: str, load_time: dt.datetime) -> DataFrame:
+    """Write staging and the daily park facts with the payments whose missing codes can be told from their terminal's others.
+
+    The tables are ``staged_transactions`` and ``daily_park_facts`` under ``path``. Returns the Silver rows
+    without codes, with those found and whether they were.
+    """
+    found = materialize(terminals.with_recovered_codes(silver), "recovered_codes")
+    staged = cleaning.stage_transactions(silver.unionByName(found.where("recovered").drop("recovered")))
+    staged.write.mode("overwrite").parquet(f"{path}/staged_transactions")
+    marts.daily_park_facts(spark.read.parquet(f"{path}/staged_transactions"), load_time).write.mode("overwrite").parquet(
+        f"{path}/daily_park_facts")
+    return found
+
+
 def build_star_schema(spark: SparkSession, silver: DataFrame, load_time: dt.datetime) -> dict[str, DataFrame]:
     """Staging, spine, dimensions and facts over one Silver.
 

@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbside.functions import (
+    cents_sql,
+    day_of_sql,
     duration_label,
     normalize_category,
     previous_week_start_sql,
@@ -24,7 +26,7 @@ from kerbside.functions import (
     whole_minutes,
 )
 from kerbside.functions import report_week
-from kerbside.operators import analytics, cleaning, deliveries, marts, quality
+from kerbside.operators import analytics, cleaning, deliveries, marts, quality, terminals
 from kerbside.schemas import PAYMENT_MAPPING, SILVER_COLUMNS
 from kerbside.plans import jobs
 from kerbside.sources import silver as silver_io
@@ -245,6 +247,11 @@ def exact_duplicate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.exact_duplicate_rows(tables.meter_txns(spark, data_dir))
 
 
+def frequent_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The values that dominate each Bronze column, with about how many rows hold them."""
+    return quality.frequent_values(tables.meter_txns(spark, data_dir))
+
+
 # Reconciliation and reporting.
 
 def fact_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -346,7 +353,7 @@ def park_weekly_utilisation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def peak_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most paid stays running at once in each park on each day; a re-sent ticket counts once."""
-    return analytics.peak_occupancy(cleaning.stage_transactions(cleaning.to_silver(merged_bronze(spark, data_dir))))
+    return analytics.peak_occupancy(merged_staging(spark, data_dir))
 
 
 def weekly_revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -360,8 +367,57 @@ def weekly_revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return weeks.drop("previous_revenue")
 
 
+def unusual_park_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days on which a park took far more or less than on the same weekday of the eight weeks before."""
+    m = star_models(spark, data_dir)
+    return analytics.unusual_park_days(m["daily_park_facts"], m["date_spine"])
+
+
+def revenue_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue by month, park, zone and circuit, with all subtotals."""
+    return analytics.revenue_subtotals(daily_terminal_facts(spark, data_dir))
+
+
+def monthly_active_terminals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct terminals per park and month, merged from stored daily sketches."""
+    sketches = materialize(analytics.daily_terminal_sketches(silver_transactions(spark, data_dir)), "terminal_sketches")
+    return analytics.active_terminals(sketches)
+
+
+# Terminals over time.
+
+def terminal_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Periods in which a terminal took no payment for far longer than is usual for it."""
+    return terminals.terminal_outages(materialize(terminals.silences(staged_transactions(spark, data_dir)), "silences"))
+
+
+def revenue_during_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the park's other terminals took during each outage, beside the equally long time before."""
+    outages = materialize(terminal_outages(spark, data_dir), "outages")
+    return terminals.revenue_during_outages(outages, merged_staging(spark, data_dir))
+
+
+def terminal_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily terminal revenue under the description, address, zone and circuit valid at the time."""
+    return jobs.terminal_history(spark, merged_staging(spark, data_dir), run_folder(spark, "terminal_history"))
+
+
+def recovered_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payments without a park or terminal code, with the codes found from the terminal's other payments."""
+    found = jobs.recover_transactions(spark, silver_transactions(spark, data_dir), run_folder(spark, "recovered"), load_time(spark))
+    return found.selectExpr(
+        "system_id", "terminal_description", "park_code AS park_id", "terminal_code AS terminal_id", "recovered",
+        f"{day_of_sql('terminal_date')} AS transaction_date", f"{cents_sql('amount')} AS amount")
+
+
 # Deliveries and pointers.
 
+def deliveries_after_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each delivered file, the report in force when it landed and what that report missed of it."""
+    return deliveries.deliveries_after_report(tables.meter_txns(spark, data_dir), tables.meter_files(spark, data_dir),
+                                              tables.report_pointers(spark, data_dir))
+
+
 def file_header_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each delivered file's header against the 21 required names."""
     return deliveries.header_validation(tables.meter_files(spark, data_dir))
@@ -412,6 +468,11 @@ def merged_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest.unionByName(txns.filter("system_id IS NULL"))
 
 
+def merged_staging(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed staging with each re-sent transaction once."""
+    return cleaning.stage_transactions(cleaning.to_silver(merged_bronze(spark, data_dir)))
+
+
 # Deliveries before this time build the tables that later ones are merged into.
 DEFAULT_CUTOFF = dt.datetime(2024, 7, 1)
 
@@ -436,6 +497,26 @@ def silver_merge_resent(spark: SparkSession, data_dir: str, cutoff: dt.datetime
     return silver_io.merged_rows(spark, path).select(*SILVER_COLUMNS)
 
 
+def withdraw_deliveries(spark: SparkSession, data_dir: str, delivery_week: dt.date = dt.date(2024, 7, 1)) -> DataFrame:
+    """The Silver rows that go and return when the files of ``delivery_week`` are taken back."""
+    base = run_folder(spark, "withdraw_deliveries")
+    txns, files = tables.meter_txns(spark, data_dir), tables.meter_files(spark, data_dir)
+    jobs.merge_into_silver(spark, txns, files, f"{base}/silver")
+    jobs.write_park_facts(spark, f"{base}/silver", f"{base}/daily_park_facts", load_time(spark))
+    return jobs.withdraw_deliveries(spark, txns, files, files.filter(F.col("delivery_week") == F.lit(delivery_week)),
+                                    f"{base}/silver", f"{base}/daily_park_facts", load_time(spark))
+
+
+def monthly_revenue_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Park revenue as booked month by month; the books are closed at ``DEFAULT_CUTOFF`` and again when all files are in."""
+    path = run_folder(spark, "revenue_ledger")
+    txns, files = tables.meter_txns(spark, data_dir), tables.meter_files(spark, data_dir)
+    last = files.agg(F.add_months(F.trunc(F.max("delivered_at"), "month"), 1)).first()[0] or DEFAULT_CUTOFF.date()
+    for close in sorted({min(DEFAULT_CUTOFF.date(), last), last}):
+        ledger = jobs.close_books(spark, txns, files, path, close)
+    return ledger
+
+
 def correction_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly park revenue changes caused by re-sent corrections."""
     everything = silver_transactions(spark, data_dir)

@@ -569,6 +569,107 @@ CONFORMED_STAR_SCHEMA_SQL = _with(
   avg_paid_duration_minutes, coins_transactions, card_transactions
 FROM facts JOIN terminals USING (park_id, terminal_id) JOIN parks USING (park_id)"""
 
+_MERGED_STAGED = (_MERGED, SILVER_CTE.replace("FROM meter_txns)", "FROM merged_bronze)"), STAGED_CTE)
+
+_OUTAGES = """moments AS (SELECT DISTINCT park_id, terminal_id, terminal_timestamp AS s FROM staged WHERE s IS NOT NULL)""", """quiet AS (
+  SELECT *, lead(s) OVER (PARTITION BY park_id, terminal_id ORDER BY s) AS u,
+    date_diff('minute', s, coalesce(u, (SELECT max(s) FROM moments))) AS m FROM moments)""", """outages AS (
+  SELECT park_id, terminal_id, s AS silent_from, u AS silent_until, m AS silent_minutes, max(m) OVER earlier AS usual_minutes
+  FROM quiet WINDOW earlier AS (PARTITION BY park_id, terminal_id ORDER BY s
+    RANGE BETWEEN INTERVAL 56 DAYS PRECEDING AND INTERVAL 1 MICROSECOND PRECEDING)
+  QUALIFY count(*) OVER earlier >= 5 AND m > 3 * usual_minutes)"""
+
+TERMINAL_OUTAGES_SQL = _with(SILVER_CTE, STAGED_CTE, *_OUTAGES) + "SELECT * FROM outages"
+
+_STAYS_IN = """(SELECT {} FROM stays t WHERE t.park_id = o.park_id AND t.terminal_id <> o.terminal_id AND b < {} AND e > {})"""
+_BEFORE, _UNTIL = "silent_from - to_minutes(silent_minutes)", "silent_from + to_minutes(silent_minutes)"
+
+REVENUE_DURING_OUTAGES_SQL = _with(
+    SILVER_CTE, STAGED_CTE, *_OUTAGES, _MERGED, SILVER_CTE.replace("FROM meter_txns)", "FROM merged_bronze)").replace("silver AS", "merged AS", 1),
+    STAGED_CTE.replace("staged AS", "once AS", 1).replace("FROM silver", "FROM merged"),
+    """stays AS (SELECT park_id, terminal_id, terminal_timestamp AS b, end_timestamp AS e, amount FROM once WHERE e > b)""") + f"""SELECT
+  park_id, terminal_id, silent_from, {_STAYS_IN.format('count(*)', _UNTIL, 'silent_from')} AS other_stays,
+  coalesce({_STAYS_IN.format('sum(amount)', _UNTIL, 'silent_from')}, 0) AS other_revenue,
+  {_STAYS_IN.format('count(*)', 'silent_from', _BEFORE)} AS before_stays,
+  coalesce({_STAYS_IN.format('sum(amount)', 'silent_from', _BEFORE)}, 0) AS before_revenue
+FROM outages o"""
+
+TERMINAL_HISTORY_SQL = _with(
+    *_MERGED_STAGED, """moments AS (
+  SELECT park_id, terminal_id, terminal_timestamp AS t,
+    arg_max(row(terminal_description, address, zone_name, circuit_type), system_id) AS texts
+  FROM staged WHERE t IS NOT NULL GROUP BY ALL)""", """changes AS (
+  SELECT * FROM moments QUALIFY texts IS DISTINCT FROM lag(texts) OVER (PARTITION BY park_id, terminal_id ORDER BY t))""", """versions AS (
+  SELECT park_id, terminal_id, t AS valid_from, lead(t) OVER (PARTITION BY park_id, terminal_id ORDER BY t) AS valid_to, texts FROM changes)""") + """
+SELECT CAST(terminal_timestamp AS DATE) AS transaction_date, s.park_id, s.terminal_id, valid_from, valid_to, texts[1] AS terminal_description,
+  texts[2] AS address, texts[3] AS zone_name, texts[4] AS circuit_type, CAST(sum(amount) AS DECIMAL(20,2)) AS total_revenue,
+  count(*) AS total_transactions
+FROM staged s JOIN versions v ON s.park_id = v.park_id AND s.terminal_id = v.terminal_id
+  AND terminal_timestamp >= valid_from AND (valid_to IS NULL OR terminal_timestamp < valid_to) GROUP BY ALL"""
+
+DELIVERIES_AFTER_REPORT_SQL = f"""WITH pointers_seen AS ({POINTER_AUDIT_SQL}), landed AS (
+  SELECT file_name, delivered_at, max(written_at) AS pointer_written_at
+  FROM meter_files LEFT JOIN report_pointers ON written_at <= delivered_at GROUP BY ALL)
+SELECT l.file_name, delivered_at, pointer_written_at, week_start, CASE WHEN week_start IS NOT NULL THEN count(source_file) END AS missed_rows,
+  CASE WHEN week_start IS NOT NULL THEN CAST(round(coalesce(sum(CAST(amount AS DECIMAL(18,6))), 0), 2) AS DOUBLE) END AS missed_revenue
+FROM landed l LEFT JOIN pointers_seen p ON written_at = pointer_written_at
+  LEFT JOIN meter_txns ON source_file = l.file_name AND {_day('meter_date')} <= week_start + 6
+GROUP BY l.file_name, delivered_at, pointer_written_at, week_start"""
+
+REVENUE_SUBTOTALS_SQL = _with(SILVER_CTE, STAGED_CTE, TERMINAL_FACTS_CTE, """facts AS (
+  SELECT *, CAST(date_trunc('month', transaction_date) AS DATE) AS month FROM terminal_facts)""") + """SELECT month, park_id, zone_name, circuit_type,
+  grouping(month) = 1 AS all_months, grouping(park_id) = 1 AS all_parks, grouping(zone_name) = 1 AS all_zones,
+  grouping(circuit_type) = 1 AS all_circuits, CAST(sum(total_revenue) AS DECIMAL(30,2)) AS revenue,
+  CAST(sum(total_transactions) AS BIGINT) AS transactions, count(DISTINCT terminal) AS terminals
+FROM (SELECT *, row(park_id, terminal_id) AS terminal FROM facts) GROUP BY CUBE (month, park_id, zone_name, circuit_type)"""
+
+_LEFT = "(SELECT * FROM meter_txns WHERE source_file NOT IN (SELECT file_name FROM meter_files WHERE delivery_week = DATE '2024-07-01'))"
+
+WITHDRAW_DELIVERIES_SQL = _with(
+    _MERGED, SILVER_CTE.replace("FROM meter_txns)", "FROM merged_bronze)"), _MERGED.replace("merged_bronze AS", "left_bronze AS").replace(
+        "FROM meter_txns", f"FROM {_LEFT}"), SILVER_CTE.replace("silver AS", "left_silver AS", 1).replace("FROM meter_txns)", "FROM left_bronze)")) + """
+SELECT CAST(sum(old) AS BIGINT) AS copies_before, CAST(sum(new) AS BIGINT) AS copies_after, COLUMNS(* EXCLUDE (old, new))
+FROM (SELECT 1 AS old, 0 AS new, * FROM silver UNION ALL SELECT 0, 1, * FROM left_silver) GROUP BY ALL HAVING copies_before <> copies_after"""
+
+# What counts at each close is worked out anew from all files delivered by then.
+MONTHLY_REVENUE_LEDGER_SQL = f"""WITH closes AS (
+  SELECT unnest(generate_series(date_trunc('month', min(delivered_at)), date_trunc('month', max(delivered_at)), INTERVAL 1 MONTH)) AS posted_month
+  FROM meter_files), seen AS (
+  SELECT posted_month, t.* FROM closes JOIN meter_files f ON delivered_at < posted_month + INTERVAL 1 MONTH JOIN meter_txns t ON source_file = file_name
+  WHERE system_id IS NOT NULL QUALIFY row_number() OVER (
+    PARTITION BY posted_month, system_id ORDER BY f.delivered_at DESC, t.source_file DESC, {_TIE_BREAK}) = 1), totals AS (
+  SELECT posted_month, park_code AS park_id, date_trunc('month', {_ts('meter_date')}) AS revenue_month, count(*) AS n,
+    coalesce(sum(CAST(CAST(amount AS DECIMAL(18,6)) AS DECIMAL(10,2))), 0) AS revenue
+  FROM seen WHERE park_code IS NOT NULL AND meter_code IS NOT NULL AND {_ts('meter_date')} IS NOT NULL GROUP BY ALL), filled AS (
+  SELECT posted_month, park_id, revenue_month, coalesce(n, 0) AS n, coalesce(revenue, 0) AS revenue
+  FROM (SELECT DISTINCT park_id, revenue_month FROM totals) CROSS JOIN closes LEFT JOIN totals USING (park_id, revenue_month, posted_month))
+SELECT park_id, CAST(revenue_month AS DATE) AS revenue_month, CAST(posted_month AS DATE) AS posted_month,
+  CAST(revenue - lag(revenue, 1, 0) OVER booked AS DECIMAL(30,2)) AS amount, n - lag(n, 1, 0) OVER booked AS transactions,
+  posted_month > revenue_month AS is_adjustment
+FROM filled WINDOW booked AS (PARTITION BY park_id, revenue_month ORDER BY posted_month) QUALIFY amount <> 0 OR transactions <> 0"""
+
+RECOVERED_TRANSACTIONS_SQL = _with(SILVER_CTE, """pairs AS (
+  SELECT terminal_description, any_value(park_code) AS p, any_value(terminal_code) AS t FROM silver
+  WHERE park_code IS NOT NULL AND terminal_code IS NOT NULL AND terminal_description <> ''
+  GROUP BY ALL HAVING count(DISTINCT (park_code, terminal_code)) = 1)""", """found AS (
+  SELECT s.*, p, t, p IS NOT NULL AND coalesce(park_code, p) = p AND coalesce(terminal_code, t) = t AS recovered
+  FROM silver s LEFT JOIN pairs USING (terminal_description)
+  WHERE system_id IS NOT NULL AND (park_code IS NULL OR terminal_code IS NULL))""") + f"""SELECT system_id, terminal_description,
+  CASE WHEN recovered THEN p ELSE park_code END AS park_id, CASE WHEN recovered THEN t ELSE terminal_code END AS terminal_id, recovered,
+  {_day('terminal_date')} AS transaction_date, CAST(CAST(amount AS DECIMAL(18,6)) AS DECIMAL(10,2)) AS amount
+FROM found"""
+
+UNUSUAL_PARK_DAYS_SQL = _with(SILVER_CTE, STAGED_CTE, SPINE_CTE, PARK_FACTS_CTE, """days AS (
+  SELECT p.park_id, date_day, coalesce(sum(total_revenue), 0) AS revenue
+  FROM (SELECT DISTINCT park_id FROM park_facts) p CROSS JOIN spine LEFT JOIN park_facts f
+    ON f.park_id = p.park_id AND transaction_date = date_day GROUP BY ALL)""", """usual AS (
+  SELECT d.park_id, d.date_day, d.revenue, avg(b.revenue) AS mean, stddev_samp(b.revenue) AS spread
+  FROM days d JOIN days b ON b.park_id = d.park_id AND b.date_day BETWEEN d.date_day - 56 AND d.date_day - 7
+    AND (d.date_day - b.date_day) % 7 = 0 GROUP BY ALL HAVING count(*) = 8)""") + """SELECT
+  park_id, date_day, CAST(revenue AS DECIMAL(30,2)) AS revenue, mean AS usual_revenue,
+  CASE WHEN spread > 1e-9 THEN (revenue - mean) / spread END AS deviation
+FROM usual WHERE abs(revenue - mean) > 3 * spread + 1e-9"""
+
 # Query name -> reference SQL. Queries stamped with a load time are compared
 # without that column (see ``STAMP_COLUMNS``).
 REFERENCE_SQL = {
@@ -631,6 +732,15 @@ REFERENCE_SQL = {
     "weekly_runs_replay": WEEKLY_RUNS_REPLAY_SQL,
     "report_restatement": REPORT_RESTATEMENT_SQL,
     "conformed_star_schema": CONFORMED_STAR_SCHEMA_SQL,
+    "terminal_outages": TERMINAL_OUTAGES_SQL,
+    "revenue_during_outages": REVENUE_DURING_OUTAGES_SQL,
+    "terminal_history": TERMINAL_HISTORY_SQL,
+    "deliveries_after_report": DELIVERIES_AFTER_REPORT_SQL,
+    "revenue_subtotals": REVENUE_SUBTOTALS_SQL,
+    "unusual_park_days": UNUSUAL_PARK_DAYS_SQL,
+    "withdraw_deliveries": WITHDRAW_DELIVERIES_SQL,
+    "monthly_revenue_ledger": MONTHLY_REVENUE_LEDGER_SQL,
+    "recovered_transactions": RECOVERED_TRANSACTIONS_SQL,
 }
 
 # Columns that carry the run's load time and so differ between runs.

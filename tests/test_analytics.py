@@ -173,3 +173,23 @@ def test_forecast_uses_only_the_weeks_before(spark):
     assert [got[1, d] for d in (1, 8, 15, 22)] == [(0.0, 10), (10.0, 0), (5.0, 20), (10.0, None)]
     assert got[2, 22] == (0.0, None) and len(got) == 8
     assert analytics.forecast_error(weeks) == (100 + 225) / (100 + 400)
+
+
+def test_terminal_sketches_merge_over_days(spark):
+    # Made-up payments of two terminals that both pay on two days of one month, and one more in the next.
+    rows = [fixtures.row(k, "A", meter, when, "CARD", 1.0, 60, 60) for k, (meter, when) in enumerate(
+        [(1, "08/01/2024 00:00"), (2, "08/01/2024 00:00"), (1, "09/01/2024 00:00"), (2, "10/01/2024 00:00"), (3, "01/02/2024 00:00")])]
+    sketches = analytics.daily_terminal_sketches(cleaning.to_silver(fixtures.bronze(spark, rows)))
+    assert {(r.period_start.month, r.active_terminals) for r in analytics.active_terminals(sketches).collect()} == {(1, 2), (2, 1)}
+    assert [r.active_terminals for r in analytics.active_terminals(sketches, "year").collect()] == [3]
+
+
+def test_as_of_carries_the_last_change_over_days(spark):
+    from kerbside.operators.deliveries import as_of
+
+    day = dt.datetime(2024, 1, 1)
+    changes = [day + dt.timedelta(hours=h) for h in (30, 31, 200)]
+    events = [day + dt.timedelta(hours=h) for h in (0, 29, 30, 30, 32, 100, 199, 200, 999)]
+    got = as_of(spark.createDataFrame([(k, e) for k, e in enumerate(events)], "k int, at timestamp_ntz"), "at",
+                spark.createDataFrame([(c,) for c in changes], "since timestamp_ntz"), "since").collect()
+    assert {r.k: r.since for r in got} == {k: max((c for c in changes if c <= e), default=None) for k, e in enumerate(events)}

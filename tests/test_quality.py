@@ -177,3 +177,13 @@ def test_versions_differ_where_a_null_moves_between_columns(spark):
     b = fixtures.replace(rows, 0, total_duration=3600, paid_duration=None)[0]
     found = quality.duplicate_keys(fixtures.bronze(spark, [a, b, b])).collect()
     assert [(r["occurrences"], r["versions"]) for r in found] == [(3, 2)]
+
+
+def test_frequent_values_within_their_error(spark):
+    # Made-up rows: half share a description, the others have one each.
+    rows = [fixtures.row(k, "A", 1, "08/01/2024 00:00", "CARD", 5.0 if k % 3 else 12.345, 60, None, meter_desc="test" if k % 2 else f"d{k}")
+            for k in range(30_000)]
+    found = {(r.column_name, r.value): r.approx_rows for r in quality.frequent_values(fixtures.bronze(spark, rows), tracked=5000).collect()}
+    assert abs(found.pop(("meter_desc", "test")) - 15_000) <= 30
+    assert found[("amount", "12.345")] == 10_000 and found[("amount", "5.0")] == 20_000 and found[("card_trans_id", "")] == 30_000
+    assert not any(c in ("system_id", "meter_desc", "paid_duration") for c, _ in found)
