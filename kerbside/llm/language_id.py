@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import sys
+import unicodedata
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -16,19 +19,43 @@ SLOTS = 1 << 16
 SWITCH_PENALTY = 8.0
 LEAST_SHARE = 0.01
 UNKNOWN = "und"
-# Scripts by the first byte of a UTF-8 character; 0 is no letter, 1 Latin.
-SCRIPTS = {1: [*range(0x41, 0x5B), *range(0x61, 0x7B), *range(0xC3, 0xCD)], 2: [0xCD, 0xCE, 0xCF],
-           3: [0xD0, 0xD1, 0xD2, 0xD3], 4: [0xD4, 0xD5], 5: [0xD6, 0xD7], 6: [0xD8, 0xD9, 0xDA, 0xDB],
-           7: [0xE0], 8: [0xE1], 9: [0xE3], 10: [*range(0xE4, 0xEA)], 11: [*range(0xEA, 0xEE)]}
-_SCRIPT = np.zeros(256, np.uint8)
-for _number, _bytes in SCRIPTS.items():
-    _SCRIPT[_bytes] = _number
+MOST_SCRIPTS = 256
+
+
+@lru_cache(maxsize=1)
+def script_table() -> np.ndarray:
+    """The number of each character's script; 0 is no letter, 1 Latin, 2 Han.
+
+    A letter's script is the first word of its Unicode name, with width and style forms counted as the plain letter.
+    """
+    numbers, table = {"LATIN": 1, "CJK": 2}, np.zeros(sys.maxunicode + 1, np.uint8)
+    for code, letter in enumerate(map(chr, range(sys.maxunicode + 1))):
+        if letter.isalpha():
+            name = unicodedata.name(unicodedata.normalize("NFKC", letter)[0], "OTHER").split(" ")[0].split("-")[0]
+            table[code] = min(numbers.setdefault(name, len(numbers) + 1), MOST_SCRIPTS - 1)
+    return table
+
+
+def _letter_scripts(data: np.ndarray) -> np.ndarray:
+    """The script of the character that starts at each byte; 0 for its other bytes."""
+    table = script_table()
+    scripts = table[:128][data & 127]
+    scripts[data > 127] = 0
+    padded = np.concatenate([data, np.zeros(3, np.uint8)]).astype(np.int32)
+    for length, lowest, highest in ((2, 0xC0, 0xDF), (3, 0xE0, 0xEF), (4, 0xF0, 0xF7)):
+        at = np.flatnonzero((data >= lowest) & (data <= highest))
+        codes = padded[at] - lowest
+        for k in range(1, length):
+            codes = (codes << 6) | (padded[at + k] & 63)
+        scripts[at] = table[codes]
+    return scripts
 
 
 def _word_scripts(texts: Texts) -> np.ndarray:
+    """The script of each word's letters, the one with the greatest number if it has several; 0 for words without letters."""
     if not len(texts.starts):
         return np.zeros(0, np.uint8)
-    inside = _SCRIPT[texts.data]
+    inside = _letter_scripts(texts.data)
     ends = np.stack([texts.starts, np.minimum(texts.ends, len(inside) - 1)], axis=1).ravel()
     return np.where(texts.ends - texts.starts > 1, np.maximum.reduceat(inside, ends)[::2], inside[texts.starts])
 
@@ -53,7 +80,7 @@ def learn(labelled: DataFrame) -> Model:
     Each task counts hashed runs and scripts by language, so at most ``SLOTS``
     rows a language reach the driver, whatever the size of the corpus.
     """
-    size = SLOTS + 256
+    size = SLOTS + MOST_SCRIPTS
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: dict[str, np.ndarray] = {}
@@ -69,7 +96,7 @@ def learn(labelled: DataFrame) -> Model:
                 for name, k in names.items():
                     total = counts.setdefault(name, np.zeros(size, np.int64))
                     total[:SLOTS] += np.bincount(slots[of_run == k], minlength=SLOTS)
-                    total[SLOTS:] += np.bincount(scripts[of_word == k], minlength=256)
+                    total[SLOTS:] += np.bincount(scripts[of_word == k], minlength=MOST_SCRIPTS)
         for name, total in counts.items():
             used = np.flatnonzero(total)
             yield pa.record_batch([pa.array([name] * len(used), pa.string()), used, total[used]], names=["lang", "slot", "n"])
@@ -80,7 +107,7 @@ def learn(labelled: DataFrame) -> Model:
     counts = np.zeros((size, len(names)))
     at = {name: k for k, name in enumerate(names)}
     counts[rows["slot"].to_numpy(), [at[x] for x in rows["lang"].to_pylist()]] = rows["n"].to_numpy()
-    return Model(names, counts[:SLOTS], counts[SLOTS + 1:][:len(SCRIPTS)])
+    return Model(names, counts[:SLOTS], counts[SLOTS + 1:])
 
 
 def word_languages(texts: Texts, model: Model, penalty: float = SWITCH_PENALTY) -> np.ndarray:
@@ -123,32 +150,26 @@ def word_languages(texts: Texts, model: Model, penalty: float = SWITCH_PENALTY)
     return np.where(scripts > 0, labels, -1)
 
 
-def _has_letter(text: str) -> bool:
-    return any(map(str.isalpha, text))
-
-
 def identify(docs: DataFrame, model: Model, penalty: float = SWITCH_PENALTY) -> DataFrame:
     """(doc_id, lang_pred, score, spans) for every row of (doc_id, text).
 
     ``spans`` are the stretches of words of one language, as language, first
     word and end. The language with most words names the document and its share
     of the lettered words is the score. Null texts and texts without a letter are
-    ``und`` with score 0 and no spans. Letters of no known script are given the commonest language.
+    ``und`` with score 0 and no spans.
     """
     names = np.array([*model.languages, UNKNOWN], object)
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            column = batch.column("text")
-            for row, texts in blocks(column, 8 << 20):
+            for row, texts in blocks(batch.column("text"), 8 << 20):
                 words = word_languages(texts, model, penalty)
                 owner = np.repeat(np.arange(texts.n), np.diff(texts.word_bounds))
                 sure = words >= 0
                 votes = np.bincount(owner[sure] * len(names) + words[sure], minlength=texts.n * len(names)).reshape(texts.n, -1)
                 pick, total = votes.argmax(axis=1), votes.sum(axis=1)
                 score = votes.max(axis=1) / np.maximum(total, 1)
-                for k in np.flatnonzero(total == 0):
-                    pick[k] = 0 if len(names) > 1 and _has_letter(column[row + int(k)].as_py() or "") else len(names) - 1
+                pick[total == 0] = len(names) - 1
                 owner, words = owner[sure], words[sure]
                 place = np.flatnonzero(sure) - texts.word_bounds[owner]
                 new = np.ones(len(words), bool)

@@ -139,6 +139,24 @@ def test_languages_and_spans(make_docs):
     assert {found[k].lang_pred for k in (1, 2, 3, 8)} == {"und"}
 
 
+def test_signs_and_digits_have_no_language(make_docs):
+    model = language_id.learn(make_docs([(1, " ".join(words(80, 1)))], "north"))
+    rows = [*enumerate(["3 × 4", "÷", "٣٤", "२०२४", "。", "،", "12 %", "€ ☃"]), (50, "ａｂｃ"), (51, "𝐚𝐛𝐜"), (52, "Ωμέγα"), (53, "3 × 4 x")]
+    found = {r.doc_id: r.lang_pred for r in language_id.identify(make_docs(rows), model).collect()}
+    assert found == {**dict.fromkeys(range(8), "und"), **dict.fromkeys(range(50, 54), "north")}
+
+
+def test_scripts_that_share_a_first_byte_narrow_to_their_own_languages(make_docs):
+    letters = {"hi": "कखगघचछजझ", "th": "กขคงจฉชซ", "bn": "কখগঘচছজঝ", "ja": "かきくけこさし"}
+    train = None
+    for lang, own in letters.items():
+        part = make_docs([(k, " ".join(words(60, k, own[:4]))) for k in range(10)], lang)
+        train = train.unionByName(part) if train else part
+    # Words of letters that the model never saw are told by their script alone.
+    found = language_id.identify(make_docs([(k, " ".join(words(9, k, own[4:]))) for k, own in enumerate(letters.values())]), language_id.learn(train))
+    assert [r.lang_pred for r in found.orderBy("doc_id").collect()] == list(letters)
+
+
 def test_toxic_words_raise_the_score(spark, make_docs):
     # A made-up insult marks the toxic documents.
     texts = [(k, " ".join([*words(60, k), *(["zzyxgrub"] * 2 if k % 3 == 0 else []), *words(30, k + 999)])) for k in range(1, 400)]
