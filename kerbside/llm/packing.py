@@ -32,20 +32,18 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY,
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = word_encoder(vocabulary)
-        last = np.array([end_id], "<u4").tobytes()
         for batch in batches:
-            found = []
             for row, texts in blocks(batch.column("text")):
-                encoded = encoder.encode([x or "" for x in batch.column("text").slice(row, texts.n).to_pylist()])
-                for k, ids in enumerate(encoded, row):
-                    ids += last
-                    for piece, start in enumerate(range(0, len(ids), 4 * capacity)):
-                        part = ids[start:start + 4 * capacity]
-                        found.append((k, piece, start // 4, len(part) // 4, zlib.crc32(part)))
-            rows, *rest = (np.array(x, np.int64) for x in zip(*found)) if found else [np.zeros(0, np.int64)] * 5
-            rest[0] = rest[0].astype(np.int32)
-            yield pa.record_batch([batch.column("doc_id").take(pa.array(rows)), *map(pa.array, rest)],
-                                  names=["doc_id", "piece", "start", "length", "ids_crc32"])
+                ids, bounds = encoder.encode(texts, end_id)
+                counts = -(-np.diff(bounds) // capacity)
+                owner = np.repeat(np.arange(texts.n), counts)
+                piece = np.arange(len(owner)) - np.repeat(np.cumsum(counts) - counts, counts)
+                starts = bounds[owner] + piece * capacity
+                ends = np.minimum(starts + capacity, bounds[owner + 1])
+                data = memoryview(ids.tobytes())
+                sums = [zlib.crc32(data[4 * a:4 * b]) for a, b in zip(starts.tolist(), ends.tolist())]
+                yield pa.record_batch([batch.column("doc_id").take(pa.array(row + owner)), piece.astype(np.int32), piece * capacity,
+                                       ends - starts, pa.array(sums, pa.int64())], names=["doc_id", "piece", "start", "length", "ids_crc32"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(

@@ -37,6 +37,17 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x
 
 
+def distinct(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct hashes in ascending order, where one copy of each stands, and the place of every hash among them."""
+    order = np.argsort(hashes)
+    ordered = hashes[order]
+    new = np.ones(len(hashes), bool)
+    new[1:] = ordered[1:] != ordered[:-1]
+    places = np.empty(len(hashes), np.int64)
+    places[order] = np.cumsum(new) - 1
+    return ordered[new], order[new], places
+
+
 class _Powers:
     """Powers of the hash base and of its inverse modulo 2**64, as far as texts were long."""
 
@@ -100,12 +111,17 @@ class Texts:
         lengths = np.diff(self.bounds).astype(_U)
         return mixed((total[self.bounds[1:]] - total[self.bounds[:-1]]) * down[self.bounds[:-1]] + lengths * _STEP[1])
 
+    def cut(self, starts: np.ndarray, ends: np.ndarray) -> Texts:
+        """The bytes between each start and end as a text of its own."""
+        lengths = ends - starts
+        bounds = np.concatenate([[0], np.cumsum(lengths)])
+        return Texts(self.data[np.repeat(starts - bounds[:-1], lengths) + np.arange(bounds[-1])], bounds)
+
     def distinct_words(self) -> tuple[Texts, np.ndarray]:
         """The distinct words, each a text of one word, and the place of every word among them."""
-        _, first, at = np.unique(self.word_hashes(), return_index=True, return_inverse=True)
-        lengths = (self.ends - self.starts)[first]
-        bounds = np.concatenate([[0], np.cumsum(lengths)])
-        words = Texts(self.data[np.repeat(self.starts[first] - bounds[:-1], lengths) + np.arange(bounds[-1])], bounds)
+        _, first, at = distinct(self.word_hashes())
+        words = self.cut(self.starts[first], self.ends[first])
+        bounds = words.bounds
         words.starts, words.ends, words.word_bounds = bounds[:-1], bounds[1:], np.arange(len(bounds))
         return words, at
 
@@ -144,25 +160,26 @@ class Texts:
         return found
 
     def byte_shingles(self, size: int = SHINGLE_BYTES) -> tuple[np.ndarray, np.ndarray]:
-        """Hashes of each text's runs of ``size`` bytes, and each text's bounds among them.
+        """Hashes of each text's runs of ``size`` bytes (8 at most), and each text's bounds among them.
 
-        A shorter text has one shingle of all its bytes; an empty one has none.
+        Different runs have different hashes. A shorter text has one shingle of all its bytes; an empty one has none.
         """
-        codes, lengths = _BYTE[self.data], np.diff(self.bounds)
-        total = codes * _STEP[0]
-        for k in range(1, size):
-            total[:-k] += codes[k:] * _STEP[k]
-        whole = np.ones(len(codes), bool)
-        for k in range(1, size):
-            last = self.bounds[1:] - k
-            whole[last[lengths >= k]] = False
+        windows = np.empty(len(self.data), "<u8")
+        padded = np.concatenate([self.data, np.zeros(8, np.uint8)])
+        for k in range(min(8, len(windows))):
+            windows[k::8] = padded[k:k + 8 * len(windows[k::8])].view("<u8")
+        lengths = np.diff(self.bounds)
+        counts = np.maximum(lengths - size + 1, lengths > 0)
+        bounds = np.concatenate([[0], np.cumsum(counts)])
+        found = windows[np.repeat(self.bounds[:-1] - bounds[:-1], counts) + np.arange(bounds[-1])]
+        if size < 8:
+            found &= _U((1 << 8 * size) - 1)
         short = np.flatnonzero((lengths > 0) & (lengths < size))
-        for k in short:
-            start, end = self.bounds[k], self.bounds[k + 1]
-            total[start] = (codes[start:end] * _STEP[:end - start]).sum()
-        whole[self.bounds[short]] = True
-        kept = np.concatenate([[0], np.cumsum(whole)])
-        return mixed(total[whole]), kept[self.bounds]
+        found[bounds[short]] &= (_U(1) << (8 * lengths[short]).astype(_U)) - _U(1)
+        found *= _STEP[0]
+        found ^= found >> _U(32)
+        found *= _STEP[1]
+        return found, bounds
 
 
 def blocks(column: pa.Array, most: int = BLOCK_BYTES) -> Iterator[tuple[int, Texts]]:
