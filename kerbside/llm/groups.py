@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbside.sources.storage import materialize
@@ -116,43 +116,71 @@ def compare_groups(members: DataFrame, score: Callable[[pa.Table, pa.Table], np.
         compared, "id long, root long, links long, expected double")
 
 
-def bucket_rows(buckets: np.ndarray, ids: np.ndarray) -> pa.RecordBatch:
-    """What a task sends on about ids in buckets, for ``bucket_links``: one id for each bucket, and the links it has seen.
+BUCKET_ROWS = "slot long, singles binary, pairs binary"
+CHUNK_ROWS = 300_000
 
-    However many of its ids share a bucket, one goes on with the bucket; the
-    others are linked to it here and travel by their own number.
-    """
-    order = np.lexsort((ids, buckets))
+
+def bucket_slots(spark: SparkSession) -> int:
+    """How many slots to deal buckets into: several for each shuffle partition, so that these fill evenly."""
+    return 1 << (16 * int(spark.conf.get("spark.sql.shuffle.partitions"))).bit_length()
+
+
+def _by_bucket(buckets: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct buckets and the smallest id in each, and (a, b) linking every other id to that one."""
+    order = np.argsort(buckets)
     buckets, ids = buckets[order], ids[order]
     new = np.ones(len(ids), bool)
     new[1:] = buckets[1:] != buckets[:-1]
-    roots = ids[np.flatnonzero(new)][np.cumsum(new) - 1] if len(ids) else ids
-    kept = new | (ids != roots)
-    return pa.record_batch([np.where(new, buckets, ids)[kept], ids[kept], roots[kept]], names=["bucket", "id", "root"])
+    starts = np.flatnonzero(new)
+    roots = np.minimum.reduceat(ids, starts) if len(ids) else ids
+    owners = roots[np.cumsum(new) - 1] if len(ids) else ids
+    other = ids != owners
+    return buckets[starts], roots, ids[other], owners[other]
+
 
+def bucket_rows(found: Iterator[tuple[np.ndarray, np.ndarray]], slots: int) -> Iterator[pa.RecordBatch]:
+    """What a task sends on about (buckets, ids), for ``bucket_links``: one id for each bucket, and the links it has seen.
 
-BUCKET_ROWS = "bucket long, id long, root long"
+    However many of its ids share a bucket, one goes on with the bucket; the others are linked to it here. What
+    goes to one slot travels as one row.
+    """
+    def sent(held: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+        buckets, roots, a, b = _by_bucket(*map(np.concatenate, zip(*held)))
+        columns = []
+        for key, left, right in ((buckets, buckets, roots), (a, a, b)):
+            slot = key & (slots - 1)
+            order = np.argsort(slot)
+            data = np.stack([left[order], right[order]], axis=1).tobytes()
+            ends = 16 * np.searchsorted(slot[order], np.arange(slots + 1))
+            columns.append(pa.array([data[x:y] for x, y in zip(ends.tolist(), ends[1:].tolist())], pa.binary()))
+        filled = pa.array([len(x) + len(y) > 0 for x, y in zip(*(c.to_pylist() for c in columns))])
+        return pa.record_batch([pa.array(np.arange(slots)), *columns], names=["slot", "singles", "pairs"]).filter(filled)
+
+    held, count = [], 0
+    for buckets, ids in found:
+        held.append((buckets, ids))
+        count += len(ids)
+        if count >= CHUNK_ROWS:
+            yield sent(held)
+            held, count = [], 0
+    if count:
+        yield sent(held)
 
 
 def bucket_links(rows: DataFrame) -> DataFrame:
     """(a, b) linking all ids that share a bucket, from ``bucket_rows``: a star for each bucket, never all pairs."""
     def links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = [[b.column(k).to_numpy() for k in range(3)] for b in batches]
+        held = [batch.columns[1:] for batch in batches if batch.num_rows]
         if not held:
             return
-        buckets, ids, roots = (np.concatenate(x) for x in zip(*held))
-        seen = ids != roots
-        order = np.lexsort((ids[~seen], buckets[~seen]))
-        buckets, singles = buckets[~seen][order], ids[~seen][order]
-        new = np.ones(len(singles), bool)
-        new[1:] = buckets[1:] != buckets[:-1]
-        first = singles[np.flatnonzero(new)][np.cumsum(new) - 1] if len(singles) else singles
-        a, b = np.concatenate([ids[seen], singles]), np.concatenate([roots[seen], first])
-        pairs = np.unique(np.stack([a, b], axis=1)[a != b], axis=0)
-        yield pa.record_batch([pairs[:, 0].copy(), pairs[:, 1].copy()], names=["a", "b"])
+        singles, pairs = (np.frombuffer(b"".join(x for column in columns for x in column.to_pylist()), np.int64).reshape(-1, 2)
+                          for columns in zip(*held))
+        _, _, a, b = _by_bucket(singles[:, 0], singles[:, 1])
+        both = np.unique(np.concatenate([pairs, np.stack([a, b], axis=1)]), axis=0)
+        yield pa.record_batch([both[:, 0].copy(), both[:, 1].copy()], names=["a", "b"])
 
     n = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(n, "bucket").mapInArrow(links, "a long, b long")
+    return rows.repartition(n, "slot").mapInArrow(links, "a long, b long")
 
 
 def seen_bits(ids: DataFrame) -> np.ndarray:
@@ -176,7 +204,8 @@ def without_repeats(docs: DataFrame) -> DataFrame:
         "doc_id AS its_id", "text_key"), "repeated-rows")
     if again.isEmpty():
         return docs
-    same = F.expr("doc_id <=> its_id AND xxhash64(text) = text_key")
+    docs, again = docs.alias("document"), again.alias("again")
+    same = F.expr("document.doc_id <=> again.its_id AND xxhash64(document.text) = again.text_key")
     return docs.join(again, same, "left_anti").unionByName(
         docs.join(again, same, "left_semi").dropDuplicates(["doc_id", "text"]))
 

@@ -9,8 +9,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbside.llm.groups import (BUCKET_ROWS, FILTER_BITS, bucket_links, bucket_rows, compare_groups, components, jaccard,
-                                 seen_bits, without_repeats)
+from kerbside.llm.groups import (BUCKET_ROWS, FILTER_BITS, bucket_links, bucket_rows, bucket_slots, compare_groups, components,
+                                 jaccard, seen_bits, without_repeats)
 from kerbside.llm.texts import blocks, mixed, prefixes, signatures, sums
 from kerbside.sources.storage import materialize
 
@@ -44,14 +44,15 @@ def describe(docs: DataFrame) -> DataFrame:
 
 def forest_links(classes: DataFrame, depth: int) -> DataFrame:
     """(a, b) linking ids whose signatures share the first ``depth`` values in any tree."""
-    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    slots = bucket_slots(classes.sparkSession)
+
+    def found(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         for batch in batches:
             if batch.num_rows:
                 table = np.frombuffer(b"".join(batch.column("signature").to_pylist()), np.uint16)
-                found = prefixes(table.reshape(batch.num_rows, -1), TREES, depth)
-                yield bucket_rows(found.ravel(), np.repeat(batch.column("id").to_numpy(), TREES))
+                yield prefixes(table.reshape(batch.num_rows, -1), TREES, depth).ravel(), np.repeat(batch.column("id").to_numpy(), TREES)
 
-    return bucket_links(classes.select("id", "signature").mapInArrow(rows, BUCKET_ROWS))
+    return bucket_links(classes.select("id", "signature").mapInArrow(lambda batches: bucket_rows(found(batches), slots), BUCKET_ROWS))
 
 
 def match_chance(similarity: np.ndarray, depth: int) -> np.ndarray:
@@ -126,5 +127,5 @@ def near_groups(docs: DataFrame, similarity: float = SIMILARITY, target: float =
 def keep_one(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """``docs``, all columns, with one document of each class of near duplicates."""
     gone = near_groups(docs, similarity).where("NOT kept").selectExpr("doc_id AS its_id", "text_key AS its_key")
-    return without_repeats(docs).join(
-        materialize(gone, "near-duplicates"), F.expr("xxhash64(text) = its_key AND doc_id <=> its_id"), "left_anti")
+    return without_repeats(docs).alias("document").join(materialize(gone, "near-duplicates").alias("gone"), F.expr(
+        "xxhash64(document.text) = gone.its_key AND document.doc_id <=> gone.its_id"), "left_anti")

@@ -9,9 +9,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbside.llm.groups import (BUCKET_ROWS, FILTER_BITS, bucket_links, bucket_rows, compare_groups, components, jaccard,
-                                 seen_bits, without_repeats)
-from kerbside.llm.texts import Texts, blocks, prefixes, signatures
+from kerbside.llm.groups import (BUCKET_ROWS, FILTER_BITS, bucket_links, bucket_rows, bucket_slots, compare_groups, components,
+                                 jaccard, seen_bits, without_repeats)
+from kerbside.llm.texts import Texts, blocks, distinct, prefixes, signatures
 from kerbside.sources.storage import materialize
 
 SIMILARITY = 0.8
@@ -29,17 +29,18 @@ def _lines(texts: Texts) -> tuple[Texts, np.ndarray, np.ndarray]:
 
 def near_line_links(docs: DataFrame) -> DataFrame:
     """(a, b) linking the hashes of lines whose signatures agree in a whole band."""
-    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    slots = bucket_slots(docs.sparkSession)
+
+    def found(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         for batch in batches:
             for _, texts in blocks(batch.column("text")):
                 lines, some, _ = _lines(texts)
-                ids, first = np.unique(lines.hashes()[some], return_index=True)
-                hashes, bounds = lines.byte_shingles()
+                ids, first, _ = distinct(lines.hashes()[some])
                 kept = some[first]
-                sets = signatures(hashes, bounds, _BINS, BANDS * BAND_ROWS)[kept]
-                yield bucket_rows(prefixes(sets, BANDS, BAND_ROWS).ravel(), np.repeat(ids.view(np.int64), BANDS))
+                sets = signatures(*lines.cut(lines.bounds[kept], lines.bounds[kept + 1]).byte_shingles(), _BINS, BANDS * BAND_ROWS)
+                yield prefixes(sets, BANDS, BAND_ROWS).ravel(), np.repeat(ids.view(np.int64), BANDS)
 
-    return bucket_links(docs.select("text").mapInArrow(rows, BUCKET_ROWS))
+    return bucket_links(docs.select("text").mapInArrow(lambda batches: bucket_rows(found(batches), slots), BUCKET_ROWS))
 
 
 def _shingles(docs: DataFrame, wanted: DataFrame) -> DataFrame:

@@ -262,3 +262,17 @@ def test_empty_tables_give_no_rows(spark, make_docs):
     assert language_id.identify(none, language_id.learn(none)).count() == 0
     models = toxicity.learn(none, spark.createDataFrame([], "doc_id long, toxic int"))
     assert toxicity.score(none, models).count() == 0
+
+
+def test_byte_shingles_are_the_texts_own_windows():
+    texts = ["abcdefghijk", "abcdefgh", "abc", "", "é日x", "abcdefghi"]
+    _, block = next(blocks(pa.array(texts)))
+    for size in (5, 8):
+        hashes, bounds = block.byte_shingles(size)
+        known = {}
+        for k, text in enumerate(map(str.encode, texts)):
+            windows = [text[i:i + size] for i in range(max(1, len(text) - size + 1))] if text else []
+            assert len(windows) == bounds[k + 1] - bounds[k]
+            for window, found in zip(windows, hashes[bounds[k]:bounds[k + 1]].tolist()):
+                assert known.setdefault(window, found) == found
+        assert len(set(known.values())) == len(known)
