@@ -8,7 +8,7 @@ import os
 from kerbside.operators import cleaning, marts
 from kerbside.schemas import BRONZE_COLUMNS, BRONZE_HEADER, SILVER_COLUMNS
 from kerbside.sources import bronze as bronze_io
-from kerbside.streaming import facts, ingest
+from kerbside.streaming import alerts, facts, ingest, missing
 from tests import fixtures
 from tests.compare import sort_rows
 from tests.test_sources import write_file
@@ -125,3 +125,49 @@ def test_replayed_batches_apply_once(spark, scratch):
     facts.start_park_fact_stream(spark, landing, ingest.csv_rows(spark, root, accept_all=True), fact_root, cp_facts).awaitTermination()
     assert sort_rows(ingest.read_ingested_silver(spark, silver).collect()) == before_silver
     assert sort_rows(facts.read_park_facts(spark, fact_root).drop("loaded_at").collect()) == before_facts
+
+
+def _payments(times):
+    """Made-up payments of terminal 1, received at these minutes of 8 January."""
+    stamp = [(dt.datetime(2024, 1, 8) + dt.timedelta(minutes=m)).strftime("%d/%m/%Y %H:%M") for m in times]
+    return [fixtures.row(k, "A", 1, when, "CARD", 1.0, 60, 60) for k, when in enumerate(stamp)]
+
+
+def test_alerts_are_raised_cleared_and_corrected(spark, scratch):
+    landing, found, cp = (os.path.join(scratch, p) for p in ("landing", "alerts", "checkpoint"))
+    schema = fixtures.bronze(spark, []).schema
+
+    def after(part, rows):
+        fixtures.bronze(spark, rows).write.parquet(os.path.join(landing, f"part={part}"))
+        stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(landing)
+        alerts.start_alert_stream(spark, stream, found, cp).awaitTermination()
+        return [(r.terminal_id, r.last_payment_at.minute, r.alert_at.hour * 60 + r.alert_at.minute, r.cleared_at and r.cleared_at.hour)
+                for r in alerts.read_alerts(spark, found).collect()]
+
+    other = fixtures.row(99, "A", 2, "08/01/2024 01:20", "CARD", 1.0, 60, 60)
+    assert after(0, _payments((0, 10, 20, 30, 40, 50))) == []
+    assert after(1, [other]) == []  # terminal 1 has been silent for exactly three times its longest silence
+    assert after(2, [fixtures.row(98, "A", 2, "08/01/2024 01:21", "CARD", 1.0, 60, 60)]) == [(1, 50, 80, None)]
+    assert after(3, _payments((120,))) == [(1, 50, 80, 2)]
+    assert after(4, _payments((70, 95))) == []  # late payments show that it was not silent for so long
+
+
+def test_missing_files_are_reported_until_they_come(spark, scratch):
+    monday = dt.date(2024, 1, 8)
+    files = [(f"{city}{week}{k}.csv", city, monday + dt.timedelta(days=7 * week), dt.datetime(2024, 1, 8 + 7 * week, hour), [])
+             for city, week, k, hour in (("a", 0, 0, 7), ("b", 0, 0, 8), ("a", 1, 0, 6), ("a", 1, 1, 9), ("b", 2, 0, 7), ("a", 2, 0, 7))]
+    manifest = spark.createDataFrame(files, fixtures.manifest(spark).schema)
+    rows = fixtures.bronze(spark, [fixtures.row(k, "A", 1, "08/01/2024 00:00", "CARD", 1.0, 60, 60, source_file=name)
+                                   for k, name in enumerate(["a00.csv", "a00.csv", "b00.csv", "a11.csv", "b20.csv", "a20.csv"])])
+    path = {k: os.path.join(scratch, k) for k in ("files", "rows", "watch", "checkpoint")}
+    for part in range(2):  # the later files first
+        manifest.where(f"(delivery_week > DATE'2024-01-14') = {part == 0}").write.parquet(f"{path['files']}/part={part}")
+        rows.where(f"system_id % 2 = {part}").write.parquet(f"{path['rows']}/part={part}")
+        for query in missing.start_delivery_watch(*[spark.readStream.schema(t.schema).parquet(path[k]) for k, t in (("files", manifest), ("rows", rows))],
+                                                  path["watch"], path["checkpoint"]):
+            query.awaitTermination()
+    want = {("b", 0): (8, 0), ("a", 1): (9, 1), ("b", 1): (None, 0)}
+    got = missing.missing_deliveries(spark, path["watch"]).collect()
+    assert {(r.city, (r.delivery_week - monday).days // 7): (r.filled_at and r.filled_at.hour, r.empty_files) for r in got} == want
+    early = missing.missing_deliveries(spark, path["watch"], dt.datetime(2024, 1, 15, 7, 59))
+    assert [r.city for r in early.collect()] == ["b"]
