@@ -229,21 +229,25 @@ def test_near_vectors_equal_brute_force(spark):
 
 
 def test_recall_counts_small_groups_like_large_ones(spark):
-    rng = np.random.default_rng(5)
-    pairs = rng.standard_normal((150, 32))
-    hot = rng.standard_normal(32) + rng.standard_normal((300, 32)) * 0.01
-    rows = [(k, v.tolist()) for k, v in enumerate(np.concatenate([hot, pairs, pairs]))]
-    units = near_embeddings.vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>"))
-    found = units.selectExpr("id", "IF(vec_id < 300, 299L, 0L) AS links").where("links > 0")
-    assert 0.3 < near_embeddings.recall(found, units, 0.9) < 0.7
+    near = "array<struct<similarity: float, other: long, fresh: boolean>>"
+    crowd = [(-k, [(0.95, j, True) for j in range(20)]) for k in range(1, 300)]
+    alone = [(-k, [(0.9 if k % 2 else 0.3, k, True)]) for k in range(300, 400)]
+    table = spark.createDataFrame(crowd + alone + [(7, [(0.2, 1, True)])], f"id long, near {near}")
+    assert near_embeddings.recall(table, 0.9) == 0.5
+    assert near_embeddings.recall(table.where("id > 0"), 0.9) is None
 
 
-def test_scattered_pairs_are_found_or_an_error_raised(spark, monkeypatch):
-    monkeypatch.setattr(near_embeddings, "LEAF_ROWS", 2)  # trees as deep as those of a large table
+def scattered_pairs(spark):
+    """1000 random vectors, and one near each."""
     rng = np.random.default_rng(6)
     pairs = rng.standard_normal((1000, 64))
     vectors = np.concatenate([pairs, pairs + 0.45 * rng.standard_normal((1000, 64))])
-    table = spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    return vectors, spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+
+
+def test_scattered_pairs_are_found_or_an_error_raised(spark, monkeypatch):
+    monkeypatch.setattr(near_embeddings, "LEAF_ROWS", 2)  # trees as deep as those of a large table
+    vectors, table = scattered_pairs(spark)
     units = vectors / np.linalg.norm(vectors, axis=1)[:, None]
     true = (units @ units.T >= 0.9).sum() - len(units)
     found = near_embeddings.near_vectors(table).selectExpr("sum(n_links)").first()[0]
@@ -253,6 +257,26 @@ def test_scattered_pairs_are_found_or_an_error_raised(spark, monkeypatch):
         near_embeddings.near_vectors(table.limit(20))
 
 
+def test_neighbours_of_neighbours_find_what_the_first_graph_lacks(spark, monkeypatch):
+    monkeypatch.setattr(near_embeddings, "LEAF_ROWS", 2)
+    reached, measure = [], near_embeddings.recall
+    monkeypatch.setattr(near_embeddings, "recall", lambda *a: reached.append(measure(*a)) or reached[-1])
+    near_embeddings.near_vectors(scattered_pairs(spark)[1])
+    assert reached[0] < 0.8 and reached[-1] >= near_embeddings.TARGET_RECALL
+
+
+def test_crowded_vectors_and_copies_link_as_by_brute_force(spark):
+    rng = np.random.default_rng(8)
+    centre = rng.standard_normal(32)
+    sides = [centre + 0.25 * rng.standard_normal(32) + 0.01 * rng.standard_normal((300, 32)) for _ in range(2)]
+    vectors = np.concatenate([*sides, np.repeat(rng.standard_normal((2, 32)), [200, 1], axis=0)])
+    table = spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = {r.vec_id: r for r in near_embeddings.near_vectors(table).collect()}
+    units = vectors / np.linalg.norm(vectors, axis=1)[:, None]
+    assert [found[k].n_links for k in range(801)] == ((units @ units.T >= 0.9).sum(axis=1) - 1).tolist()
+    assert {found[k].component_id for k in range(600)} == {0} and found[700].component_id == 600 and found[800].kept
+
+
 def test_empty_tables_give_no_rows(spark, make_docs):
     none = make_docs([(1, "x")]).where("false")
     for operator in (quality_rules.judge, mixing.mix, near_documents.near_groups, near_lines.drop_repeated_lines, secret_scan.scan):
