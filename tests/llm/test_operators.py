@@ -168,6 +168,19 @@ def test_toxic_words_raise_the_score(spark, make_docs):
     assert min(r.score for r in held if r.doc_id % 3 == 0) > 0.7 > max(r.score for r in held if r.doc_id % 3)
 
 
+def test_toxic_phrases_of_ordinary_words_raise_the_score(spark, make_docs):
+    # Every document has both words of the made-up insult; only toxic ones have them side by side.
+    texts = []
+    for k in range(1, 700):
+        text = random.Random(k).choices(words(150, 1), k=80)
+        text[20:20], text[60:60] = (["Grey", "cabbage!"], []) if k % 3 == 0 else (["cabbage"], ["grey"])
+        texts.append((k, " ".join(text)))
+    labels = spark.createDataFrame([(k, int(k % 3 == 0)) for k, _ in texts if k < 600], "doc_id long, toxic int")
+    models = toxicity.learn(make_docs(texts[:599]), labels)
+    found = toxicity.score(make_docs([*odd_rows(), *texts[599:]]), models).where("doc_id >= 600").collect()
+    assert min(r.score for r in found if r.doc_id % 3 == 0) > 0.7 > max(r.score for r in found if r.doc_id % 3)
+
+
 def test_rare_toxic_words_among_many_others(spark):
     rng = np.random.default_rng(9)
 
