@@ -16,7 +16,8 @@ from kerbside.sources.storage import materialize
 
 SIMILARITY = 0.8
 TREES = 32
-DEPTHS = (8, 6, 5, 4)
+DEPTHS = (10, 8, 6, 5, 4)
+BINS = 512
 TARGET_RECALL = 0.995
 
 
@@ -29,7 +30,7 @@ def describe(docs: DataFrame) -> DataFrame:
         for batch in batches:
             for row, texts in blocks(batch.column("text")):
                 hashes, bounds = texts.word_shingles()
-                sets = signatures(hashes, bounds, TREES * DEPTHS[0]).astype(np.uint16)
+                sets = signatures(hashes, bounds, BINS, TREES * DEPTHS[0]).astype(np.uint16)
                 keys = [sums(mixed(hashes + np.uint64(k)), bounds).view(np.int64) for k in (1, 2)]
                 some = np.diff(bounds) > 0
                 yield pa.record_batch([
@@ -83,6 +84,15 @@ def _shingles(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     return likely.join(wanted, F.expr("text_key = its_key AND doc_id <=> its_id")).select("grp", "id", "weight", "shingles")
 
 
+def share_found(links: DataFrame) -> float | None:
+    """The share of all links that ``links`` holds, or None without any; ``expected`` counts those missed too.
+
+    Each group counts once, so that one large group does not decide for all others.
+    """
+    groups = links.groupBy("root").agg((F.sum("links") / F.sum("expected")).alias("share"))
+    return groups.agg(F.avg("share")).first()[0]
+
+
 def near_groups(docs: DataFrame, similarity: float = SIMILARITY, target: float = TARGET_RECALL) -> DataFrame:
     """(doc_id, text_key, class_id, n_links, kept) for every distinct row of (doc_id, text).
 
@@ -92,23 +102,27 @@ def near_groups(docs: DataFrame, similarity: float = SIMILARITY, target: float =
     Texts equal word by word are compared once. A text of fewer than five words
     is one shingle; documents without words link with nothing. Rows that repeat an id and text count once.
 
-    The forest matches long prefixes first. The similarities of the verified links
-    tell which share of such links a prefix of that length finds, and the
-    prefixes shorten until it reaches ``target``.
+    The forest matches long prefixes first, which alone would miss some links. The similarities of the verified
+    links tell how many; until ``target`` is reached, the prefixes get shorter. Groups that shorter prefixes
+    leave as they were are not compared again.
     """
     docs = without_repeats(docs.select("doc_id", "text"))
     described = materialize(describe(docs), "near-signatures")
     classes = materialize(described.where("signature IS NOT NULL").groupBy("low", "high").agg(
         F.count("*").alias("weight"), F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_key")).alias("first"),
         F.first("signature").alias("signature")).withColumn("id", F.monotonically_increasing_id()), "near-classes")
+    found = before = None
     for depth in DEPTHS:
         grouped = materialize(components(forest_links(classes, depth)), "near-candidates")
-        wanted = materialize(classes.join(grouped, "id").selectExpr(
+        sizes = materialize(grouped.groupBy("component").count(), "near-sizes")
+        grown = sizes if before is None else sizes.join(before, ["component", "count"], "left_anti")
+        wanted = materialize(classes.join(grouped.join(grown, "component"), "id").selectExpr(
             "component AS grp", "id", "weight", "first.doc_id AS its_id", "first.text_key AS its_key"), "near-wanted")
-        found = materialize(compare_groups(_shingles(docs, wanted), jaccard, similarity,
-                                           lambda s, d=depth: match_chance(s, d)), "near-links")
-        total = found.agg(F.sum("links"), F.sum("expected")).first()
-        if not total[0] or total[1] >= target * total[0]:
+        links = compare_groups(_shingles(docs, wanted), jaccard, similarity, lambda s, d=depth: 1 / match_chance(s, d))
+        if before is not None:
+            links = links.unionByName(found.join(wanted, "id", "left_anti"))
+        found, before = materialize(links, "near-links"), sizes
+        if (share_found(found) or 0) >= target:
             break
     joined = components(found.selectExpr("id AS a", "root AS b"))
     links = found.groupBy("id").agg(F.sum("links").alias("links"))

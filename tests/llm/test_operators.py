@@ -220,6 +220,15 @@ def test_near_documents_equal_brute_force(make_docs):
     assert [(r.doc_id, r["size"]) for r in repeated.collect()] == [(5, "kept")]
 
 
+def test_prefixes_shorten_until_links_at_the_threshold_are_found(make_docs):
+    base = [words(94, k) for k in range(300)]
+    pairs = [(2 * k + j, edited(" ".join(t), [20, 60][:2 * j])) for k, t in enumerate(base) for j in range(2)]
+    assert jaccard(pairs[0][1], pairs[1][1]) == 0.8
+    docs = make_docs(pairs)
+    linked = [near_documents.near_groups(docs, 0.8, target).where("n_links = 1").count() for target in (0.5, 0.995)]
+    assert linked[0] < linked[1] and linked[1] >= 0.99 * len(pairs)
+
+
 def test_repeated_lines_stay_once(make_docs):
     line = " ".join(words(40, 5))
     near = edited(line, [20])
