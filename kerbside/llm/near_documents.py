@@ -118,11 +118,12 @@ def near_groups(docs: DataFrame, similarity: float = SIMILARITY, target: float =
         grown = sizes if before is None else sizes.join(before, ["component", "count"], "left_anti")
         wanted = materialize(classes.join(grouped.join(grown, "component"), "id").selectExpr(
             "component AS grp", "id", "weight", "first.doc_id AS its_id", "first.text_key AS its_key"), "near-wanted")
-        links = compare_groups(_shingles(docs, wanted), jaccard, similarity, lambda s, d=depth: 1 / match_chance(s, d))
+        links = compare_groups(_shingles(docs, wanted), jaccard, similarity,
+                               lambda s, d=depth: 1 / match_chance(np.maximum(s, similarity), d))
         if before is not None:
             links = links.unionByName(found.join(wanted, "id", "left_anti"))
         found, before = materialize(links, "near-links"), sizes
-        if (share_found(found) or 0) >= target:
+        if match_chance(similarity, depth) >= target or (share_found(found) or 0) >= target:
             break
     joined = components(found.selectExpr("id AS a", "root AS b"))
     links = found.groupBy("id").agg(F.sum("links").alias("links"))
